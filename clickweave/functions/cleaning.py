@@ -72,6 +72,28 @@ def int_or_fail(raw: Column | str, what: str) -> Column:
     )
 
 
+def lenient_time_parts(text: Column | str) -> Column:
+    """The six numbers of a ``Y-M-D h:m:s`` prefix as ``array<int>``, NULL without one."""
+    text = _col(text)
+    prefix = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
+    pieces = F.split(prefix, "[- :]")
+    return F.when(prefix != F.lit(""), F.array(*[F.get(pieces, i).try_cast("int") for i in range(6)]))
+
+
+def timestamp_from_parts(parts: Column | str) -> Column:
+    """1 January of year parts[0] plus the other parts as months, days, hours, minutes, seconds."""
+    parts = _col(parts)
+
+    def part(i: int) -> Column:
+        return F.get(parts, i)
+
+    start_of_year = F.try_make_timestamp_ntz(part(0), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    offset = F.try_make_interval(
+        F.lit(0), part(1) - 1, F.lit(0), part(2) - 1, part(3), part(4), part(5).cast("decimal(18,6)")
+    )
+    return F.try_add(start_of_year, offset)
+
+
 def lenient_timestamp(text: Column | str) -> Column:
     """Read ``Y-M-D h:m:s`` leniently as a zone-free timestamp.
 
@@ -81,26 +103,20 @@ def lenient_timestamp(text: Column | str) -> Column:
     and s seconds, so day 31 of June is 1 July and hour 24 is the next day.
     Anything else, or a value out of range, gives NULL.
     """
-    text = _col(text)
-    prefix = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
-    parts = F.split(prefix, "[- :]")
+    return timestamp_from_parts(lenient_time_parts(text))
 
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
 
-    start_of_year = F.try_make_timestamp_ntz(part(0), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    offset = F.try_make_interval(
-        F.lit(0), part(1) - 1, F.lit(0), part(2) - 1, part(3), part(4), part(5).cast("decimal(18,6)")
+def or_fail_unreadable(ts: Column, text: Column) -> Column:
+    """``ts``, failing the job where it is NULL, naming the unreadable ``text``."""
+    return F.coalesce(
+        ts,
+        F.raise_error(F.concat(F.lit("unreadable event time: "), F.coalesce(text, F.lit("NULL")))).cast(
+            "timestamp_ntz"
+        ),
     )
-    return F.when(prefix != F.lit(""), F.try_add(start_of_year, offset))
 
 
 def lenient_timestamp_or_fail(text: Column | str) -> Column:
     """As :func:`lenient_timestamp`, failing the job on unreadable text."""
     text = _col(text)
-    return F.coalesce(
-        lenient_timestamp(text),
-        F.raise_error(F.concat(F.lit("unreadable event time: "), F.coalesce(text, F.lit("NULL")))).cast(
-            "timestamp_ntz"
-        ),
-    )
+    return or_fail_unreadable(lenient_timestamp(text), text)

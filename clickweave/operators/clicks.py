@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import (
     int_status,
-    lenient_timestamp,
-    lenient_timestamp_or_fail,
+    lenient_time_parts,
     null_marker,
+    or_fail_unreadable,
+    timestamp_from_parts,
     unwrap,
 )
 from clickweave.layout import CLICK_FIELDS, CLICK_WIDTH, EVENT_TIME_POS, MONTH, TimeRange
 from clickweave.sources.fields import field, with_fields
+from clickweave.sources.lines import spread_narrow_scan
 
 RAW_TIME = "event_time_raw"
 
 
 def _split_clicks(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """``file_name, [line], n_fields``, the thirteen raw fields and the raw time text."""
-    df = with_fields(lines.select("file_name", "line"))
+    df = with_fields(spread_narrow_scan(lines.select("file_name", "line")))
     cols: list[Column | str] = ["file_name"]
     if keep_line:
         cols.append("line")
@@ -42,14 +44,23 @@ def _pin(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 
 def _with_event_time(df: DataFrame, fail_on_unreadable: bool) -> DataFrame:
-    text = unwrap(F.col(RAW_TIME))
-    parsed = lenient_timestamp_or_fail(text) if fail_on_unreadable else lenient_timestamp(text)
+    # The regular expression runs once per line in a projection; the
+    # timestamp is then pinned by a generator so filters reuse it.
+    df = df.select("*", lenient_time_parts(unwrap(F.col(RAW_TIME))).alias("__time_parts"))
+    parsed = timestamp_from_parts(F.col("__time_parts"))
+    if fail_on_unreadable:
+        parsed = or_fail_unreadable(parsed, unwrap(F.col(RAW_TIME)))
     guarded = F.when(F.col("n_fields") == CLICK_WIDTH, parsed)
-    return _pin(df, guarded, "event_time")
+    return _pin(df, guarded, "event_time").drop("__time_parts")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal; a Python datetime would be read in the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def _in_range(t: Column, time_range: TimeRange) -> Column:
-    return (t >= F.lit(time_range.start).cast("timestamp_ntz")) & (t < F.lit(time_range.end).cast("timestamp_ntz"))
+    return (t >= ntz_literal(time_range.start)) & (t < ntz_literal(time_range.end))
 
 
 def _named(raw: bool) -> list[Column]:

@@ -171,7 +171,8 @@ def enrich(
 
     strategies = {lk.lookup: options.strategy for lk in layouts}
     if options.strategy == "auto":
-        sizes = measure_lookups(dims)
+        # Measured before deduplication: an upper bound that needs no shuffle.
+        sizes = measure_lookups({lk.lookup: lookups[lk.lookup].select("name") for lk in layouts})
         limit = broadcast_limit(spark, options)
         strategies = {name: ("broadcast" if size <= limit else "merge") for name, size in sizes.items()}
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import CLICK_WIDTH, LOOKUPS, MONTH, LookupLayout, TimeRange
+from clickweave.operators.clicks import ntz_literal
 
 
 def lookup_names(spark, layouts: tuple[LookupLayout, ...] = LOOKUPS) -> DataFrame:
@@ -169,8 +170,8 @@ def month_folder_profile(times: DataFrame, time_range: TimeRange = MONTH) -> Dat
     of ``file_name`` before its last ``/``.
     """
     t = F.col("event_time")
-    start = F.lit(time_range.start).cast("timestamp_ntz")
-    end = F.lit(time_range.end).cast("timestamp_ntz")
+    start = ntz_literal(time_range.start)
+    end = ntz_literal(time_range.end)
     folder = F.regexp_extract(F.col("file_name"), r"\A(.*)/", 1)
     return (
         times.where((F.col("n_fields") == CLICK_WIDTH) & t.isNotNull())

@@ -110,6 +110,22 @@ def _glob_depth_regex(file_glob: str) -> str:
     return "/".join(["[^/]+"] * depth)
 
 
+def spread_narrow_scan(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer partitions than cores.
+
+    A large gzip file or a single parquet row group is read by one task,
+    which would then split every line alone.  When the scan has fewer
+    partitions than the default parallelism, the raw lines are spread
+    round-robin first; with many input splits (the usual case at scale)
+    the scan is left as it is and nothing is shuffled.
+    """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def scan_text(lines: DataFrame, file_name: str) -> DataFrame:
     """The raw lines of one named file, as read: nothing dropped or trimmed."""
     return lines.where(F.col("file_name") == F.lit(file_name)).select("line")
