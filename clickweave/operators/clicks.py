@@ -28,7 +28,8 @@ RAW_TIME = "event_time_raw"
 
 def _split_clicks(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """``file_name, [line], n_fields``, the thirteen raw fields and the raw time text."""
-    df = with_fields(spread_narrow_scan(lines.select("file_name", "line")))
+    lines = lines.select("file_name", "line")
+    df = with_fields(lines if lines.isStreaming else spread_narrow_scan(lines))
     cols: list[Column | str] = ["file_name"]
     if keep_line:
         cols.append("line")
