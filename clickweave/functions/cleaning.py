@@ -72,14 +72,23 @@ def int_or_fail(raw: Column | str, what: str) -> Column:
     )
 
 
-def lenient_time_parts(text: Column | str) -> Column:
-    """The six numbers of a ``Y-M-D h:m:s`` prefix as ``array<int>``, NULL without one."""
-    text = _col(text)
-    prefix = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
+def lenient_time_prefix(text: Column | str) -> Column:
+    """The ``Y-M-D h:m:s`` digits at the start of the text, or an empty string."""
+    return F.regexp_extract(_col(text), LENIENT_TIME_PATTERN, 0)
+
+
+def time_parts_of_prefix(prefix: Column | str) -> Column:
+    """The six numbers of a prefix from :func:`lenient_time_prefix` as ``array<int>``."""
+    prefix = _col(prefix)
     pieces = F.split(prefix, "[- :]")
     return F.when(prefix != F.lit(""), F.array(*[F.get(pieces, i).try_cast("int") for i in range(6)]))
 
 
+def lenient_time_parts(text: Column | str) -> Column:
+    """The six numbers of a ``Y-M-D h:m:s`` prefix as ``array<int>``, NULL without one."""
+    return time_parts_of_prefix(lenient_time_prefix(text))
+
+
 def timestamp_from_parts(parts: Column | str) -> Column:
     """1 January of year parts[0] plus the other parts as months, days, hours, minutes, seconds."""
     parts = _col(parts)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import (
     int_status,
-    lenient_time_parts,
+    lenient_time_prefix,
     null_marker,
     or_fail_unreadable,
+    time_parts_of_prefix,
     timestamp_from_parts,
     unwrap,
 )
@@ -47,12 +48,13 @@ def _pin(df: DataFrame, expr: Column, name: str) -> DataFrame:
 def _with_event_time(df: DataFrame, fail_on_unreadable: bool) -> DataFrame:
     # The regular expression runs once per line in a projection; the
     # timestamp is then pinned by a generator so filters reuse it.
-    df = df.select("*", lenient_time_parts(unwrap(F.col(RAW_TIME))).alias("__time_parts"))
+    df = df.select("*", lenient_time_prefix(unwrap(F.col(RAW_TIME))).alias("__time_prefix"))
+    df = df.select("*", time_parts_of_prefix(F.col("__time_prefix")).alias("__time_parts"))
     parsed = timestamp_from_parts(F.col("__time_parts"))
     if fail_on_unreadable:
         parsed = or_fail_unreadable(parsed, unwrap(F.col(RAW_TIME)))
     guarded = F.when(F.col("n_fields") == CLICK_WIDTH, parsed)
-    return _pin(df, guarded, "event_time").drop("__time_parts")
+    return _pin(df, guarded, "event_time").drop("__time_prefix", "__time_parts")
 
 
 def ntz_literal(value) -> Column:
