@@ -65,7 +65,7 @@ class EnrichOptions:
 # The four policies of the month jobs.
 KEEP_MISSING = EnrichOptions(strategy="auto", missing="keep", malformed="error", duplicates="last")
 VALID_ONLY = EnrichOptions(strategy="auto", missing="drop", malformed="drop", duplicates="last")
-RELATIONAL = EnrichOptions(strategy="merge", missing="drop", malformed="drop", duplicates="all")
+RELATIONAL = EnrichOptions(strategy="auto", missing="drop", malformed="drop", duplicates="all")
 KEEP_MISSING_ALL_MATCHES = EnrichOptions(strategy="auto", missing="keep", malformed="error", duplicates="all")
 KEEP_MISSING_LENIENT = EnrichOptions(strategy="auto", missing="keep", malformed="drop", duplicates="last")
 
@@ -181,7 +181,10 @@ def enrich(
         row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
         df = df.select("*", row_hash.alias("__row_hash"))
 
-    for lk in layouts:
+    # Shuffled joins first, while rows are narrow; broadcast joins add
+    # their names afterwards without moving rows.
+    ordered = sorted(layouts, key=lambda lk: strategies[lk.lookup] == "broadcast")
+    for lk in ordered:
         key = keys[lk.lookup]
         id_col = f"__id_{lk.lookup}"
         dim = dims[lk.lookup].select(F.col("id").alias(id_col), F.col("name").alias(lk.name_column))

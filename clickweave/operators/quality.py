@@ -203,3 +203,26 @@ def repeated_click_lines(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def hot_keys(
+    clicks: DataFrame, layouts: tuple[LookupLayout, ...] = LOOKUPS, min_share: float = 0.01
+) -> DataFrame:
+    """Per lookup, the integer key values carried by at least ``min_share`` of the clicks.
+
+    Hot keys are where shuffled joins skew, so this is the list to watch
+    when choosing salting or skew-join settings.  Counting is partial per
+    task before the shuffle.  ``share`` is the key's clicks over all clicks.
+    """
+    pairs = unpivot_keys(clicks, layouts)
+    _, value = _classify(F.col("raw"))
+    counted = pairs.select("lookup", value.alias("key_value")).groupBy("lookup", "key_value").agg(
+        F.count("*").alias("clicks")
+    )
+    totals = counted.groupBy("lookup").agg(F.sum("clicks").alias("total"))
+    return (
+        counted.where(F.col("key_value").isNotNull())
+        .join(totals, "lookup")
+        .select("lookup", "key_value", "clicks", (F.col("clicks") / F.col("total")).alias("share"))
+        .where(F.col("share") >= F.lit(min_share))
+    )

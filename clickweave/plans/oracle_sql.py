@@ -301,6 +301,18 @@ WHERE c.value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM dims d WHERE d.lookup = c.lookup AND d.id = c.value)
 GROUP BY c.lookup, c.value"""
 
+HOT_KEYS_SQL = _with(*_BASE) + f"""
+, keyed AS (
+  {_KEY_ROWS}
+),
+counted AS (
+  SELECT lookup, {_key('raw')} AS key_value, count(*) AS clicks FROM keyed GROUP BY ALL
+),
+totals AS (SELECT lookup, sum(clicks) AS total FROM counted GROUP BY lookup)
+SELECT c.lookup, c.key_value, c.clicks, c.clicks / t.total AS share
+FROM counted AS c JOIN totals AS t ON t.lookup = c.lookup
+WHERE c.key_value IS NOT NULL AND c.clicks / t.total >= 0.01"""
+
 PAIR_JOIN_SQL = r"""
 WITH p AS (
   SELECT line_no, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM publisher_export
@@ -379,6 +391,7 @@ ORACLE_SQL: dict[str, str] = {
     "lookup_rejects": LOOKUP_REJECTS_SQL,
     "match_rate": MATCH_RATE_SQL,
     "unmatched_keys": UNMATCHED_KEYS_SQL,
+    "hot_keys": HOT_KEYS_SQL,
     "month_folder_profile": MONTH_FOLDER_PROFILE_SQL,
     "repeated_click_lines": REPEATED_LINES_SQL,
     "scan_text": SCAN_TEXT_SQL,

@@ -93,7 +93,8 @@ def enrich_valid_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_relational(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-key June 2014 clicks joined to every matching lookup line; repeats multiply rows.
 
-    Six shuffled left joins; the output is written as bracketed row text.
+    Six left joins, each broadcast when the lookup's measured size allows
+    and sort-merge otherwise; the output is written as bracketed row text.
     """
     t, lines = _month(spark, tables_dir)
     df = enrich_month(lines, t.exports(spark), RELATIONAL)
@@ -314,6 +315,12 @@ def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_keys(*_accepted_raw(spark, tables_dir))
 
 
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lookup, key values carried by at least 1% of accepted June 2014 clicks."""
+    clicks, _ = _accepted_raw(spark, tables_dir)
+    return quality.hot_keys(clicks)
+
+
 def approx_distinct_unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lookup, a sketch estimate of the distinct unmatched key values."""
     return quality.approx_distinct_unmatched_keys(*_accepted_raw(spark, tables_dir))

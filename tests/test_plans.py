@@ -58,7 +58,7 @@ def test_auto_strategy_shuffles_when_limit_is_exceeded(spark, sf0001):
 
 def test_relational_plan_uses_merge_joins(spark, sf0001):
     t = LineTables(sf0001)
-    df = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), RELATIONAL)
+    df = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), replace(RELATIONAL, strategy="merge"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = df._jdf.queryExecution().executedPlan().toString()
