@@ -83,26 +83,24 @@ def broadcast_limit(spark: SparkSession, options: EnrichOptions) -> int:
 
 
 def measure_lookups(named: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Bytes each ``id, name`` lookup occupies, measured by one small job.
+    """Bytes each lookup's ``name`` column occupies, measured by one small job.
 
     The figure counts every name's bytes plus a fixed per-row overhead, so it
-    bounds the size of the hash table a broadcast would ship.
+    bounds the size of the hash table a broadcast would ship.  All lookups
+    are measured in one grouped aggregation that runs partially in every
+    scan task.
     """
-    parts = [
-        df.agg(
-            F.lit(name).alias("lookup"),
-            F.coalesce(F.sum(F.coalesce(F.octet_length("name"), F.lit(0)) + _ROW_OVERHEAD), F.lit(0))
-            .cast("long")
-            .alias("bytes"),
-        )
-        for name, df in named.items()
-    ]
-    if not parts:
+    if not named:
         return {}
-    out = parts[0]
+    parts = [df.select(F.lit(name).alias("lookup"), F.col("name")) for name, df in named.items()]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return {r["lookup"]: int(r["bytes"]) for r in out.collect()}
+        rows = rows.unionByName(p)
+    size = F.coalesce(F.octet_length("name"), F.lit(0)) + _ROW_OVERHEAD
+    measured = rows.groupBy("lookup").agg(F.sum(size).cast("long").alias("bytes")).collect()
+    out = {name: 0 for name in named}
+    out.update({r["lookup"]: int(r["bytes"]) for r in measured})
+    return out
 
 
 def _key_value(raw: Column) -> Column:
@@ -162,20 +160,23 @@ def enrich(
         key_cols.append(value.cast("int").alias(keys[lk.lookup]))
     df = df.select("*", *key_cols)
 
+    strategies = {lk.lookup: options.strategy for lk in layouts}
+    if options.strategy == "auto":
+        # Measured before deduplication: an upper bound that needs no shuffle.
+        sizes = measure_lookups({lk.lookup: lookups[lk.lookup] for lk in layouts})
+        limit = broadcast_limit(spark, options)
+        strategies = {name: ("broadcast" if size <= limit else "merge") for name, size in sizes.items()}
+
     dims: dict[str, DataFrame] = {}
     for lk in layouts:
         dim = lookups[lk.lookup].select("id", "name", "line_no")
         if options.duplicates == "last":
+            if strategies[lk.lookup] == "broadcast" and options.strategy == "auto":
+                # Proven small: deduplicate in one task instead of shuffling it.
+                dim = dim.coalesce(1)
             dim = latest_per_id(dim)
         dims[lk.lookup] = dim.select("id", "name")
 
-    strategies = {lk.lookup: options.strategy for lk in layouts}
-    if options.strategy == "auto":
-        # Measured before deduplication: an upper bound that needs no shuffle.
-        sizes = measure_lookups({lk.lookup: lookups[lk.lookup].select("name") for lk in layouts})
-        limit = broadcast_limit(spark, options)
-        strategies = {name: ("broadcast" if size <= limit else "merge") for name, size in sizes.items()}
-
     shuffled = [lk for lk in layouts if strategies[lk.lookup] != "broadcast"]
     if shuffled:
         row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])

@@ -148,7 +148,6 @@ def estimate_match_share(
     """
     total = clicks.count()
     target = max(min_fraction * total, float(min_rows))
-    rate = match_rate(clicks, dimension, layouts)
     for _ in range(4):
         want = target + 6.0 * math.sqrt(target) + 20.0
         fraction = 1.0 if total == 0 else min(1.0, want / total)

@@ -46,7 +46,7 @@ from clickweave.plans.jobs import (
     write_tsv_and_reload,
 )
 from clickweave.plans.manifest_job import enrich_declared, resolve_job
-from clickweave.plans.tables import LineTables
+from clickweave.plans.tables import CLICK_SCHEMA, LineTables
 from clickweave.session import fresh_dir
 from clickweave.sinks.text import pair_text_lines, read_lines, row_text_lines, tsv_lines, write_lines
 from clickweave.sources import dimensions
@@ -129,8 +129,8 @@ def enrich_from_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def open_lines(source: str, glob: str | None) -> DataFrame:
         if glob is None:
-            return t.table(spark, source).select("line_no", "line")
-        return scan_line_table(spark, t.path(source), glob)
+            return t.export(spark, source)
+        return scan_line_table(spark, t.path(source), glob, schema=CLICK_SCHEMA)
 
     df = enrich_declared(spark, plan, open_lines)
     return write_row_text(df, f"{fresh_dir(spark, 'enrich_from_manifest')}/{plan.output}")

@@ -71,13 +71,17 @@ def matches_glob(file_name: Column, glob: str) -> Column:
     return exact
 
 
-def scan_line_table(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
+def scan_line_table(
+    spark: SparkSession, path: str, file_glob: str | None = None, *, schema: str | None = None
+) -> DataFrame:
     """Read a parquet table of ``file_name, line`` rows, optionally one glob of files.
 
     The glob's literal prefix is pushed to the parquet scan as a
     ``StringStartsWith`` filter, so row groups of other folders are skipped.
+    A known ``schema`` spares the footer-reading job of schema inference.
     """
-    df = spark.read.parquet(path).select("file_name", "line")
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(path).select("file_name", "line")
     if file_glob is not None:
         df = df.where(matches_glob(F.col("file_name"), file_glob))
     return df
