@@ -19,6 +19,7 @@ The strategy never changes the rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import ENRICHED_COLUMNS, LOOKUPS, LookupLayout
 from clickweave.operators.lookups import latest_per_id
+from clickweave.session import fresh_dir
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
@@ -45,11 +47,20 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class EnrichOptions:
+    """How ``enrich`` joins and which facts it keeps (see the module docstring).
+
+    ``hot_share``: in shuffled joins, keys carried by at least this share of
+    the facts are salted over ``salts`` partitions, their lookup rows copied
+    once per salt; ``None`` leaves skew to adaptive execution alone.
+    """
+
     strategy: str = "auto"
     missing: str = "keep"
     malformed: str = "error"
     duplicates: str = "last"
     broadcast_limit_bytes: int | None = None
+    hot_share: float | None = 0.001
+    salts: int = 32
 
     def __post_init__(self) -> None:
         if self.strategy not in STRATEGIES:
@@ -60,6 +71,10 @@ class EnrichOptions:
             raise ValueError(f"malformed must be 'error' or 'drop', got {self.malformed!r}")
         if self.duplicates not in ("last", "all"):
             raise ValueError(f"duplicates must be 'last' or 'all', got {self.duplicates!r}")
+        if self.hot_share is not None and not 0.0 < self.hot_share <= 1.0:
+            raise ValueError(f"hot_share must be in (0, 1], got {self.hot_share!r}")
+        if self.salts < 1:
+            raise ValueError(f"salts must be at least 1, got {self.salts!r}")
 
 
 # The four policies of the month jobs.
@@ -112,6 +127,49 @@ def _spread_key(key: Column, row_hash: Column) -> Column:
     return F.coalesce(key.cast("long"), spread)
 
 
+def stage_facts(df: DataFrame, label: str = "enrich-facts") -> DataFrame:
+    """Write ``df`` once as parquet in the shared folder and read it back.
+
+    Later passes (hot-key counting, the joins) then read the compact stored
+    columns instead of re-parsing the raw input, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def find_hot_keys(facts: DataFrame, key_columns: Mapping[str, str], share: float) -> dict[str, list[int]]:
+    """Key values carried by at least ``share`` of the facts, per lookup.
+
+    One aggregation over the key columns, partial in every task; at most
+    ``1 / share`` values per lookup can qualify, so the result is bounded.
+    """
+    if not key_columns:
+        return {}
+    total = facts.count()
+    floor = max(2, math.ceil(total * share))
+    pairs = F.array(*[F.struct(F.lit(name).alias("lookup"), F.col(col).alias("k")) for name, col in key_columns.items()])
+    hot = (
+        facts.select(F.inline(pairs))
+        .where(F.col("k").isNotNull())
+        .groupBy("lookup", "k")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= floor)
+        .collect()
+    )
+    out: dict[str, list[int]] = {name: [] for name in key_columns}
+    for r in hot:
+        out[r["lookup"]].append(int(r["k"]))
+    return out
+
+
+def _salted(dim: DataFrame, id_col: str, hot: list[int], salts: int) -> DataFrame:
+    """Lookup rows of hot IDs copied once per salt value; other rows get salt 0."""
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return dim.select("*", F.explode(F.when(F.col(id_col).isin(hot), every).otherwise(F.array(F.lit(0)))).alias("__salt"))
+
+
 def enrich(
     facts: DataFrame,
     lookups: Mapping[str, DataFrame],
@@ -178,9 +236,13 @@ def enrich(
         dims[lk.lookup] = dim.select("id", "name")
 
     shuffled = [lk for lk in layouts if strategies[lk.lookup] != "broadcast"]
+    hot: dict[str, list[int]] = {}
     if shuffled:
         row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
         df = df.select("*", row_hash.alias("__row_hash"))
+        if options.hot_share is not None and options.salts > 1 and not df.isStreaming:
+            df = stage_facts(df)
+            hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share)
 
     # Shuffled joins first, while rows are narrow; broadcast joins add
     # their names afterwards without moving rows.
@@ -192,10 +254,21 @@ def enrich(
         strategy = strategies[lk.lookup]
         if strategy == "broadcast":
             df = df.join(F.broadcast(dim), df[key] == dim[id_col], "left").drop(id_col)
+            continue
+        spread = f"__spread_{lk.lookup}"
+        dim = dim.select(F.col(id_col).cast("long").alias(id_col), lk.name_column)
+        hot_ids = hot.get(lk.lookup, [])
+        if hot_ids:
+            # A hot key's facts spread over ``salts`` partitions; only its
+            # lookup rows are copied, once per salt.
+            salt = F.when(F.col(key).isin(hot_ids), F.pmod(F.col("__row_hash"), F.lit(options.salts))).otherwise(0)
+            df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread), salt.cast("int").alias("__salt"))
+            dim = _salted(dim, id_col, hot_ids, options.salts).withColumnRenamed("__salt", "__dim_salt").hint(strategy)
+            cond = (df[spread] == dim[id_col]) & (df["__salt"] == dim["__dim_salt"])
+            df = df.join(dim, cond, "left").drop(id_col, spread, "__salt", "__dim_salt")
         else:
-            spread = f"__spread_{lk.lookup}"
             df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread))
-            dim = dim.select(F.col(id_col).cast("long").alias(id_col), lk.name_column).hint(strategy)
+            dim = dim.hint(strategy)
             df = df.join(dim, df[spread] == dim[id_col], "left").drop(id_col, spread)
 
     out = []

@@ -102,12 +102,15 @@ def approx_distinct_unmatched_keys(
 
     A HyperLogLog++ sketch with relative standard deviation ``relative_sd``
     (1% keeps the error under 5% with probability above 0.99); it is exact
-    for small counts and reports 0 when there are none.  Sketches merge
-    across tasks, so no distinct value crosses the network to be counted.
+    for small counts and reports 0 when there are none.  Key values are made
+    distinct per task before the anti-join with the lookup IDs, and the
+    sketches of the remaining values merge across tasks.
     """
     pairs = unpivot_keys(clicks, layouts)
     _, value = _classify(F.col("raw"))
-    values = pairs.select("lookup", value.alias("value")).where(F.col("value").isNotNull())
+    # Distinct values first: partial in every task, so a hot key is one row
+    # per task before the anti-join's shuffle.
+    values = pairs.select("lookup", value.alias("value")).where(F.col("value").isNotNull()).distinct()
     ids = dimension.select("lookup", F.col("id").alias("value"))
     unmatched = values.join(ids, ["lookup", "value"], "left_anti")
     agg = unmatched.groupBy("lookup").agg(F.approx_count_distinct("value", relative_sd).alias("distinct_keys"))

@@ -18,7 +18,6 @@ from clickweave.operators import quality
 from clickweave.operators.bucketed import bucketed_left_join
 from clickweave.operators.clicks import (
     accepted_click_fields,
-    accepted_clicks,
     click_times,
     filter_time_range as _filter_time_range,
     filter_valid_keys as _filter_valid_keys,
@@ -32,7 +31,6 @@ from clickweave.operators.enrich import (
     KEEP_MISSING_LENIENT,
     RELATIONAL,
     VALID_ONLY,
-    EnrichOptions,
     enrich,
 )
 from clickweave.operators.lookups import dedup_dimension as _dedup_dimension

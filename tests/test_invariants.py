@@ -76,3 +76,13 @@ def test_dedup_does_not_depend_on_partitioning(spark, month):
     base = bag(dedup_dimension(dim))
     assert bag(dedup_dimension(dim.repartition(7, "line_no"))) == base
     assert bag(dedup_dimension(dim.repartition(1).orderBy(F.desc("line_no")))) == base
+
+
+def test_hot_keys_are_salted_without_changing_rows(spark, month):
+    lines, ex = month
+    base = bag(enrich_month(lines, ex, replace(KEEP_MISSING, strategy="broadcast")))
+    salted = enrich_month(lines, ex, replace(KEEP_MISSING, broadcast_limit_bytes=0, hot_share=0.05, salts=4))
+    assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert bag(salted) == base
+    rel = bag(enrich_month(lines, ex, replace(RELATIONAL, strategy="broadcast")))
+    assert bag(enrich_month(lines, ex, replace(RELATIONAL, broadcast_limit_bytes=0, hot_share=0.05, salts=4))) == rel
