@@ -106,3 +106,45 @@ def enrich_declared(
         )
     facts = clicks.select(*[F.col(c).cast("string").alias(n) for c, n in zip(clicks.columns, CLICK_COLUMNS)])
     return enrich(facts, positional, options)
+
+
+def run_job_files(
+    spark: SparkSession,
+    path_file: str,
+    schema_file: str,
+    tables_root: str,
+    output_root: str,
+    options: EnrichOptions = RELATIONAL,
+) -> DataFrame:
+    """Run the job two plain-text job files describe; return the rows written.
+
+    Sources named in the path file are parquet line tables under
+    ``tables_root``; the output folder (path-file line 8) is taken relative
+    to ``output_root`` and must not exist yet.
+    """
+    from clickweave.plans.jobs import write_row_text
+    from clickweave.plans.tables import CLICK_SCHEMA, LineTables
+    from clickweave.sources.lines import scan_line_table
+    from clickweave.sources.manifest import read_job_file
+
+    for path in (path_file, schema_file):
+        if not _exists(spark, path):
+            raise FileNotFoundError(f"job file {path} is missing")
+    manifest = read_job_file(spark, path_file, PATH_FILE).unionByName(read_job_file(spark, schema_file, SCHEMA_FILE))
+    plan = resolve_job(manifest)
+    tables = LineTables(tables_root)
+
+    def open_lines(source: str, glob: str | None) -> DataFrame:
+        if glob is None:
+            return tables.export(spark, source)
+        return scan_line_table(spark, tables.path(source), glob, schema=CLICK_SCHEMA)
+
+    df = enrich_declared(spark, plan, open_lines, options)
+    return write_row_text(df, f"{output_root.rstrip('/')}/{plan.output}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists, asked through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

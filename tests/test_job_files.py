@@ -67,3 +67,19 @@ def test_declared_names_do_not_change_rows(spark, sf0001):
     base = sorted(map(tuple, warehouse.enrich_from_manifest(spark, sf0001).collect()), key=repr)
     rel = sorted(map(tuple, warehouse.enrich_relational(spark, sf0001).collect()), key=repr)
     assert base == rel
+
+
+def test_run_job_files_equals_relational(spark, sf0001, scratch):
+    from clickweave.plans.manifest_job import run_job_files
+
+    dir_file, schema_file = os.path.join(scratch, "dirFile"), os.path.join(scratch, "schemaFile")
+    with open(dir_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(PATHS) + "\n")
+    with open(schema_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(SCHEMAS) + "\n")
+    rows = run_job_files(spark, dir_file, schema_file, sf0001, os.path.join(scratch, "out"))
+    rel = sorted(map(tuple, warehouse.enrich_relational(spark, sf0001).collect()), key=repr)
+    assert sorted(map(tuple, rows.collect()), key=repr) == rel
+    assert os.path.isdir(os.path.join(scratch, "out", "out/enriched/2014/06"))
+    with pytest.raises(FileNotFoundError, match="nofile"):
+        run_job_files(spark, os.path.join(scratch, "nofile"), schema_file, sf0001, os.path.join(scratch, "o2"))
