@@ -366,6 +366,54 @@ SELECT entry, CAST(position AS INTEGER) AS position, split_part(token, ':', 1) A
             WHEN 'INT' THEN 'int' WHEN 'DECIMAL' THEN 'double' ELSE 'string' END AS data_type
 FROM t"""
 
+
+FIELD_COUNT_SQL = _with(_ALL_LINES) + "\nSELECT file_name, line FROM all_lines WHERE len(f) = 155"
+
+ID_PRESENT_SQL = r"""
+SELECT line_no, line FROM campaign_export
+WHERE length(split_part(rtrim(line, chr(9)), chr(9), 1)) >= 2"""
+
+# The thirteen job fields in output order: (position, export name).
+_FIELDS = [
+    (20, "CAMPAIGN_ID"), (15, "PUBLISHER_ID"), (104, "IS_UNIQUE"), (68, "IOS_IFA"), (70, "IOS_IFA_SHA1"),
+    (120, "USER_AGENT"), (109, "WURFL_DEVICE_OS"), (110, "WURFL_DEVICE_OS_VERSION"),
+    (35, "PUBLISHER_SUB_PUBLISHER_ID"), (36, "PUBLISHER_SUB_SITE_ID"), (37, "PUBLISHER_SUB_CAMPAIGN_ID"),
+    (105, "COUNTRY_ID"), (19, "SITE_ID"),
+]
+
+POSITIONS_SQL = _with(*_BASE) + "\nSELECT " + ", ".join(f"f[{p + 1}] AS f{p}" for p, _ in _FIELDS) + " FROM accepted"
+
+NAMED_SQL = _with(*_BASE) + "\nSELECT " + ", ".join(
+    f"nullif(f[{p + 1}], '\\N') AS {n}" for p, n in _FIELDS
+) + " FROM accepted"
+
+QUALIFIED_SQL = _with(*_BASE) + f"""
+SELECT nullif(a.f[20], '\\N') AS site_id, a.f[21] AS campaign_id, camp.name AS campaign_name,
+       a.f[16] AS publisher_id, pub.name AS publisher_name
+FROM accepted AS a
+LEFT JOIN dims AS camp ON camp.lookup = 'campaigns' AND camp.id = {_key('a.f[21]')}
+LEFT JOIN dims AS pub ON pub.lookup = 'publishers' AND pub.id = {_key('a.f[16]')}
+WHERE {_ALL_VALID.replace("f[", "a.f[")}"""
+
+SHUFFLE_LEFT_SQL = _with(*_BASE) + f"""
+SELECT nullif(a.f[20], '\\N') AS site_id, nullif(a.f[21], '\\N') AS campaign_id, c.name AS campaign_name
+FROM accepted AS a LEFT JOIN dims AS c ON c.lookup = 'campaigns' AND c.id = {_key('a.f[21]')}"""
+
+TEXT_KEY_SQL = _with(*_BASE) + f"""
+SELECT nullif(a.f[20], '\\N') AS site_id, nullif(a.f[21], '\\N') AS campaign_id,
+       {_key('a.f[21]')} AS campaign_key, c.name AS campaign_name
+FROM accepted AS a LEFT JOIN latest AS c ON c.lookup = 'campaigns' AND c.id = {_key('a.f[21]')}"""
+
+NULL_MARKER_SQL = _with(_ALL_LINES) + """
+, v AS (
+  SELECT unnest([""" + ", ".join(f"'{n.lower()}'" for n in ["campaign_id", "publisher_id", "is_unique", "device_id", "device_id_hash", "user_agent", "device_os", "device_os_version", "sub_publisher_id", "sub_site_id", "sub_campaign_id", "country_id", "site_id"]) + """]) AS field,
+         unnest([""" + ", ".join(f"f[{p + 1}]" for p, _ in _FIELDS) + """]) AS v
+  FROM all_lines WHERE len(f) = 155
+)
+SELECT field, count(*) AS lines, count(*) FILTER (WHERE v = '\\N') AS missing,
+       count(*) FILTER (WHERE v = '') AS empty, count(*) FILTER (WHERE v <> '\\N' AND v <> '') AS present
+FROM v GROUP BY field"""
+
 ORACLE_SQL: dict[str, str] = {
     "enrich_keep_missing": ENRICHED_KEEP_MISSING_SQL,
     "enrich_valid_only": ENRICHED_VALID_ONLY_SQL,
@@ -392,6 +440,16 @@ ORACLE_SQL: dict[str, str] = {
     "match_rate": MATCH_RATE_SQL,
     "unmatched_keys": UNMATCHED_KEYS_SQL,
     "hot_keys": HOT_KEYS_SQL,
+    "filter_field_count": FIELD_COUNT_SQL,
+    "filter_id_present": ID_PRESENT_SQL,
+    "project_positions": POSITIONS_SQL,
+    "project_named": NAMED_SQL,
+    "project_qualified": QUALIFIED_SQL,
+    "join_shuffle_left": SHUFFLE_LEFT_SQL,
+    "join_text_key": TEXT_KEY_SQL,
+    "join_star_broadcast": ENRICHED_KEEP_MISSING_SQL,
+    "join_star_shuffle": ENRICHED_KEEP_MISSING_SQL,
+    "clean_null_marker": NULL_MARKER_SQL,
     "month_folder_profile": MONTH_FOLDER_PROFILE_SQL,
     "repeated_click_lines": REPEATED_LINES_SQL,
     "scan_text": SCAN_TEXT_SQL,

@@ -11,9 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.cleaning import int_status, int_value, lenient_timestamp, unwrap
+from dataclasses import replace
+
+from clickweave.functions.cleaning import int_status, int_value, lenient_timestamp, null_marker, unwrap
 from clickweave.functions.legacy_dates import legacy_lenient_timestamp
-from clickweave.layout import CLICK_COLUMNS, CLICK_WIDTH, EVENT_TIME_POS, LOOKUP_BY_NAME, LOOKUPS, MONTH_GLOB
+from clickweave.layout import (
+    CLICK_COLUMNS,
+    CLICK_FIELDS,
+    CLICK_WIDTH,
+    EVENT_TIME_POS,
+    LOOKUP_BY_NAME,
+    LOOKUPS,
+    MONTH_GLOB,
+)
 from clickweave.operators import quality
 from clickweave.operators.bucketed import bucketed_left_join
 from clickweave.operators.clicks import (
@@ -31,7 +41,10 @@ from clickweave.operators.enrich import (
     KEEP_MISSING_LENIENT,
     RELATIONAL,
     VALID_ONLY,
+    EnrichOptions,
+    broadcast_limit,
     enrich,
+    measure_lookups,
 )
 from clickweave.operators.lookups import dedup_dimension as _dedup_dimension
 from clickweave.operators.lookups import duplicate_lookup_ids as _duplicate_lookup_ids
@@ -371,3 +384,129 @@ def sink_pair_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return read_lines(spark, out)
 
+
+
+# -- single operators ---------------------------------------------------------
+
+
+def filter_field_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click lines of every folder with exactly 155 fields, trailing empty fields not counted."""
+    lines = LineTables(tables_dir).clicks(spark)
+    df = with_fields(lines).where(F.size("fields") == CLICK_WIDTH)
+    return df.select("file_name", "line")
+
+
+def filter_id_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign export lines whose ID field has two or more characters, at any width."""
+    export = LineTables(tables_dir).export(spark, LOOKUP_BY_NAME["campaigns"].export)
+    raw_id = F.substring_index(F.rtrim(F.col("line"), F.lit("\t")), "\t", 1)
+    return export.where(F.char_length(raw_id) >= 2).select("line_no", "line")
+
+
+def project_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen job fields of accepted June 2014 clicks by position, exactly as written."""
+    _, lines = _month(spark, tables_dir)
+    df = accepted_click_fields(lines)
+    return df.select(*[F.col(name).alias(f"f{pos}") for name, pos, _ in CLICK_FIELDS])
+
+
+def project_named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same fields bound to the export's column names, the missing marker as NULL."""
+    _, lines = _month(spark, tables_dir)
+    df = accepted_click_fields(lines)
+    return df.select(*[null_marker(name).alias(export_name) for name, _, export_name in CLICK_FIELDS])
+
+
+def project_qualified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid-key June 2014 clicks with campaign and publisher names picked by qualified column.
+
+    Both lookups name their columns ``ID`` and ``NAME``; aliases tell them
+    apart after the joins.  Every matching line joins, so repeated IDs
+    multiply rows.  Lookups are broadcast when their measured size allows.
+    """
+    t, lines = _month(spark, tables_dir)
+    clicks = accepted_click_fields(lines).where(valid_keys([lk.key_column for lk in LOOKUPS]))
+    clicks = clicks.select(
+        "site_id", "campaign_id", "publisher_id",
+        int_value("campaign_id").alias("campaign_key"), int_value("publisher_id").alias("publisher_key"),
+    ).alias("c")
+    ex = t.exports(spark)
+    sides = {}
+    for lookup in ("campaigns", "publishers"):
+        layout = LOOKUP_BY_NAME[lookup]
+        sides[lookup] = dimensions.load_lookup(ex[layout.export], layout).select(
+            F.col("id").alias("ID"), F.col("name").alias("NAME")
+        )
+    sizes = measure_lookups({k: v.select(F.col("NAME").alias("name")) for k, v in sides.items()})
+    limit = broadcast_limit(spark, KEEP_MISSING)
+    camp, pub = (F.broadcast(sides[k]) if sizes[k] <= limit else sides[k] for k in ("campaigns", "publishers"))
+    joined = clicks.join(camp.alias("camp"), F.col("c.campaign_key") == F.col("camp.ID"), "left").join(
+        pub.alias("pub"), F.col("c.publisher_key") == F.col("pub.ID"), "left"
+    )
+    return joined.select(
+        F.nullif(F.col("c.site_id"), F.lit("\\N")).alias("site_id"),
+        F.col("c.campaign_id").alias("campaign_id"),
+        F.col("camp.NAME").alias("campaign_name"),
+        F.col("c.publisher_id").alias("publisher_id"),
+        F.col("pub.NAME").alias("publisher_name"),
+    )
+
+
+def _campaign_join(spark: SparkSession, tables_dir: str, options: EnrichOptions) -> DataFrame:
+    t, lines = _month(spark, tables_dir)
+    clicks = accepted_click_fields(lines).select(*CLICK_COLUMNS)
+    campaigns = LOOKUP_BY_NAME["campaigns"]
+    lookups = {"campaigns": dimensions.load_lookup(t.export(spark, campaigns.export), campaigns)}
+    return enrich(clicks, lookups, options, (campaigns,), ("site_id", "campaign_id", "campaign_name"))
+
+
+def join_shuffle_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted June 2014 clicks left-joined to every campaign line by a sort-merge join.
+
+    Both sides shuffle on the key (hot keys salted); a repeated campaign ID
+    multiplies rows and a click without a match keeps one row.
+    """
+    return _campaign_join(spark, tables_dir, replace(KEEP_MISSING, strategy="merge", duplicates="all"))
+
+
+def join_text_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted June 2014 clicks matched to campaign IDs by the integer value of the key text.
+
+    ``campaign_id`` stays as written (``001005``), ``campaign_key`` is its value.
+    """
+    df = _campaign_join(spark, tables_dir, KEEP_MISSING)
+    return df.select("site_id", "campaign_id", int_value("campaign_id").alias("campaign_key"), "campaign_name")
+
+
+def join_star_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship rows from six broadcast lookups in one pass, the clicks never shuffled.
+
+    Each lookup is measured first; one that outgrows the broadcast limit is
+    shuffled instead, with the same rows.
+    """
+    t, lines = _month(spark, tables_dir)
+    return enrich_month(lines, t.exports(spark), KEEP_MISSING)
+
+
+def join_star_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship rows from six chained sort-merge joins, hot keys salted."""
+    t, lines = _month(spark, tables_dir)
+    return enrich_month(lines, t.exports(spark), replace(KEEP_MISSING, strategy="merge"))
+
+
+def clean_null_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each named click field of 155-field lines: how many hold the marker, nothing or a value."""
+    lines = LineTables(tables_dir).clicks(spark)
+    df = with_fields(lines).where(F.size("fields") == CLICK_WIDTH)
+    pairs = F.array(*[F.struct(F.lit(name).alias("field"), field("fields", pos).alias("v")) for name, pos, _ in CLICK_FIELDS])
+    v = F.col("v")
+    return (
+        df.select(F.inline(pairs))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(v == F.lit("\\N")).alias("missing"),
+            F.count_if(v == F.lit("")).alias("empty"),
+            F.count_if((v != F.lit("\\N")) & (v != F.lit(""))).alias("present"),
+        )
+    )
