@@ -184,6 +184,11 @@ def enrich(
     maps each layout's ``lookup`` to a DataFrame ``line_no, id, name``.
     Keys match IDs by integer value and are output as written; the marker
     becomes NULL in the output.
+
+    Two small jobs may run before the result is returned: the size check of
+    the lookups (``auto``), and, when some lookup is shuffled and
+    ``hot_share`` is set, the staging of the facts in the shared folder with
+    one count of their hot keys.
     """
     spark = facts.sparkSession
     df = facts
