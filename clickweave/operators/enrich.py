@@ -44,6 +44,9 @@ _ROW_OVERHEAD = 48
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Lookups measured at or below this size are deduplicated in a single task.
+_SINGLE_TASK_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class EnrichOptions:
@@ -118,6 +121,19 @@ def measure_lookups(named: Mapping[str, DataFrame]) -> dict[str, int]:
     return out
 
 
+def size_checked(df: DataFrame, row_bytes: int, options: EnrichOptions | None = None) -> DataFrame:
+    """``df`` marked for broadcast if its counted size fits the limit, else for a merge join.
+
+    The size is ``row_bytes`` per counted row, so it is a bound only for
+    rows of fixed width (IDs, keys); name-carrying lookups are measured with
+    :func:`measure_lookups` instead.
+    """
+    limit = broadcast_limit(df.sparkSession, options or EnrichOptions())
+    if df.count() * row_bytes <= limit:
+        return F.broadcast(df)
+    return df.hint("merge")
+
+
 def _key_value(raw: Column) -> Column:
     return F.when(raw.rlike(INT_PATTERN), raw.try_cast("int"))
 
@@ -224,6 +240,7 @@ def enrich(
     df = df.select("*", *key_cols)
 
     strategies = {lk.lookup: options.strategy for lk in layouts}
+    sizes: dict[str, int] = {}
     if options.strategy == "auto":
         # Measured before deduplication: an upper bound that needs no shuffle.
         sizes = measure_lookups({lk.lookup: lookups[lk.lookup] for lk in layouts})
@@ -234,8 +251,8 @@ def enrich(
     for lk in layouts:
         dim = lookups[lk.lookup].select("id", "name", "line_no")
         if options.duplicates == "last":
-            if strategies[lk.lookup] == "broadcast" and options.strategy == "auto":
-                # Proven small: deduplicate in one task instead of shuffling it.
+            if sizes.get(lk.lookup, _SINGLE_TASK_BYTES + 1) <= _SINGLE_TASK_BYTES:
+                # Proven tiny: deduplicate in one task instead of shuffling it.
                 dim = dim.coalesce(1)
             dim = latest_per_id(dim)
         dims[lk.lookup] = dim.select("id", "name")

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import CLICK_WIDTH, LOOKUPS, MONTH, LookupLayout, TimeRange
 from clickweave.operators.clicks import ntz_literal
+from clickweave.operators.enrich import size_checked
+
+
+# Bytes per (lookup, id) row assumed when sizing a broadcast of lookup IDs.
+_ID_ROW_BYTES = 64
 
 
 def lookup_names(spark, layouts: tuple[LookupLayout, ...] = LOOKUPS) -> DataFrame:
@@ -47,7 +52,7 @@ def key_counts(clicks: DataFrame, dimension: DataFrame, layouts: tuple[LookupLay
     ids = dimension.select("lookup", F.col("id").alias("value")).distinct().select(
         "lookup", "value", F.lit(True).alias("matched")
     )
-    return counted.join(ids, ["lookup", "value"], "left").select(
+    return counted.join(size_checked(ids, _ID_ROW_BYTES), ["lookup", "value"], "left").select(
         "lookup", "raw", "clicks", "status", "value", F.coalesce("matched", F.lit(False)).alias("matched")
     )
 
@@ -111,8 +116,8 @@ def approx_distinct_unmatched_keys(
     # Distinct values first: partial in every task, so a hot key is one row
     # per task before the anti-join's shuffle.
     values = pairs.select("lookup", value.alias("value")).where(F.col("value").isNotNull()).distinct()
-    ids = dimension.select("lookup", F.col("id").alias("value"))
-    unmatched = values.join(ids, ["lookup", "value"], "left_anti")
+    ids = dimension.select("lookup", F.col("id").alias("value")).distinct()
+    unmatched = values.join(size_checked(ids, _ID_ROW_BYTES), ["lookup", "value"], "left_anti")
     agg = unmatched.groupBy("lookup").agg(F.approx_count_distinct("value", relative_sd).alias("distinct_keys"))
     return lookup_names(clicks.sparkSession, layouts).join(agg, "lookup", "left").select(
         "lookup", F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickweave.layout import CLICK_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators import quality
 from clickweave.operators.clicks import accepted_click_fields
-from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, broadcast_limit, enrich
+from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, size_checked
 from clickweave.sinks.text import tsv_lines
 from clickweave.sources.dimensions import load_dimension, load_lookups
 
@@ -123,10 +123,8 @@ def start_match_rate_stream(
     pairs = quality.unpivot_keys(clicks)
     status, value = quality._classify(F.col("raw"))
     keyed = pairs.select("lookup", status.alias("status"), value.alias("value"))
-    hits = ids.select("lookup", "value", F.lit(1).alias("hit"))
     # The IDs are broadcast only when their counted size fits the limit.
-    if ids.count() * _ID_ROW_BYTES <= broadcast_limit(spark, EnrichOptions()):
-        hits = F.broadcast(hits)
+    hits = size_checked(ids.select("lookup", "value", F.lit(1).alias("hit")), _ID_ROW_BYTES)
     flagged = keyed.join(hits, ["lookup", "value"], "left")
     counts = flagged.groupBy("lookup").agg(
         F.count("*").alias("clicks"),
