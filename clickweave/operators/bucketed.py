@@ -17,9 +17,16 @@ from pyspark.sql import functions as F
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], buckets: int) -> DataFrame:
-    """Store ``df`` at ``path`` as table ``table``, bucketed and sorted on ``keys``."""
+    """Store ``df`` at ``path`` as table ``table``, bucketed and sorted on ``keys``.
+
+    The rows are first hash-partitioned on ``keys`` into ``buckets`` tasks,
+    the same hash the bucketing uses, so each bucket is written by one task
+    as one file; without it every task would write a file per bucket.  This
+    is the one shuffle bucketing pays, so later joins need none.
+    """
     (
-        df.write.mode("errorifexists")
+        df.repartition(buckets, *keys)
+        .write.mode("errorifexists")
         .bucketBy(buckets, *keys)
         .sortBy(*keys)
         .option("path", path)

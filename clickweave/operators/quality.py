@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import CLICK_WIDTH, LOOKUPS, MONTH, LookupLayout, TimeRange
 from clickweave.operators.clicks import ntz_literal
-from clickweave.operators.enrich import size_checked
+from clickweave.operators.enrich import size_checked, stage_facts
 
 
 # Bytes per (lookup, id) row assumed when sizing a broadcast of lookup IDs.
@@ -154,6 +154,9 @@ def estimate_match_share(
     sample to hold the error bound, a larger sample is drawn, up to all
     clicks.  ``sampled`` is the number of clicks used.
     """
+    # The key columns are stored once, so counting and each sample read
+    # the compact stored columns instead of re-parsing the raw lines.
+    clicks = stage_facts(clicks.select(*[lk.key_column for lk in layouts]), "estimate-match-share")
     total = clicks.count()
     target = max(min_fraction * total, float(min_rows))
     for _ in range(4):
