@@ -25,11 +25,25 @@ def test_query_matches_sql(spark, sf001, con, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["enrich_keep_missing_all_matches", "duplicate_lookup_ids", "repeated_click_lines"])
+ODD = [
+    "enrich_keep_missing",
+    "enrich_valid_only",
+    "enrich_relational",
+    "enrich_keep_missing_all_matches",
+    "enrich_keep_missing_lenient",
+    "join_dimension_pair",
+    "dedup_dimension",
+    "duplicate_lookup_ids",
+    "repeated_click_lines",
+    "match_rate",
+    "reject_click_lines",
+]
+
+
+@pytest.mark.parametrize("name", ODD)
 def test_odd_tables_match_sql(spark, data_dir, name):
-    odd = os.path.join(data_dir, "..", "odd") if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(
-        data_dir, "odd"
-    )
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     df = getattr(warehouse, name)(spark, odd)
