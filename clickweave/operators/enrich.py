@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import ENRICHED_COLUMNS, LOOKUPS, LookupLayout
 from clickweave.operators.lookups import latest_per_id
-from clickweave.session import fresh_dir
+from clickweave.session import store
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
 
@@ -144,15 +144,12 @@ def _spread_key(key: Column, row_hash: Column) -> Column:
 
 
 def stage_facts(df: DataFrame, label: str = "enrich-facts") -> DataFrame:
-    """Write ``df`` once as parquet in the shared folder and read it back.
+    """Store the facts once in the shared folder before several passes read them.
 
-    Later passes (hot-key counting, the joins) then read the compact stored
-    columns instead of re-parsing the raw input, and a lost executor costs a
-    re-read rather than a recomputation.
+    Hot-key counting and the joins then read the compact stored columns
+    instead of re-parsing the raw input.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return store(df, label)
 
 
 def find_hot_keys(facts: DataFrame, key_columns: Mapping[str, str], share: float) -> dict[str, list[int]]:

@@ -124,6 +124,8 @@ def approx_distinct_unmatched_keys(
     )
 
 
+RATE_SCHEMA = "lookup string, clicks long, missing long, matched long, unmatched long, match_share double"
+
 # Two-sided 99% normal quantile and the allowed relative error of a share.
 _Z99 = 2.5758293035489004
 _REL_ERROR = 0.05
@@ -163,8 +165,8 @@ def estimate_match_share(
         want = target + 6.0 * math.sqrt(target) + 20.0
         fraction = 1.0 if total == 0 else min(1.0, want / total)
         sample = clicks if fraction >= 1.0 else clicks.sample(fraction=fraction, seed=seed)
-        rate = match_rate(sample, dimension, layouts).checkpoint(eager=True)
-        rows = rate.select("clicks", "match_share").collect()
+        rows = match_rate(sample, dimension, layouts).collect()
+        rate = sample.sparkSession.createDataFrame(rows, RATE_SCHEMA)
         sampled = rows[0]["clicks"] if rows else 0
         needed = max((required_sample(r["match_share"]) for r in rows), default=0)
         if fraction >= 1.0 or needed <= sampled:

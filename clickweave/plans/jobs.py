@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickweave.layout import CLICK_COLUMNS, ENRICHED_COLUMNS, LOOKUP_BY_NAME, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields, reject_click_lines
 from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, measure_lookups
+from clickweave.session import store
 from clickweave.sinks.text import read_tsv, row_text_lines, tsv_lines, write_lines
 from clickweave.sources.dimensions import load_lookup, load_lookups
 
@@ -48,10 +49,10 @@ def write_row_text(df: DataFrame, output: str) -> DataFrame:
     """Write ``df`` as bracketed row text to ``output``; return its rows.
 
     Row text cannot be parsed back (values may hold commas), so the rows are
-    checkpointed to the shared folder first and both the file and the result
-    come from that one computation.
+    stored as parquet in the shared folder first and both the text and the
+    result come from that one computation.
     """
-    stored = df.checkpoint(eager=True)
+    stored = store(df, "row-text-rows")
     write_lines(row_text_lines(stored), output)
     return stored
 

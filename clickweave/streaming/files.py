@@ -5,9 +5,9 @@ Click files arrive whole in a watched folder (a glob such as
 the batch jobs handle lines.  Progress - which files were read and, for
 aggregations, the running state - lives in the checkpoint folder, so a
 stopped job resumes without losing or repeating a file.  The lookups are
-static: they are loaded once, deduplicated and checkpointed to the shared
-folder, so each micro-batch reads the stored copy instead of re-reading
-and re-splitting the exports.
+static: they are loaded once and stored as parquet in the shared folder, so
+each micro-batch reads the stored copy instead of re-reading and
+re-splitting the exports.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from clickweave.layout import CLICK_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators import quality
 from clickweave.operators.clicks import accepted_click_fields
 from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, size_checked
+from clickweave.session import store
 from clickweave.sinks.text import tsv_lines
 from clickweave.sources.dimensions import load_dimension, load_lookups
 
@@ -42,7 +43,7 @@ def stream_click_lines(
 
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
-    return df.checkpoint(eager=True)
+    return store(df, "stream-lookup")
 
 
 def static_lookups(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
