@@ -19,6 +19,7 @@ def manifest(spark, path_lines, schema_lines):
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 
+# Job files made up for the test, in the layout the jobs expect.
 PATHS = ["campaign_export", "publisher_export", "sub_publisher_export", "sub_site_export",
          "sub_campaign_export", "country_export", "click_log/2014/06/*.gz", "out/enriched/2014/06"]
 SCHEMAS = ["ID:INT NAME:VARCHAR"] * 6 + [" ".join(f"C{i}:VARCHAR" for i in range(13))]

@@ -15,6 +15,7 @@ from tests.edge_rows import export_frame, wide
 
 FAILURES = (PySparkException, Py4JJavaError)
 
+# Made-up values for the test: quotes, commas, backslashes, non-ASCII, blanks.
 ROWS = [
     ('"a, b"', None, "", "x\\y", "é漢", ' "q" ') + tuple(f"v{i}" for i in range(12)),
     tuple(None for _ in range(18)),

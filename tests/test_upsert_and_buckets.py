@@ -29,6 +29,7 @@ def test_upserts_in_ranges_or_twice_give_the_same_table(spark, sf0001, scratch):
 
 
 def test_bucketed_join_has_no_exchange(spark, scratch):
+    # Made-up clicks and campaigns; "hot" repeats one key many times.
     facts = spark.createDataFrame(
         [("s1", "7", 7), ("s2", "007", 7), ("s3", "8", 8), ("s4", "9", 9)] + [("hot", "7", 7)] * 50,
         "site_id string, campaign_id string, campaign_key int",
