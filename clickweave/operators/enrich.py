@@ -264,7 +264,8 @@ def enrich(
             hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share)
 
     # Shuffled joins first, while rows are narrow; broadcast joins add
-    # their names afterwards without moving rows.
+    # their names afterwards without moving rows.  Helper columns carry
+    # per-lookup names and are left out by the final projection.
     ordered = sorted(layouts, key=lambda lk: strategies[lk.lookup] == "broadcast")
     for lk in ordered:
         key = keys[lk.lookup]
@@ -272,7 +273,7 @@ def enrich(
         dim = dims[lk.lookup].select(F.col("id").alias(id_col), F.col("name").alias(lk.name_column))
         strategy = strategies[lk.lookup]
         if strategy == "broadcast":
-            df = df.join(F.broadcast(dim), df[key] == dim[id_col], "left").drop(id_col)
+            df = df.join(F.broadcast(dim), df[key] == dim[id_col], "left")
             continue
         spread = f"__spread_{lk.lookup}"
         dim = dim.select(F.col(id_col).cast("long").alias(id_col), lk.name_column)
@@ -284,11 +285,11 @@ def enrich(
             df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread), salt.cast("int").alias("__salt"))
             dim = _salted(dim, id_col, hot_ids, options.salts).withColumnRenamed("__salt", "__dim_salt").hint(strategy)
             cond = (df[spread] == dim[id_col]) & (df["__salt"] == dim["__dim_salt"])
-            df = df.join(dim, cond, "left").drop(id_col, spread, "__salt", "__dim_salt")
+            df = df.join(dim, cond, "left").drop("__salt", "__dim_salt")
         else:
             df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread))
             dim = dim.hint(strategy)
-            df = df.join(dim, df[spread] == dim[id_col], "left").drop(id_col, spread)
+            df = df.join(dim, df[spread] == dim[id_col], "left")
 
     out = []
     for c in output_columns:
