@@ -98,7 +98,8 @@ def timestamp_from_parts(parts: Column | str) -> Column:
 
     start_of_year = F.try_make_timestamp_ntz(part(0), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     offset = F.try_make_interval(
-        F.lit(0), part(1) - 1, F.lit(0), part(2) - 1, part(3), part(4), part(5).cast("decimal(18,6)")
+        F.lit(0), F.try_subtract(part(1), F.lit(1)), F.lit(0), F.try_subtract(part(2), F.lit(1)), part(3), part(4),
+        part(5).cast("decimal(18,6)"),
     )
     return F.try_add(start_of_year, offset)
 

@@ -67,6 +67,7 @@ def legacy_lenient_timestamp(text: Column | str) -> Column:
     readable = norm.rlike(LEGACY_TIME_PATTERN)
     start_of_year = F.try_make_timestamp_ntz(part(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     offset = F.try_make_interval(
-        F.lit(0), part(2) - 1, F.lit(0), part(3) - 1, part(4), part(5), part(6).cast("decimal(18,6)")
+        F.lit(0), F.try_subtract(part(2), F.lit(1)), F.lit(0), F.try_subtract(part(3), F.lit(1)), part(4), part(5),
+        part(6).cast("decimal(18,6)"),
     )
     return F.when(readable, F.try_add(start_of_year, offset))

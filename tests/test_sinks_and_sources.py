@@ -98,3 +98,29 @@ def test_scan_gzip_text_files(spark, scratch):
     assert scan_text(month, "2014/06/CLK-001-0000.gz").count() == 0
     everything = scan_text_files(spark, root, "*/*/*.gz")
     assert scan_glob(everything, "2014/07/*.gz").count() == 1
+
+
+def test_flagship_from_gzip_files_equals_line_table(spark, sf0001, scratch):
+    """The month job over real compressed click files gives the rows of the line table."""
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from clickweave.layout import MONTH_GLOB
+    from clickweave.operators.enrich import KEEP_MISSING
+    from clickweave.plans.jobs import enrich_month
+    from clickweave.plans.tables import LineTables
+
+    table = pq.read_table(os.path.join(sf0001, "click_log.parquet")).to_pydict()
+    by_file: dict[str, list[str]] = {}
+    for name, line in zip(table["file_name"], table["line"]):
+        by_file.setdefault(name, []).append(line)
+    root = os.path.join(scratch, "clicks")
+    for name, lines in by_file.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with gzip.open(os.path.join(root, name), "wt", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(lines) + "\n")
+    t = LineTables(sf0001)
+    from_files = enrich_month(scan_text_files(spark, root, MONTH_GLOB), t.exports(spark), KEEP_MISSING)
+    from_table = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), KEEP_MISSING)
+    assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_table.collect()))
