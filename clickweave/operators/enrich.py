@@ -9,7 +9,9 @@ the plan:
   whose measured size is within ``broadcast_limit_bytes``.
 - ``missing``: ``keep`` or ``drop`` facts whose key holds the missing marker.
 - ``malformed``: ``error`` fails the job on a key that is neither the marker
-  nor a strict 32-bit integer; ``drop`` removes such facts instead.
+  nor a strict 32-bit integer; ``drop`` removes such facts instead;
+  ``unmatched`` keeps them with that key unmatched (for callers that route
+  such facts elsewhere themselves).
 - ``duplicates``: ``last`` keeps the name from the highest ``line_no`` per
   ID, so every fact yields one row; ``all`` joins every matching line, so
   repeated IDs multiply rows.
@@ -70,8 +72,8 @@ class EnrichOptions:
             raise ValueError(f"strategy must be one of {STRATEGIES}, got {self.strategy!r}")
         if self.missing not in ("keep", "drop"):
             raise ValueError(f"missing must be 'keep' or 'drop', got {self.missing!r}")
-        if self.malformed not in ("error", "drop"):
-            raise ValueError(f"malformed must be 'error' or 'drop', got {self.malformed!r}")
+        if self.malformed not in ("error", "drop", "unmatched"):
+            raise ValueError(f"malformed must be 'error', 'drop' or 'unmatched', got {self.malformed!r}")
         if self.duplicates not in ("last", "all"):
             raise ValueError(f"duplicates must be 'last' or 'all', got {self.duplicates!r}")
         if self.hot_share is not None and not 0.0 < self.hot_share <= 1.0:

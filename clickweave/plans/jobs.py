@@ -8,15 +8,17 @@ folder exists.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.cleaning import int_status
 from clickweave.layout import CLICK_COLUMNS, ENRICHED_COLUMNS, LOOKUP_BY_NAME, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields, reject_click_lines
-from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, measure_lookups
-from clickweave.session import store
-from clickweave.sinks.text import read_tsv, row_text_lines, tsv_lines, write_lines
+from clickweave.operators.enrich import KEEP_MISSING, KEEP_MISSING_LENIENT, EnrichOptions, enrich, measure_lookups
+from clickweave.session import path_exists, store
+from clickweave.sinks.text import read_lines_if_any, read_tsv, row_text_lines, tsv_line, tsv_lines, write_lines
 from clickweave.sources.dimensions import load_lookup, load_lookups
 
 
@@ -57,17 +59,47 @@ def write_row_text(df: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def quarantine_malformed_keys(
-    click_lines: DataFrame, time_range: TimeRange = MONTH
-) -> DataFrame:
-    """Accepted click lines with a key that is neither the marker nor a strict integer."""
-    from clickweave.functions.cleaning import int_status
-
-    df = accepted_click_fields(click_lines, time_range, keep_line=True)
+def malformed_key(columns: list[str]) -> Column:
+    """True when any listed key column is neither the marker nor a strict integer."""
     bad = F.lit(False)
-    for lk in LOOKUPS:
-        bad = bad | (int_status(F.col(lk.key_column)) == F.lit("malformed"))
-    return df.where(bad).select("file_name", "line", F.lit("key").alias("reason"))
+    for c in columns:
+        bad = bad | (int_status(F.col(c)) == F.lit("malformed"))
+    return bad
+
+
+def enrich_month_with_quarantine(
+    click_lines: DataFrame,
+    exports: Mapping[str, DataFrame],
+    output: str,
+    time_range: TimeRange = MONTH,
+) -> tuple[DataFrame, DataFrame]:
+    """Enrich the month, routing clicks with a malformed key to a quarantine, in one pass.
+
+    Such clicks go through the joins with the bad key unmatched, carrying
+    their raw line (only they carry it), and one partitioned text write puts
+    the enriched TSV under ``output/kind=enriched`` and the quarantined raw
+    lines, reusable as input once fixed, under ``output/kind=quarantine``.
+    Returns the enriched rows and the quarantined lines as stored.
+    """
+    fields = accepted_click_fields(click_lines, time_range, keep_line=True)
+    bad = malformed_key([lk.key_column for lk in LOOKUPS])
+    facts = fields.select(*CLICK_COLUMNS, F.when(bad, F.col("line")).alias("quarantine_line"))
+    options = replace(KEEP_MISSING_LENIENT, malformed="unmatched")
+    columns = ENRICHED_COLUMNS + ("quarantine_line",)
+    enriched = enrich(facts, load_lookups(exports), options, output_columns=columns)
+    held = F.col("quarantine_line").isNotNull()
+    out = enriched.select(
+        F.when(held, F.lit("quarantine")).otherwise(F.lit("enriched")).alias("kind"),
+        F.when(held, F.col("quarantine_line")).otherwise(tsv_line(ENRICHED_COLUMNS)).alias("line"),
+    )
+    out.write.mode("errorifexists").partitionBy("kind").option("lineSep", "\n").text(output)
+    spark = click_lines.sparkSession
+    enriched_dir = f"{output}/kind=enriched"
+    if path_exists(spark, enriched_dir):
+        rows = read_tsv(spark, enriched_dir, ENRICHED_COLUMNS)
+    else:
+        rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in ENRICHED_COLUMNS))
+    return rows, read_lines_if_any(spark, f"{output}/kind=quarantine")
 
 
 def pair_join(

@@ -127,8 +127,10 @@ def run_job_files(
     from clickweave.sources.lines import scan_line_table
     from clickweave.sources.manifest import read_job_file
 
+    from clickweave.session import path_exists
+
     for path in (path_file, schema_file):
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             raise FileNotFoundError(f"job file {path} is missing")
     manifest = read_job_file(spark, path_file, PATH_FILE).unionByName(read_job_file(spark, schema_file, SCHEMA_FILE))
     plan = resolve_job(manifest)
@@ -142,9 +144,3 @@ def run_job_files(
     df = enrich_declared(spark, plan, open_lines, options)
     return write_row_text(df, f"{output_root.rstrip('/')}/{plan.output}")
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file exists, asked through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -51,8 +51,8 @@ from clickweave.operators.lookups import duplicate_lookup_ids as _duplicate_look
 from clickweave.operators.upsert import apply_batch
 from clickweave.plans.jobs import (
     enrich_month,
+    enrich_month_with_quarantine,
     pair_join,
-    quarantine_malformed_keys,
     write_row_text,
     write_tsv_and_reload,
 )
@@ -120,12 +120,15 @@ def enrich_keep_missing_all_matches(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def enrich_keep_missing_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As the flagship, but clicks with a malformed key are quarantined instead of failing the job."""
+    """As the flagship, but clicks with a malformed key are quarantined instead of failing the job.
+
+    One pass writes the enriched TSV and the quarantined raw lines side by
+    side (see ``enrich_month_with_quarantine``); the enriched rows are
+    returned as stored.
+    """
     t, lines = _month(spark, tables_dir)
-    out = fresh_dir(spark, "enrich_keep_missing_lenient")
-    quarantine_malformed_keys(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    df = enrich_month(lines, t.exports(spark), KEEP_MISSING_LENIENT)
-    return write_tsv_and_reload(df, f"{out}/enriched")
+    rows, _ = enrich_month_with_quarantine(lines, t.exports(spark), fresh_dir(spark, "enrich_keep_missing_lenient"))
+    return rows
 
 
 def enrich_from_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,14 @@ def _join(columns: list[Column], sep: str, null_as: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit(null_as)) for c in columns])
 
 
+def tsv_line(columns: tuple[str, ...]) -> Column:
+    """The columns joined by tabs, NULL as the missing marker."""
+    return _join([F.col(c) for c in columns], "\t", NULL_MARKER)
+
+
 def tsv_lines(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One ``line`` per row: the columns joined by tabs, NULL as the missing marker."""
-    cols = [F.col(c) for c in (columns or tuple(df.columns))]
-    return df.select(_join(cols, "\t", NULL_MARKER).alias("line"))
+    return df.select(tsv_line(columns or tuple(df.columns)).alias("line"))
 
 
 def row_text_lines(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -58,6 +62,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
+def read_lines_if_any(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, or no rows when the folder was never written."""
+    from clickweave.session import path_exists
+
+    if path_exists(spark, path):
+        return read_lines(spark, path)
+    return spark.createDataFrame([], "line string")
+
+
 def read_tsv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """Parse a folder written by :func:`tsv_lines` back into string columns."""
     fields = F.split(F.col("line"), "\t", -1)

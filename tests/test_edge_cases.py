@@ -146,3 +146,16 @@ def test_result_does_not_depend_on_session_time_zone(spark, lines):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_lenient_job_quarantines_malformed_keys_in_one_write(spark, scratch):
+    from clickweave.plans.jobs import enrich_month_with_quarantine
+
+    bad = case("bad", f36="1x")
+    df = click_frame(spark, [case("good"), bad, case("missing", f20=N)])
+    rows, held = enrich_month_with_quarantine(df, exports(spark), f"{scratch}/out")
+    assert sorted(r["site_id"] for r in rows.collect()) == ["good", "missing"]
+    assert [r["line"] for r in held.collect()] == [bad]
+    clean = click_frame(spark, [case("good")])
+    rows, held = enrich_month_with_quarantine(clean, exports(spark), f"{scratch}/out2")
+    assert rows.count() == 1 and held.count() == 0
