@@ -20,7 +20,7 @@ from clickweave.functions.cleaning import (
     timestamp_from_parts,
     unwrap,
 )
-from clickweave.layout import CLICK_FIELDS, CLICK_WIDTH, EVENT_TIME_POS, MONTH, TimeRange
+from clickweave.layout import CLICK_FIELDS, CLICK_WIDTH, EVENT_TIME_POS, LOOKUPS, MONTH, TimeRange
 from clickweave.sources.fields import field, with_fields
 from clickweave.sources.lines import spread_narrow_scan
 
@@ -119,8 +119,6 @@ def valid_keys(layout_keys: list[str]) -> Column:
 
 def filter_valid_keys(lines: DataFrame, time_range: TimeRange = MONTH) -> DataFrame:
     """Lines inside ``time_range`` whose six join keys are all strict integers."""
-    from clickweave.layout import LOOKUPS
-
     df = accepted_click_fields(lines, time_range, keep_line=True)
     return df.where(valid_keys([lk.key_column for lk in LOOKUPS])).select("file_name", "line", "event_time")
 

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import int_status
 from clickweave.layout import CLICK_COLUMNS, ENRICHED_COLUMNS, LOOKUP_BY_NAME, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields, reject_click_lines
-from clickweave.operators.enrich import KEEP_MISSING, KEEP_MISSING_LENIENT, EnrichOptions, enrich, measure_lookups
+from clickweave.operators.enrich import (
+    KEEP_MISSING,
+    KEEP_MISSING_LENIENT,
+    EnrichOptions,
+    broadcast_limit,
+    enrich,
+    measure_lookups,
+)
 from clickweave.session import path_exists, store
 from clickweave.sinks.text import read_lines_if_any, read_tsv, row_text_lines, tsv_line, tsv_lines, write_lines
 from clickweave.sources.dimensions import load_lookup, load_lookups
@@ -111,8 +118,6 @@ def pair_join(
     IDs on either side multiply rows.  Names stay raw (the marker as text) in
     ``*_raw`` columns for rendering as pair text.
     """
-    from clickweave.operators.enrich import broadcast_limit
-
     pubs = _with_raw_name(load_lookup(publisher_export, LOOKUP_BY_NAME["publishers"]), "publisher")
     camps = _with_raw_name(load_lookup(campaign_export, LOOKUP_BY_NAME["campaigns"]), "campaign")
     if strategy == "auto":

@@ -18,7 +18,18 @@ from clickweave.layout import CLICK_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields
 from clickweave.operators.enrich import RELATIONAL, EnrichOptions, enrich
 from clickweave.sources.dimensions import load_lookup
-from clickweave.sources.manifest import PATH_FILE, SCHEMA_FILE, ROLE_CLICKS, apply_schema, scan_manifest
+from clickweave.plans.jobs import write_row_text
+from clickweave.plans.tables import CLICK_SCHEMA, LineTables
+from clickweave.session import path_exists
+from clickweave.sources.lines import scan_line_table
+from clickweave.sources.manifest import (
+    PATH_FILE,
+    ROLE_CLICKS,
+    SCHEMA_FILE,
+    apply_schema,
+    read_job_file,
+    scan_manifest,
+)
 
 
 @dataclass(frozen=True)
@@ -122,13 +133,6 @@ def run_job_files(
     ``tables_root``; the output folder (path-file line 8) is taken relative
     to ``output_root`` and must not exist yet.
     """
-    from clickweave.plans.jobs import write_row_text
-    from clickweave.plans.tables import CLICK_SCHEMA, LineTables
-    from clickweave.sources.lines import scan_line_table
-    from clickweave.sources.manifest import read_job_file
-
-    from clickweave.session import path_exists
-
     for path in (path_file, schema_file):
         if not path_exists(spark, path):
             raise FileNotFoundError(f"job file {path} is missing")
