@@ -62,16 +62,6 @@ def int_value(raw: Column | str) -> Column:
     return F.when(raw.rlike(INT_PATTERN), raw.try_cast("int"))
 
 
-def int_or_fail(raw: Column | str, what: str) -> Column:
-    """Strict integer value; the marker gives NULL and anything else fails the job."""
-    raw = _col(raw)
-    return (
-        F.when(raw.isNull() | (raw == F.lit(NULL_MARKER)), F.lit(None).cast("int"))
-        .when(raw.rlike(INT_PATTERN) & raw.try_cast("int").isNotNull(), raw.try_cast("int"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), raw)).cast("int"))
-    )
-
-
 def lenient_time_prefix(text: Column | str) -> Column:
     """The ``Y-M-D h:m:s`` digits at the start of the text, or an empty string."""
     return F.regexp_extract(_col(text), LENIENT_TIME_PATTERN, 0)
@@ -124,9 +114,3 @@ def or_fail_unreadable(ts: Column, text: Column) -> Column:
             "timestamp_ntz"
         ),
     )
-
-
-def lenient_timestamp_or_fail(text: Column | str) -> Column:
-    """As :func:`lenient_timestamp`, failing the job on unreadable text."""
-    text = _col(text)
-    return or_fail_unreadable(lenient_timestamp(text), text)
