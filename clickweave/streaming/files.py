@@ -22,7 +22,7 @@ from clickweave.layout import CLICK_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators import quality
 from clickweave.operators.clicks import accepted_click_fields
 from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, size_checked
-from clickweave.session import store
+from clickweave.session import path_exists, store
 from clickweave.sinks.text import tsv_lines
 from clickweave.sources.dimensions import load_dimension, load_lookups
 
@@ -111,44 +111,59 @@ def start_match_rate_stream(
 ) -> StreamingQuery:
     """Keep per-lookup match counts of clicks in files landing under ``watched``.
 
-    Keys are classified per click against the stored lookup IDs, counted in
-    each micro-batch, and merged into running counts held in the state
-    store under ``checkpoint``.  After every batch the full table of counts
-    and shares is rewritten at ``result`` under a folder named for the
-    batch, and ``result/_latest`` names the newest one; rerunning a batch
-    after a failure rewrites the same figures.
+    Each micro-batch counts its clicks per distinct key text first (partial
+    in every task, so a hot key is one row per task), joins those few rows
+    with the stored lookup IDs, and adds the per-lookup counts to the
+    running totals of the previous batch.  The totals are kept under
+    ``checkpoint/running`` in a folder named for the batch, so a batch that
+    is run again after a failure starts from the same previous totals and
+    counts no file twice; the file source's log in ``checkpoint`` makes sure
+    no file is lost.  After every batch the table of counts and shares is
+    written to ``result`` and ``result/_latest`` names the newest one.
     """
     ids = _stored(load_dimension(exports).select("lookup", F.col("id").alias("value")).distinct())
+    # The IDs are broadcast only when their counted size fits the limit.
+    hits = size_checked(ids.select("lookup", "value", F.lit(True).alias("hit")), _ID_ROW_BYTES)
     lines = stream_click_lines(spark, watched, max_files_per_trigger=max_files_per_trigger)
     clicks = accepted_click_fields(lines, time_range).select(*[lk.key_column for lk in LOOKUPS])
-    pairs = quality.unpivot_keys(clicks)
-    status, value = quality._classify(F.col("raw"))
-    keyed = pairs.select("lookup", status.alias("status"), value.alias("value"))
-    # The IDs are broadcast only when their counted size fits the limit.
-    hits = size_checked(ids.select("lookup", "value", F.lit(1).alias("hit")), _ID_ROW_BYTES)
-    flagged = keyed.join(hits, ["lookup", "value"], "left")
-    counts = flagged.groupBy("lookup").agg(
-        F.count("*").alias("clicks"),
-        F.count_if(F.col("status") == "missing").alias("missing"),
-        F.count_if(F.col("hit").isNotNull()).alias("matched"),
-    )
+    running = f"{checkpoint.rstrip('/')}/running"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The complete counts hold one row per lookup; reading them whole
-        # also lets the state store confirm every partition committed.
         session = batch.sparkSession
-        rows = [tuple(r) for r in batch.select("lookup", "clicks", "missing", "matched").collect()]
-        current = session.createDataFrame(rows, "lookup string, clicks long, missing long, matched long")
-        table = _counts_to_rates(quality.lookup_names(session).join(current, "lookup", "left"))
+        counted = quality.unpivot_keys(batch).groupBy("lookup", "raw").agg(F.count("*").alias("n"))
+        status, value = quality._classify(F.col("raw"))
+        keyed = counted.select("lookup", "n", status.alias("status"), value.alias("value"))
+        per_lookup = (
+            keyed.join(hits, ["lookup", "value"], "left")
+            .groupBy("lookup")
+            .agg(
+                F.sum("n").alias("clicks"),
+                F.sum(F.when(F.col("status") == "missing", F.col("n")).otherwise(0)).alias("missing"),
+                F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).alias("matched"),
+            )
+            .collect()
+        )
+        totals = {lk.lookup: [0, 0, 0] for lk in LOOKUPS}
+        previous = f"{running}/batch={batch_id - 1:09d}"
+        if batch_id > 0:
+            if not path_exists(session, previous):
+                raise RuntimeError(f"running totals of batch {batch_id - 1} are missing under {running}")
+            for r in session.read.parquet(previous).collect():
+                totals[r["lookup"]] = [r["clicks"], r["missing"], r["matched"]]
+        for r in per_lookup:
+            t = totals[r["lookup"]]
+            totals[r["lookup"]] = [t[0] + r["clicks"], t[1] + r["missing"], t[2] + r["matched"]]
+        current = session.createDataFrame(
+            [(k, *v) for k, v in totals.items()], "lookup string, clicks long, missing long, matched long"
+        )
+        current.coalesce(1).write.mode("overwrite").parquet(f"{running}/batch={batch_id:09d}")
         folder = f"{result}/batch={batch_id:09d}"
-        table.write.mode("overwrite").parquet(folder)
-        session.createDataFrame([(folder,)], "path string").write.mode("overwrite").json(
+        _counts_to_rates(current).coalesce(1).write.mode("overwrite").parquet(folder)
+        session.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("overwrite").json(
             f"{result}/_latest"
         )
 
-    writer = (
-        counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    )
+    writer = clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
