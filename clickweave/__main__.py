@@ -4,10 +4,16 @@
     python -m clickweave run enrich_keep_missing --tables /data/tables [--show 20]
     python -m clickweave job-files --path-file dirFile --schema-file schemaFile \\
         --tables /data/tables --output-root /data/out
+    python -m clickweave enrich --clicks s3a://logs/clicks --glob '2014/06/*.gz' \\
+        --campaigns s3a://logs/campaigns.gz --publishers ... --sub-publishers ... \\
+        --sub-sites ... --sub-campaigns ... --countries ... \\
+        --policy keep_missing --output s3a://logs/enriched/2014/06
 
 ``run`` executes one function of ``clickweave.plans.warehouse`` (jobs write
 their output under the shared checkpoint folder) and prints its row count;
-``job-files`` runs the relational enrichment two job files describe.
+``job-files`` runs the relational enrichment two job files describe;
+``enrich`` runs a month enrichment straight from compressed text files and
+writes TSV (row text for the relational policy).
 """
 
 from __future__ import annotations
@@ -18,6 +24,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from clickweave.layout import LOOKUPS
+from clickweave.operators.enrich import KEEP_MISSING, KEEP_MISSING_ALL_MATCHES, RELATIONAL, VALID_ONLY
+from clickweave.plans.jobs import enrich_month, write_row_text, write_tsv_and_reload
+from clickweave.sources.lines import scan_export_files, scan_text_files
+
 
 def _jobs() -> dict:
     from clickweave.plans import warehouse
@@ -29,6 +40,24 @@ def _jobs() -> dict:
     }
 
 
+POLICIES = {
+    "keep_missing": KEEP_MISSING,
+    "valid_only": VALID_ONLY,
+    "relational": RELATIONAL,
+    "keep_missing_all_matches": KEEP_MISSING_ALL_MATCHES,
+}
+
+
+def enrich_text_files(spark: SparkSession, args: argparse.Namespace):
+    """The month enrichment over text click files and text exports, written to ``args.output``."""
+    clicks = scan_text_files(spark, args.clicks, args.glob)
+    exports = {lk.export: scan_export_files(spark, getattr(args, lk.lookup)) for lk in LOOKUPS}
+    df = enrich_month(clicks, exports, POLICIES[args.policy])
+    if args.policy == "relational":
+        return write_row_text(df, args.output)
+    return write_tsv_and_reload(df, args.output)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clickweave", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +71,13 @@ def main(argv: list[str] | None = None) -> int:
     files.add_argument("--schema-file", required=True)
     files.add_argument("--tables", required=True)
     files.add_argument("--output-root", required=True)
+    enrich_cmd = sub.add_parser("enrich", help="enrich a month of click files from text lookup exports")
+    enrich_cmd.add_argument("--clicks", required=True, help="root folder of the click files")
+    enrich_cmd.add_argument("--glob", required=True, help="file glob under the root, e.g. 2014/06/*.gz")
+    for lk in LOOKUPS:
+        enrich_cmd.add_argument(f"--{lk.lookup.replace('_', '-')}", required=True, help=f"{lk.lookup} export file(s)")
+    enrich_cmd.add_argument("--policy", choices=sorted(POLICIES), default="keep_missing")
+    enrich_cmd.add_argument("--output", required=True, help="output folder; must not exist")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -50,7 +86,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = SparkSession.builder.appName(f"clickweave {args.command}").getOrCreate()
-    if args.command == "run":
+    if args.command == "enrich":
+        df = enrich_text_files(spark, args)
+    elif args.command == "run":
         jobs = _jobs()
         if args.name not in jobs:
             parser.error(f"unknown job {args.name!r}; see 'list'")

@@ -149,3 +149,22 @@ def scan_text(lines: DataFrame, file_name: str) -> DataFrame:
 def scan_glob(lines: DataFrame, file_glob: str) -> DataFrame:
     """Every line of the files whose name matches ``file_glob``, as one table."""
     return lines.where(matches_glob(F.col("file_name"), file_glob)).select("file_name", "line")
+
+
+def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup export stored as text (a file, folder or glob) as ``line_no, line``.
+
+    Text files carry no line numbers, so ``line_no`` is an order key: the
+    file's path, the start of the split within it and a per-task row id,
+    taken at the scan before anything can reorder rows.  Comparing two keys
+    gives export order (later lines compare greater; an export split over
+    several files is ordered by file path), which is all the "last line
+    wins" rule needs; no global sort or single task is involved.
+    """
+    df = spark.read.option("lineSep", "\n").text(path)
+    order = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return df.select(order.alias("line_no"), F.col("value").alias("line"))

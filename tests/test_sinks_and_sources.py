@@ -124,3 +124,45 @@ def test_flagship_from_gzip_files_equals_line_table(spark, sf0001, scratch):
     from_files = enrich_month(scan_text_files(spark, root, MONTH_GLOB), t.exports(spark), KEEP_MISSING)
     from_table = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), KEEP_MISSING)
     assert Counter(map(tuple, from_files.collect())) == Counter(map(tuple, from_table.collect()))
+
+
+def test_command_line_enrich_from_text_files(spark, sf0001, scratch):
+    """Clicks and all six exports as gzip text; the result equals the line-table job."""
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from clickweave.__main__ import main
+    from clickweave.layout import LOOKUPS, MONTH_GLOB
+    from clickweave.operators.enrich import KEEP_MISSING
+    from clickweave.plans.jobs import enrich_month
+    from clickweave.plans.tables import LineTables
+    from clickweave.sinks.text import read_tsv
+    from clickweave.layout import ENRICHED_COLUMNS
+
+    clicks = pq.read_table(os.path.join(sf0001, "click_log.parquet")).to_pydict()
+    root = os.path.join(scratch, "clicks")
+    by_file: dict[str, list[str]] = {}
+    for name, line in zip(clicks["file_name"], clicks["line"]):
+        by_file.setdefault(name, []).append(line)
+    for name, lines in by_file.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with gzip.open(os.path.join(root, name), "wt", encoding="utf-8", newline="\n") as fh:
+            fh.write("\n".join(lines) + "\n")
+    args = ["enrich", "--clicks", root, "--glob", MONTH_GLOB, "--output", os.path.join(scratch, "out")]
+    for lk in LOOKUPS:
+        export = pq.read_table(os.path.join(sf0001, f"{lk.export}.parquet")).to_pydict()
+        lines = [line for _, line in sorted(zip(export["line_no"], export["line"]))]
+        folder = os.path.join(scratch, lk.export)
+        os.makedirs(folder)
+        half = len(lines) // 2
+        # Two files: the export's order is their path order.
+        for part, chunk in (("part-0", lines[:half]), ("part-1", lines[half:])):
+            with gzip.open(os.path.join(folder, f"{part}.gz"), "wt", encoding="utf-8", newline="\n") as fh:
+                fh.write("".join(x + "\n" for x in chunk))
+        args += [f"--{lk.lookup.replace('_', '-')}", folder]
+    assert main(args) == 0
+    got = Counter(map(tuple, read_tsv(spark, os.path.join(scratch, "out"), ENRICHED_COLUMNS).collect()))
+    t = LineTables(sf0001)
+    want = Counter(map(tuple, enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), KEEP_MISSING).collect()))
+    assert got == want
