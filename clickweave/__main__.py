@@ -71,6 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     files.add_argument("--schema-file", required=True)
     files.add_argument("--tables", required=True)
     files.add_argument("--output-root", required=True)
+    files.add_argument("--text", action="store_true", help="sources are text files under --tables")
     enrich_cmd = sub.add_parser("enrich", help="enrich a month of click files from text lookup exports")
     enrich_cmd.add_argument("--clicks", required=True, help="root folder of the click files")
     enrich_cmd.add_argument("--glob", required=True, help="file glob under the root, e.g. 2014/06/*.gz")
@@ -96,7 +97,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from clickweave.plans.manifest_job import run_job_files
 
-        df = run_job_files(spark, args.path_file, args.schema_file, args.tables, args.output_root)
+        df = run_job_files(
+            spark, args.path_file, args.schema_file, args.tables, args.output_root, sources_as_text=args.text
+        )
     print(f"rows: {df.count()}")
     if getattr(args, "show", 0):
         df.show(args.show, truncate=False)

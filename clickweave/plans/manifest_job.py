@@ -21,7 +21,7 @@ from clickweave.sources.dimensions import load_lookup
 from clickweave.plans.jobs import write_row_text
 from clickweave.plans.tables import CLICK_SCHEMA, LineTables
 from clickweave.session import path_exists
-from clickweave.sources.lines import scan_line_table
+from clickweave.sources.lines import scan_export_files, scan_line_table, scan_text_files
 from clickweave.sources.manifest import (
     PATH_FILE,
     ROLE_CLICKS,
@@ -126,12 +126,16 @@ def run_job_files(
     tables_root: str,
     output_root: str,
     options: EnrichOptions = RELATIONAL,
+    *,
+    sources_as_text: bool = False,
 ) -> DataFrame:
     """Run the job two plain-text job files describe; return the rows written.
 
     Sources named in the path file are parquet line tables under
-    ``tables_root``; the output folder (path-file line 8) is taken relative
-    to ``output_root`` and must not exist yet.
+    ``tables_root``, or with ``sources_as_text`` text files there: each
+    lookup a file, folder or glob of its export, the clicks a root folder
+    searched with the line's file glob.  The output folder (path-file line
+    8) is taken relative to ``output_root`` and must not exist yet.
     """
     for path in (path_file, schema_file):
         if not path_exists(spark, path):
@@ -139,12 +143,16 @@ def run_job_files(
     manifest = read_job_file(spark, path_file, PATH_FILE).unionByName(read_job_file(spark, schema_file, SCHEMA_FILE))
     plan = resolve_job(manifest)
     tables = LineTables(tables_root)
+    root = tables_root.rstrip("/")
 
     def open_lines(source: str, glob: str | None) -> DataFrame:
+        if sources_as_text:
+            if glob is None:
+                return scan_export_files(spark, f"{root}/{source}")
+            return scan_text_files(spark, f"{root}/{source}", glob)
         if glob is None:
             return tables.export(spark, source)
         return scan_line_table(spark, tables.path(source), glob, schema=CLICK_SCHEMA)
 
     df = enrich_declared(spark, plan, open_lines, options)
     return write_row_text(df, f"{output_root.rstrip('/')}/{plan.output}")
-

@@ -84,3 +84,37 @@ def test_run_job_files_equals_relational(spark, sf0001, scratch):
     assert os.path.isdir(os.path.join(scratch, "out", "out/enriched/2014/06"))
     with pytest.raises(FileNotFoundError, match="nofile"):
         run_job_files(spark, os.path.join(scratch, "nofile"), schema_file, sf0001, os.path.join(scratch, "o2"))
+
+
+def test_job_files_over_text_sources(spark, sf0001, scratch):
+    """The job files name text exports and a click folder; rows equal the table run."""
+    import gzip
+
+    import pyarrow.parquet as pq
+
+    from clickweave.plans.manifest_job import run_job_files
+
+    root = os.path.join(scratch, "text")
+    clicks = pq.read_table(os.path.join(sf0001, "click_log.parquet")).to_pydict()
+    by_file = {}
+    for name, line in zip(clicks["file_name"], clicks["line"]):
+        by_file.setdefault(name, []).append(line)
+    for name, lines in by_file.items():
+        path = os.path.join(root, "click_log", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt", encoding="utf-8", newline="\n") as fh:
+            fh.write("".join(x + "\n" for x in lines))
+    for export in PATHS[:6]:
+        table = pq.read_table(os.path.join(sf0001, f"{export}.parquet")).to_pydict()
+        lines = [line for _, line in sorted(zip(table["line_no"], table["line"]))]
+        os.makedirs(os.path.join(root, export))
+        with gzip.open(os.path.join(root, export, "part-0.gz"), "wt", encoding="utf-8", newline="\n") as fh:
+            fh.write("".join(x + "\n" for x in lines))
+    dir_file, schema_file = os.path.join(scratch, "dirFile"), os.path.join(scratch, "schemaFile")
+    with open(dir_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(PATHS) + "\n")
+    with open(schema_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(SCHEMAS) + "\n")
+    rows = run_job_files(spark, dir_file, schema_file, root, os.path.join(scratch, "out"), sources_as_text=True)
+    rel = sorted(map(tuple, warehouse.enrich_relational(spark, sf0001).collect()), key=repr)
+    assert sorted(map(tuple, rows.collect()), key=repr) == rel
