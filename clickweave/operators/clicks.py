@@ -85,17 +85,18 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_click_fields(
-    lines: DataFrame, time_range: TimeRange = MONTH, *, keep_line: bool = False
+    lines: DataFrame, time_range: TimeRange = MONTH, *, keep_line: bool = False, strict_time: bool = True
 ) -> DataFrame:
     """Clicks with 155 fields and an event time in ``time_range``.
 
     Keys and payload keep their raw text here (the marker included) so that
     later steps can tell a missing key from a malformed one.  An unreadable
-    event time in a 155-field line fails the job; shorter or longer lines are
-    dropped before their time is read.
+    event time in a 155-field line fails the job (or, without
+    ``strict_time``, drops the line); shorter or longer lines are dropped
+    before their time is read.
     """
     df = _split_clicks(lines, keep_line=keep_line).where(F.col("n_fields") == CLICK_WIDTH)
-    df = _with_event_time(df, fail_on_unreadable=True)
+    df = _with_event_time(df, fail_on_unreadable=strict_time)
     return df.where(_in_range(F.col("event_time"), time_range))
 
 

@@ -414,6 +414,21 @@ SELECT field, count(*) AS lines, count(*) FILTER (WHERE v = '\\N') AS missing,
        count(*) FILTER (WHERE v = '') AS empty, count(*) FILTER (WHERE v <> '\\N' AND v <> '') AS present
 FROM v GROUP BY field"""
 
+
+_LATE = r"""
+late_lines AS (
+  SELECT * FROM all_lines WHERE NOT regexp_full_match(file_name, '2014/06/[^/]*\.gz')
+)"""
+_LATE_ACCEPTED = r"""
+accepted AS (
+  SELECT * FROM late_timed
+  WHERE t >= TIMESTAMP '2014-06-01 00:00:00' AND t < TIMESTAMP '2014-07-01 00:00:00'
+)"""
+_LATE_BASE = (_ALL_LINES, _LATE, _timed("late_lines", "late_timed"), _LATE_ACCEPTED, _DIMS)
+
+LATE_FILED_SQL = _with(*_LATE_BASE) + "\nSELECT file_name, line, t AS event_time FROM accepted"
+ENRICHED_LATE_FILED_SQL = _with(*_LATE_BASE) + _enriched("latest", "TRUE")
+
 ORACLE_SQL: dict[str, str] = {
     "enrich_keep_missing": ENRICHED_KEEP_MISSING_SQL,
     "enrich_valid_only": ENRICHED_VALID_ONLY_SQL,
@@ -450,6 +465,8 @@ ORACLE_SQL: dict[str, str] = {
     "join_star_broadcast": ENRICHED_KEEP_MISSING_SQL,
     "join_star_shuffle": ENRICHED_KEEP_MISSING_SQL,
     "clean_null_marker": NULL_MARKER_SQL,
+    "late_filed_clicks": LATE_FILED_SQL,
+    "enrich_late_filed": ENRICHED_LATE_FILED_SQL,
     "month_folder_profile": MONTH_FOLDER_PROFILE_SQL,
     "repeated_click_lines": REPEATED_LINES_SQL,
     "scan_text": SCAN_TEXT_SQL,

@@ -62,7 +62,7 @@ from clickweave.session import fresh_dir
 from clickweave.sinks.text import pair_text_lines, read_lines, row_text_lines, tsv_lines, write_lines
 from clickweave.sources import dimensions
 from clickweave.sources.fields import field, scan_delimited as _scan_delimited, with_fields
-from clickweave.sources.lines import scan_glob as _scan_glob, scan_line_table, scan_text as _scan_text
+from clickweave.sources.lines import matches_glob, scan_glob as _scan_glob, scan_line_table, scan_text as _scan_text
 from clickweave.sources.manifest import apply_schema as _apply_schema, scan_manifest as _scan_manifest
 
 # The file read by the single-file scan.
@@ -513,3 +513,28 @@ def clean_null_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if((v != F.lit("\\N")) & (v != F.lit(""))).alias("present"),
         )
     )
+
+
+# -- late-filed clicks ---------------------------------------------------------
+
+
+def _late_filed(spark: SparkSession, tables_dir: str) -> tuple[LineTables, DataFrame]:
+    t = LineTables(tables_dir)
+    lines = t.clicks(spark).where(~matches_glob(F.col("file_name"), MONTH_GLOB))
+    return t, accepted_click_fields(lines, keep_line=True, strict_time=False)
+
+
+def late_filed_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """June 2014 clicks filed under another month folder, which the month job never reads.
+
+    Lines of every other folder with 155 fields and a readable event time in
+    the month; an unreadable time there drops the line instead of failing.
+    """
+    _, df = _late_filed(spark, tables_dir)
+    return df.select("file_name", "line", "event_time")
+
+
+def enrich_late_filed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late-filed June 2014 clicks enriched as the flagship enriches, ready for a backfill."""
+    t, df = _late_filed(spark, tables_dir)
+    return enrich(df.select(*CLICK_COLUMNS), dimensions.load_lookups(t.exports(spark)), KEEP_MISSING)
