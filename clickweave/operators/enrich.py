@@ -55,8 +55,10 @@ class EnrichOptions:
     """How ``enrich`` joins and which facts it keeps (see the module docstring).
 
     ``hot_share``: in shuffled joins, keys carried by at least this share of
-    the facts are salted over ``salts`` partitions, their lookup rows copied
-    once per salt; ``None`` leaves skew to adaptive execution alone.
+    the facts are salted: each is split into about as many pieces as it
+    holds average shuffle partitions' worth of facts (at most ``salts``),
+    and its lookup rows are copied once per piece; ``None`` leaves skew to
+    adaptive execution alone.
     """
 
     strategy: str = "auto"
@@ -65,7 +67,7 @@ class EnrichOptions:
     duplicates: str = "last"
     broadcast_limit_bytes: int | None = None
     hot_share: float | None = 0.001
-    salts: int = 32
+    salts: int = 4096
 
     def __post_init__(self) -> None:
         if self.strategy not in STRATEGIES:
@@ -154,16 +156,22 @@ def stage_facts(df: DataFrame, label: str = "enrich-facts") -> DataFrame:
     return store(df, label)
 
 
-def find_hot_keys(facts: DataFrame, key_columns: Mapping[str, str], share: float) -> dict[str, list[int]]:
-    """Key values carried by at least ``share`` of the facts, per lookup.
+def find_hot_keys(
+    facts: DataFrame, key_columns: Mapping[str, str], share: float, max_salts: int
+) -> dict[str, dict[int, int]]:
+    """Key values carried by at least ``share`` of the facts, with a salt count each.
 
     One aggregation over the key columns, partial in every task; at most
     ``1 / share`` values per lookup can qualify, so the result is bounded.
+    A key gets enough salts for each piece to hold about one average shuffle
+    partition of facts, between 2 and ``max_salts``.
     """
     if not key_columns:
         return {}
     total = facts.count()
     floor = max(2, math.ceil(total * share))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    per_partition = max(1, math.ceil(total / max(1, partitions)))
     pairs = F.array(*[F.struct(F.lit(name).alias("lookup"), F.col(col).alias("k")) for name, col in key_columns.items()])
     hot = (
         facts.select(F.inline(pairs))
@@ -173,16 +181,22 @@ def find_hot_keys(facts: DataFrame, key_columns: Mapping[str, str], share: float
         .where(F.col("n") >= floor)
         .collect()
     )
-    out: dict[str, list[int]] = {name: [] for name in key_columns}
+    out: dict[str, dict[int, int]] = {name: {} for name in key_columns}
     for r in hot:
-        out[r["lookup"]].append(int(r["k"]))
+        out[r["lookup"]][int(r["k"])] = min(max_salts, max(2, math.ceil(r["n"] / per_partition)))
     return out
 
 
-def _salted(dim: DataFrame, id_col: str, hot: list[int], salts: int) -> DataFrame:
+def _salt_map(salts: dict[int, int]) -> Column:
+    """A literal map from each hot key to its number of salts."""
+    return F.create_map(*[F.lit(x) for k, n in sorted(salts.items()) for x in (k, n)])
+
+
+def _salted(dim: DataFrame, id_col: str, salts: dict[int, int]) -> DataFrame:
     """Lookup rows of hot IDs copied once per salt value; other rows get salt 0."""
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
-    return dim.select("*", F.explode(F.when(F.col(id_col).isin(hot), every).otherwise(F.array(F.lit(0)))).alias("__salt"))
+    n = F.try_element_at(_salt_map(salts), F.col(id_col).cast("int"))
+    pieces = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
+    return dim.select("*", F.explode(pieces).alias("__dim_salt"))
 
 
 def enrich(
@@ -263,7 +277,7 @@ def enrich(
         df = df.select("*", row_hash.alias("__row_hash"))
         if options.hot_share is not None and options.salts > 1 and not df.isStreaming:
             df = stage_facts(df)
-            hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share)
+            hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share, options.salts)
 
     # Shuffled joins first, while rows are narrow; broadcast joins add
     # their names afterwards without moving rows.  Helper columns carry
@@ -279,13 +293,14 @@ def enrich(
             continue
         spread = f"__spread_{lk.lookup}"
         dim = dim.select(F.col(id_col).cast("long").alias(id_col), lk.name_column)
-        hot_ids = hot.get(lk.lookup, [])
-        if hot_ids:
-            # A hot key's facts spread over ``salts`` partitions; only its
-            # lookup rows are copied, once per salt.
-            salt = F.when(F.col(key).isin(hot_ids), F.pmod(F.col("__row_hash"), F.lit(options.salts))).otherwise(0)
+        hot_salts = hot.get(lk.lookup, {})
+        if hot_salts:
+            # A hot key's facts spread over its salts; only its lookup rows
+            # are copied, once per salt.
+            n = F.try_element_at(_salt_map(hot_salts), F.col(key))
+            salt = F.coalesce(F.pmod(F.col("__row_hash"), n.cast("long")), F.lit(0))
             df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread), salt.cast("int").alias("__salt"))
-            dim = _salted(dim, id_col, hot_ids, options.salts).withColumnRenamed("__salt", "__dim_salt").hint(strategy)
+            dim = _salted(dim, id_col, hot_salts).hint(strategy)
             cond = (df[spread] == dim[id_col]) & (df["__salt"] == dim["__dim_salt"])
             df = df.join(dim, cond, "left").drop("__salt", "__dim_salt")
         else:

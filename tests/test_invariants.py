@@ -86,3 +86,39 @@ def test_hot_keys_are_salted_without_changing_rows(spark, month):
     assert bag(salted) == base
     rel = bag(enrich_month(lines, ex, replace(RELATIONAL, strategy="broadcast")))
     assert bag(enrich_month(lines, ex, replace(RELATIONAL, broadcast_limit_bytes=0, hot_share=0.05, salts=4))) == rel
+
+
+def test_salt_counts_follow_key_weight(spark):
+    from clickweave.operators.enrich import find_hot_keys
+
+    # Made-up keys: key 1 carries most rows, key 2 a few, key 3 one.
+    rows = [(1,)] * 800 + [(2,)] * 150 + [(3,)] + [(None,)] * 49
+    facts = spark.createDataFrame(rows, "k int")
+    hot = find_hot_keys(facts, {"x": "k"}, share=0.1, max_salts=1000)["x"]
+    assert set(hot) == {1, 2}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = -(-1000 // partitions)
+    assert hot[1] == max(2, -(-800 // per_partition))
+    assert hot[2] == max(2, -(-150 // per_partition))
+    assert find_hot_keys(facts, {"x": "k"}, share=0.1, max_salts=3)["x"][1] == 3
+
+
+def test_many_salts_keep_every_match(spark):
+    from clickweave.layout import LOOKUP_BY_NAME
+    from clickweave.operators.enrich import enrich
+
+    campaigns = LOOKUP_BY_NAME["campaigns"]
+    # Made-up clicks: key 7 is hot, 8 is cold, one key is missing.
+    facts = spark.createDataFrame(
+        [(f"s{i}", "7") for i in range(500)] + [("c1", "8"), ("c2", "008"), ("m", "\\N")],
+        "site_id string, campaign_id string",
+    )
+    lookup = spark.createDataFrame(
+        [(1, 7, '"seven"'), (2, 7, '"seven again"'), (3, 8, '"eight"')], "line_no long, id int, name string"
+    )
+    opts = replace(RELATIONAL, missing="keep", broadcast_limit_bytes=0, hot_share=0.1)
+    out = enrich(facts, {"campaigns": lookup}, opts, (campaigns,), ("site_id", "campaign_id", "campaign_name"))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "__dim_salt" in plan
+    got = Counter(r["campaign_name"] for r in out.collect())
+    assert got == Counter({'"seven"': 500, '"seven again"': 500, '"eight"': 2, None: 1})
