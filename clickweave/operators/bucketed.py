@@ -2,10 +2,11 @@
 
 Both sides are written once as bucketed tables with equal bucket counts;
 the join then reads matching buckets side by side with no exchange.  A hot
-key would put all its facts in one bucket, so facts carry a salt (a hash of
-the row, ``salts`` values) in the bucket key, and the lookup side is stored
-once per salt value.  The lookup side grows by ``salts`` times; the fact
-side is not copied.
+key would put all its facts in one bucket, so the bucket key carries a
+salt: keys holding at least ``hot_share`` of the facts get about as many
+salt values as they fill buckets (one counting pass finds them), other keys
+salt 0.  Only the hot keys' lookup rows are stored once per salt value; the
+fact side is not copied.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.operators.enrich import salt_map, find_hot_keys
+from clickweave.session import store
+
 
 def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], buckets: int) -> DataFrame:
     """Store ``df`` at ``path`` as table ``table``, bucketed and sorted on ``keys``.
@@ -35,15 +39,24 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
     return df.sparkSession.table(table)
 
 
-def store_facts(facts: DataFrame, key: str, salts: int, table: str, path: str, buckets: int) -> DataFrame:
-    """Store facts bucketed on ``(key, salt)``; ``salt`` spreads a hot key over ``salts`` buckets."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)).cast("int")
+def store_facts(
+    facts: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int
+) -> DataFrame:
+    """Store facts bucketed on ``(key, salt)``; hot keys spread over their salt values."""
+    n = F.try_element_at(salt_map(salts), F.col(key)) if salts else F.lit(None).cast("int")
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salt = F.coalesce(F.pmod(row_hash, n.cast("long")), F.lit(0)).cast("int")
     return write_bucketed(facts.select("*", salt.alias("__salt")), table, path, [key, "__salt"], buckets)
 
 
-def store_lookup(lookup: DataFrame, key: str, salts: int, table: str, path: str, buckets: int) -> DataFrame:
-    """Store a lookup once per salt value, bucketed on ``(key, salt)``."""
-    salted = lookup.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("__salt"))
+def store_lookup(lookup: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int) -> DataFrame:
+    """Store a lookup bucketed on ``(key, salt)``, hot keys' rows once per salt value."""
+    if salts:
+        n = F.try_element_at(salt_map(salts), F.col(key))
+        pieces = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
+    else:
+        pieces = F.array(F.lit(0))
+    salted = lookup.select("*", F.explode(pieces).alias("__salt"))
     return write_bucketed(salted, table, path, [key, "__salt"], buckets)
 
 
@@ -62,7 +75,8 @@ def bucketed_left_join(
     folder: str,
     *,
     buckets: int = 16,
-    salts: int = 8,
+    hot_share: float = 0.01,
+    max_salts: int = 1024,
 ) -> DataFrame:
     """Store both sides bucketed on ``key`` under ``folder`` and left-join them there.
 
@@ -70,6 +84,9 @@ def bucketed_left_join(
     and stay in the result with NULL lookup columns.
     """
     tag = uuid.uuid4().hex[:12]
-    f = store_facts(facts, key, salts, f"bucketed_facts_{tag}", f"{folder}/facts", buckets)
+    staged = store(facts, "bucketed-facts")
+    # Salts fill buckets, so a hot key gets about as many as it fills.
+    salts = find_hot_keys(staged, {"k": key}, hot_share, max_salts, partitions=buckets)["k"]
+    f = store_facts(staged, key, salts, f"bucketed_facts_{tag}", f"{folder}/facts", buckets)
     d = store_lookup(lookup, key, salts, f"bucketed_lookup_{tag}", f"{folder}/lookup", buckets)
     return join_stored(f, d, key)

@@ -157,20 +157,26 @@ def stage_facts(df: DataFrame, label: str = "enrich-facts") -> DataFrame:
 
 
 def find_hot_keys(
-    facts: DataFrame, key_columns: Mapping[str, str], share: float, max_salts: int
+    facts: DataFrame,
+    key_columns: Mapping[str, str],
+    share: float,
+    max_salts: int,
+    partitions: int | None = None,
 ) -> dict[str, dict[int, int]]:
     """Key values carried by at least ``share`` of the facts, with a salt count each.
 
     One aggregation over the key columns, partial in every task; at most
     ``1 / share`` values per lookup can qualify, so the result is bounded.
-    A key gets enough salts for each piece to hold about one average shuffle
-    partition of facts, between 2 and ``max_salts``.
+    A key gets enough salts for each piece to hold about one average
+    partition of facts (``partitions`` defaults to the shuffle partitions),
+    between 2 and ``max_salts``.
     """
     if not key_columns:
         return {}
     total = facts.count()
     floor = max(2, math.ceil(total * share))
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if partitions is None:
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     per_partition = max(1, math.ceil(total / max(1, partitions)))
     pairs = F.array(*[F.struct(F.lit(name).alias("lookup"), F.col(col).alias("k")) for name, col in key_columns.items()])
     hot = (
@@ -187,14 +193,14 @@ def find_hot_keys(
     return out
 
 
-def _salt_map(salts: dict[int, int]) -> Column:
+def salt_map(salts: dict[int, int]) -> Column:
     """A literal map from each hot key to its number of salts."""
     return F.create_map(*[F.lit(x) for k, n in sorted(salts.items()) for x in (k, n)])
 
 
 def _salted(dim: DataFrame, id_col: str, salts: dict[int, int]) -> DataFrame:
     """Lookup rows of hot IDs copied once per salt value; other rows get salt 0."""
-    n = F.try_element_at(_salt_map(salts), F.col(id_col).cast("int"))
+    n = F.try_element_at(salt_map(salts), F.col(id_col).cast("int"))
     pieces = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
     return dim.select("*", F.explode(pieces).alias("__dim_salt"))
 
@@ -297,7 +303,7 @@ def enrich(
         if hot_salts:
             # A hot key's facts spread over its salts; only its lookup rows
             # are copied, once per salt.
-            n = F.try_element_at(_salt_map(hot_salts), F.col(key))
+            n = F.try_element_at(salt_map(hot_salts), F.col(key))
             salt = F.coalesce(F.pmod(F.col("__row_hash"), n.cast("long")), F.lit(0))
             df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread), salt.cast("int").alias("__salt"))
             dim = _salted(dim, id_col, hot_salts).hint(strategy)

@@ -35,9 +35,13 @@ def test_bucketed_join_has_no_exchange(spark, scratch):
         "site_id string, campaign_id string, campaign_key int",
     )
     lookup = spark.createDataFrame([(7, "a"), (8, "b"), (8, "b2")], "campaign_key int, campaign_name string")
-    joined = bucketed_left_join(spark, facts, lookup, "campaign_key", f"{scratch}/b", buckets=4, salts=3)
+    joined = bucketed_left_join(spark, facts, lookup, "campaign_key", f"{scratch}/b", buckets=4, hot_share=0.2)
     got = Counter((r["site_id"], r["campaign_name"]) for r in joined.collect())
     assert got == Counter({("s1", "a"): 1, ("s2", "a"): 1, ("s3", "b"): 1, ("s3", "b2"): 1, ("s4", None): 1, ("hot", "a"): 50})
     plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "SortMergeJoin" in plan
     assert "Exchange" not in plan
+    stored_lookup = spark.read.parquet(f"{scratch}/b/lookup")
+    # The hot campaign 7 is stored once per salt value, the others once.
+    copies = {r["campaign_key"]: r["n"] for r in stored_lookup.groupBy("campaign_key").count().withColumnRenamed("count", "n").collect()}
+    assert copies[7] >= 2 and copies[8] == 2
