@@ -88,3 +88,47 @@ def test_lenient_times_match_calendar_arithmetic(spark, times):
 @given(ids=st.lists(st.text(max_size=6), min_size=50, max_size=200))
 def test_unwrap_matches_python(spark, ids):
     assert evaluate(spark, ids, unwrap) == [x[1:-1] if len(x) >= 2 else None for x in ids]
+
+
+# Zero digits of a few scripts; a digit is zero + its value.
+SCRIPT_ZEROS = [0x30, 0x660, 0x966, 0xFF10, 0x1D7CE]
+
+
+def py_legacy(text: str):
+    import unicodedata
+
+    norm = "".join(str(unicodedata.decimal(c)) if unicodedata.category(c) == "Nd" else c for c in text)
+    m = re.match(
+        r"[ \t]*(-?[0-9]+)-[ \t]*(-?[0-9]+)-[ \t]*(-?[0-9]+) [ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+)",
+        norm,
+        flags=re.ASCII,
+    )
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(x) for x in m.groups())
+    months = y * 12 + (mo - 1)
+    base = dt.datetime(months // 12, months % 12 + 1, 1)
+    return base + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s)
+
+
+def spelled(value: int, zero: int, blanks: str) -> str:
+    digits = "".join(chr(zero + int(c)) for c in str(abs(value)))
+    return blanks + ("-" if value < 0 else "") + digits
+
+
+legacy_text = st.builds(
+    lambda y, mo, d, h, mi, s, zero, blanks: "{}-{}-{} {}:{}:{}".format(
+        spelled(y, zero, blanks), spelled(mo, zero, ""), spelled(d, zero, blanks), spelled(h, zero, ""),
+        spelled(mi, zero, blanks), spelled(s, zero, "")
+    ),
+    st.integers(1900, 2100), st.integers(-20, 30), st.integers(-40, 60), st.integers(-30, 30),
+    st.integers(-100, 100), st.integers(-100, 100), st.sampled_from(SCRIPT_ZEROS), st.sampled_from(["", " ", "\t "]),
+)
+
+
+@SETTINGS
+@given(times=st.lists(legacy_text, min_size=50, max_size=300))
+def test_legacy_reader_matches_calendar_arithmetic(spark, times):
+    from clickweave.functions.legacy_dates import legacy_lenient_timestamp
+
+    assert evaluate(spark, times, legacy_lenient_timestamp) == [py_legacy(t) for t in times]
