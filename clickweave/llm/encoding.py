@@ -30,6 +30,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from clickweave.llm.words import plain_strings
+
 #: The pre-token pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,7 +111,7 @@ class ColumnEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``; null counts as empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = plain_strings(texts)
         sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
         odd = pc.match_substring_regex(texts, AS_IT_IS).to_numpy(zero_copy_only=False)
         if odd.any() or (len(sizes) and sizes.max() > CHUNK):

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.words import by_size, extended
+from clickweave.llm.words import by_size, extended, plain_strings
 
 #: Lengths of the n-grams, and the number of hash buckets for each length.
 ORDERS, BUCKETS = (1, 2, 3), 1 << 15
@@ -23,7 +23,7 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 def _grams(batch: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashed n-grams that start at each character, per order, and where each text starts."""
-    texts = pc.utf8_lower(pc.fill_null(batch.cast(pa.large_string()), ""))
+    texts = pc.utf8_lower(plain_strings(batch))
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     # Two blanks after each text keep n-grams from reaching into the next one.
     raw = "  ".join([*texts.to_pylist(), ""]).encode("utf-32-le", "surrogatepass")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clickweave.llm.encoding import MARK, ColumnEncoder, packed
-from clickweave.llm.words import by_size, extended
+from clickweave.llm.words import by_size, extended, plain_strings
 
 #: Characters from which a text counts as long, and how far chunks overlap at first.
 CHUNK, OVERLAP = 1 << 16, 128
@@ -86,7 +86,7 @@ class Counter:
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; null counts as empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = plain_strings(texts)
         is_long = pc.greater(pc.utf8_length(texts), CHUNK)
         _, ends = self.column(pc.if_else(is_long, pa.scalar("", texts.type), texts))
         counts = np.diff(ends)

@@ -34,6 +34,15 @@ def by_size(
             yield batch.slice(a, b - a)
 
 
+def plain_strings(texts: pa.Array) -> pa.Array:
+    """The texts with null as empty, in buffers of their own.
+
+    ``ascii_lower`` returns wrong offsets for a slice that begins within its buffer.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    return texts.take(pa.array(np.arange(len(texts))))
+
+
 def extended(schema: StructType, columns: str) -> StructType:
     """A schema with more columns, given as in DDL."""
     return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
@@ -64,7 +73,7 @@ class Words:
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
     """Split and hash the words; null has none, ``lower`` folds A-Z first."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = plain_strings(texts)
     if lower:
         texts = pc.ascii_lower(texts)
     none, line_end = (pa.scalar(x, pa.large_string()) for x in ("", "\n"))
