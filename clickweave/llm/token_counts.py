@@ -36,6 +36,7 @@ class Counter:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("a piece of this model spans a blank after other text")
         self.column = ColumnEncoder(self._cut, self._encode, self._whole)
+        self.column.chunked = lambda text: [text]  # long texts are spliced by offsets instead
 
     def _whole(self, text: str) -> bytes:
         return packed(self.model.encode(text, num_threads=1))
