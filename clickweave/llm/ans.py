@@ -33,7 +33,7 @@ from clickweave.llm.words import by_size
 SCALE, LANES, STEPS = 18, 64, 1024
 
 #: Tokens in a frame, unless one document alone has more.
-FRAME = 2_000_000
+FRAME = 1_000_000
 
 _LOW = np.uint64(1 << 31)
 _FRAME_COLUMNS = (

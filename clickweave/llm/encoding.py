@@ -43,7 +43,7 @@ MARK = "\x01"
 AS_IT_IS = r"\x01|<\|"
 
 #: Segments kept per Python worker, about 200 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 #: Characters in one chunk of a long text, and how far chunks overlap at first.
 CHUNK, OVERLAP = 1 << 20, 256

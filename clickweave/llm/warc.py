@@ -29,6 +29,9 @@ EMPTY_FRAME = "P*M\x18\0\0\0\0"
 #: Bytes of the first records that a dictionary is trained on, and its size.
 TRAINING, DICTIONARY_BYTES = 2 << 20, 64 << 10
 
+#: Bytes that the reader hands to the decompressor at a time.
+STEP = 16 << 10
+
 _RECORD = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -146,11 +149,14 @@ def records_of(archive: bytes) -> Iterator[dict]:
         if magic != FRAME:
             raise ValueError(f"no Zstandard frame at byte {at}")
         one = reader.decompressobj()
-        record = one.decompress(view[at:])
-        if not one.eof:
-            raise ValueError("a frame is cut short")
-        at = len(archive) - len(one.unused_data)
-        yield _parsed(record)
+        record = []
+        while not one.eof:  # in steps: what lies behind the frame is copied
+            if at >= len(archive):
+                raise ValueError("a frame is cut short")
+            record.append(one.decompress(view[at : at + STEP]))
+            at = min(at + STEP, len(archive))
+        at -= len(one.unused_data)
+        yield _parsed(b"".join(record))
 
 
 def _headers(raw: bytes) -> dict[str, str]:
