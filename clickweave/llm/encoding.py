@@ -209,7 +209,9 @@ class _PreTokens:
         normal = self.tokenizer.normalizer
         if normal:  # the words are in lower case already, which is all that ASCII needs
             words = [w if w.isascii() else normal.normalize_str(w) for w in words]
-        known, cut = self.known, list(map(self.find, words))
+        # Letters after at most one blank are a single pre-token, in either kind of file.
+        known, find = self.known, self.find
+        cut = [(w,) if w.isalpha() or (w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
         new = list({p for parts in cut for p in parts}.difference(known))
         if len(known) + len(new) > REMEMBERED:
             known.clear()

@@ -16,7 +16,7 @@ def test_frames_round_trip():
         ids = np.minimum(rng.zipf(1.2, count) - 1, 50_256).astype(np.uint32)
         frame = ans.encode_frame(ids)
         assert (ans.decode_frame(frame, count) == ids).all()
-    frame["payload"] = frame["payload"][:-4] + b"\1\2\3\4"
+    frame["payload"] = b"\1\2\3\4" * (len(frame["payload"]) // 4)
     with pytest.raises(ValueError):
         ans.decode_frame(frame, count)
 
