@@ -19,13 +19,20 @@ writes TSV (row text for the relational policy).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
-from clickweave.layout import LOOKUPS
-from clickweave.operators.enrich import KEEP_MISSING, KEEP_MISSING_ALL_MATCHES, RELATIONAL, VALID_ONLY
+from clickweave.layout import LOOKUPS, MONTH, TimeRange
+from clickweave.operators.enrich import (
+    KEEP_MISSING,
+    KEEP_MISSING_ALL_MATCHES,
+    KEEP_MISSING_LENIENT,
+    RELATIONAL,
+    VALID_ONLY,
+)
 from clickweave.plans.jobs import enrich_month, write_row_text, write_tsv_and_reload
 from clickweave.sources.lines import scan_export_files, scan_text_files
 
@@ -45,6 +52,7 @@ POLICIES = {
     "valid_only": VALID_ONLY,
     "relational": RELATIONAL,
     "keep_missing_all_matches": KEEP_MISSING_ALL_MATCHES,
+    "keep_missing_lenient": KEEP_MISSING_LENIENT,
 }
 
 
@@ -52,7 +60,7 @@ def enrich_text_files(spark: SparkSession, args: argparse.Namespace):
     """The month enrichment over text click files and text exports, written to ``args.output``."""
     clicks = scan_text_files(spark, args.clicks, args.glob)
     exports = {lk.export: scan_export_files(spark, getattr(args, lk.lookup)) for lk in LOOKUPS}
-    df = enrich_month(clicks, exports, POLICIES[args.policy])
+    df = enrich_month(clicks, exports, POLICIES[args.policy], TimeRange(args.start, args.end))
     if args.policy == "relational":
         return write_row_text(df, args.output)
     return write_tsv_and_reload(df, args.output)
@@ -78,6 +86,12 @@ def main(argv: list[str] | None = None) -> int:
     for lk in LOOKUPS:
         enrich_cmd.add_argument(f"--{lk.lookup.replace('_', '-')}", required=True, help=f"{lk.lookup} export file(s)")
     enrich_cmd.add_argument("--policy", choices=sorted(POLICIES), default="keep_missing")
+    enrich_cmd.add_argument(
+        "--start", type=dt.datetime.fromisoformat, default=MONTH.start, help="first event time kept, e.g. 2014-07-01"
+    )
+    enrich_cmd.add_argument(
+        "--end", type=dt.datetime.fromisoformat, default=MONTH.end, help="event time from which clicks are left out"
+    )
     enrich_cmd.add_argument("--output", required=True, help="output folder; must not exist")
     args = parser.parse_args(argv)
 

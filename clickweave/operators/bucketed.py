@@ -42,11 +42,13 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
 def store_facts(
     facts: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int
 ) -> DataFrame:
-    """Store facts bucketed on ``(key, salt)``; hot keys spread over their salt values."""
+    """Store facts bucketed on ``(key, salt)``; hot keys spread over their salt values.
+
+    ``__row`` is a number of each row's own, stored with it.
+    """
     n = F.try_element_at(salt_map(salts), F.col(key)) if salts else F.lit(None).cast("int")
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salt = F.coalesce(F.pmod(row_hash, n.cast("long")), F.lit(0)).cast("int")
-    return write_bucketed(facts.select("*", salt.alias("__salt")), table, path, [key, "__salt"], buckets)
+    salt = F.coalesce(F.pmod(F.col("__row"), n.cast("long")), F.lit(0)).cast("int")
+    return write_bucketed(facts.withColumn("__salt", salt).drop("__row"), table, path, [key, "__salt"], buckets)
 
 
 def store_lookup(lookup: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int) -> DataFrame:
@@ -74,17 +76,19 @@ def bucketed_left_join(
     key: str,
     folder: str,
     *,
-    buckets: int = 16,
+    buckets: int | None = None,
     hot_share: float = 0.01,
     max_salts: int = 1024,
 ) -> DataFrame:
     """Store both sides bucketed on ``key`` under ``folder`` and left-join them there.
 
     ``facts`` and ``lookup`` must both carry ``key``; NULL keys never match
-    and stay in the result with NULL lookup columns.
+    and stay in the result with NULL lookup columns.  ``buckets`` defaults to
+    the session's shuffle partitions, which are sized to the data.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tag = uuid.uuid4().hex[:12]
-    staged = store(facts, "bucketed-facts")
+    staged = store(facts.withColumn("__row", F.xxhash64(F.monotonically_increasing_id())), "bucketed-facts")
     # Salts fill buckets, so a hot key gets about as many as it fills.
     salts = find_hot_keys(staged, {"k": key}, hot_share, max_salts, partitions=buckets)["k"]
     f = store_facts(staged, key, salts, f"bucketed_facts_{tag}", f"{folder}/facts", buckets)

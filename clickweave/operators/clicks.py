@@ -97,7 +97,11 @@ def accepted_click_fields(
     """
     df = _split_clicks(lines, keep_line=keep_line).where(F.col("n_fields") == CLICK_WIDTH)
     df = _with_event_time(df, fail_on_unreadable=strict_time)
-    return df.where(_in_range(F.col("event_time"), time_range))
+    inside = _in_range(F.col("event_time"), time_range)
+    # Tying the keys to the time keeps filters on them behind the check of the
+    # time, so a bad key can't hide an unreadable time.
+    keys = {lk.key_column: F.when(inside, F.col(lk.key_column)) for lk in LOOKUPS}
+    return df.where(inside).withColumns(keys)
 
 
 def accepted_clicks(lines: DataFrame, time_range: TimeRange = MONTH) -> DataFrame:

@@ -44,11 +44,6 @@ _NULL_SPREAD_BASE = -(1 << 31) - 1
 # Per-row overhead assumed when measuring a lookup for broadcasting, bytes.
 _ROW_OVERHEAD = 48
 
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-# Lookups measured at or below this size are deduplicated in a single task.
-_SINGLE_TASK_BYTES = 8 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class EnrichOptions:
@@ -93,15 +88,15 @@ KEEP_MISSING_LENIENT = EnrichOptions(strategy="auto", missing="keep", malformed=
 
 
 def broadcast_limit(spark: SparkSession, options: EnrichOptions) -> int:
-    """The byte size up to which ``auto`` broadcasts a lookup."""
+    """The bytes that ``auto`` broadcasts for all lookups together.
+
+    By default the session's ``spark.sql.autoBroadcastJoinThreshold``, where
+    -1 turns broadcasts off.
+    """
     if options.broadcast_limit_bytes is not None:
         return options.broadcast_limit_bytes
-    conf = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        from_conf = int(str(conf).lower().removesuffix("b"))
-    except ValueError:
-        from_conf = -1
-    return max(from_conf, DEFAULT_BROADCAST_LIMIT)
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting))
 
 
 def measure_lookups(named: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -244,44 +239,40 @@ def enrich(
             cond = cond & c
         df = df.where(cond)
 
-    key_cols = []
-    for lk in layouts:
-        raw = F.col(lk.key_column)
-        missing = raw.isNull() | (raw == F.lit(NULL_MARKER))
-        value = _key_value(raw)
-        if options.malformed == "error":
-            # The failure sits in the join key itself so it cannot be pruned.
-            value = F.when(
-                ~missing & value.isNull(),
-                F.raise_error(F.concat(F.lit(f"{lk.key_column} is neither {NULL_MARKER} nor an integer: "), raw)),
-            ).otherwise(value)
-        key_cols.append(value.cast("int").alias(keys[lk.lookup]))
-    df = df.select("*", *key_cols)
+    if options.malformed == "error":
+        # A filter stays in the plan whatever becomes of the joins and columns.
+        for lk in layouts:
+            raw = F.col(lk.key_column)
+            bad = raw.isNotNull() & (raw != F.lit(NULL_MARKER)) & _key_value(raw).isNull()
+            message = F.concat(F.lit(f"{lk.key_column} is neither {NULL_MARKER} nor an integer: "), raw)
+            df = df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    df = df.select("*", *[_key_value(F.col(lk.key_column)).cast("int").alias(keys[lk.lookup]) for lk in layouts])
 
     strategies = {lk.lookup: options.strategy for lk in layouts}
-    sizes: dict[str, int] = {}
     if options.strategy == "auto":
         # Measured before deduplication: an upper bound that needs no shuffle.
         sizes = measure_lookups({lk.lookup: lookups[lk.lookup] for lk in layouts})
-        limit = broadcast_limit(spark, options)
-        strategies = {name: ("broadcast" if size <= limit else "merge") for name, size in sizes.items()}
+        left = broadcast_limit(spark, options)
+        for name, size in sorted(sizes.items(), key=lambda item: item[1]):
+            strategies[name] = "broadcast" if size <= left else "merge"
+            left -= size
 
     dims: dict[str, DataFrame] = {}
     for lk in layouts:
         dim = lookups[lk.lookup].select("id", "name", "line_no")
         if options.duplicates == "last":
-            if sizes.get(lk.lookup, _SINGLE_TASK_BYTES + 1) <= _SINGLE_TASK_BYTES:
-                # Proven tiny: deduplicate in one task instead of shuffling it.
-                dim = dim.coalesce(1)
             dim = latest_per_id(dim)
         dims[lk.lookup] = dim.select("id", "name")
 
     shuffled = [lk for lk in layouts if strategies[lk.lookup] != "broadcast"]
     hot: dict[str, list[int]] = {}
     if shuffled:
-        row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-        df = df.select("*", row_hash.alias("__row_hash"))
-        if options.hot_share is not None and options.salts > 1 and not df.isStreaming:
+        staged = options.hot_share is not None and options.salts > 1 and not df.isStreaming
+        # Stored with the rows, a number of their own parts equal rows too and
+        # stays the same when a task runs again.
+        own = [F.monotonically_increasing_id()] if staged else [F.col(c) for c in facts.columns]
+        df = df.select("*", F.xxhash64(*own).alias("__row_hash"))
+        if staged:
             df = stage_facts(df)
             hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share, options.salts)
 

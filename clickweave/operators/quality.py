@@ -131,10 +131,15 @@ _Z99 = 2.5758293035489004
 _REL_ERROR = 0.05
 
 
-def required_sample(share: float | None) -> int:
-    """Clicks needed for a share estimate within 5% relative error at 99%."""
-    if share is None or share <= 0.0:
+def required_sample(share: float | None) -> float:
+    """Clicks needed for a share estimate within 5% relative error at 99%.
+
+    A sample without any match bounds no relative error: all clicks are needed.
+    """
+    if share is None:
         return 0
+    if share <= 0.0:
+        return math.inf
     return math.ceil(_Z99 * _Z99 * (1.0 - share) / (share * _REL_ERROR * _REL_ERROR))
 
 
@@ -161,9 +166,9 @@ def estimate_match_share(
     clicks = stage_facts(clicks.select(*[lk.key_column for lk in layouts]), "estimate-match-share")
     total = clicks.count()
     target = max(min_fraction * total, float(min_rows))
-    for _ in range(4):
+    while True:
         want = target + 6.0 * math.sqrt(target) + 20.0
-        fraction = 1.0 if total == 0 else min(1.0, want / total)
+        fraction = 1.0 if want >= total else want / total
         sample = clicks if fraction >= 1.0 else clicks.sample(fraction=fraction, seed=seed)
         rows = match_rate(sample, dimension, layouts).collect()
         rate = sample.sparkSession.createDataFrame(rows, RATE_SCHEMA)

@@ -92,7 +92,9 @@ def declared_sources(
         loaded = load_lookup(open_lines(source, None), layout)
         lookups[layout.lookup] = _declare(loaded, ("id", "name"), plan.schemas.get(k, ()), f"{SCHEMA_FILE} line {k}")
     clicks = accepted_click_fields(open_lines(plan.click_source, plan.click_glob), time_range).select(*CLICK_COLUMNS)
-    clicks = _declare(clicks, CLICK_COLUMNS, plan.schemas.get(7, ()), f"{SCHEMA_FILE} line 7")
+    # Keys and payload stay as written under any declared type: the joins read the keys themselves.
+    as_text = tuple((name, "string") for name, _ in plan.schemas.get(7, ()))
+    clicks = _declare(clicks, CLICK_COLUMNS, as_text, f"{SCHEMA_FILE} line 7")
     return lookups, clicks
 
 

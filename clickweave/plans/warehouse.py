@@ -151,12 +151,15 @@ def enrich_from_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_dimension_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every publisher line left-joined to campaign lines with the same numeric ID."""
-    t = LineTables(tables_dir)
-    ex = t.exports(spark)
-    return pair_join(ex["publisher_export"], ex["campaign_export"]).select(
-        "publisher_id", "publisher_name", "campaign_id", "campaign_name"
-    )
+    """Every publisher line left-joined to campaign lines with the same numeric ID, also written as text."""
+    ex = LineTables(tables_dir).exports(spark)
+    return _write_pairs(pair_join(ex["publisher_export"], ex["campaign_export"]), fresh_dir(spark, "dimension_pairs"))
+
+
+def _write_pairs(pairs: DataFrame, path: str) -> DataFrame:
+    """Write one line of tuple text per pair to ``path`` and return the pairs' four columns."""
+    write_lines(pair_text_lines(pairs, "publisher_id", "publisher_name_raw", "campaign_id", "campaign_name_raw"), path)
+    return pairs.select("publisher_id", "publisher_name", "campaign_id", "campaign_name")
 
 
 def join_broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

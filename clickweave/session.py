@@ -51,14 +51,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def total_file_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """The summed length of the given files, from the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        total += hpath.getFileSystem(conf).getFileStatus(hpath).getLen()
-    return total

@@ -13,7 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.session import total_file_bytes
 
 _GLOB_SPECIALS = "*?[{"
 
@@ -116,28 +115,18 @@ def _glob_depth_regex(file_glob: str) -> str:
     return "/".join(["[^/]+"] * depth)
 
 
-# Inputs up to this size may be spread over the cores before the split.
-SPREAD_LIMIT_BYTES = 4 * 1024 * 1024 * 1024
-
-
-def spread_narrow_scan(lines: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Spread a small input over all cores when its scan yields fewer partitions than cores.
+def spread_narrow_scan(lines: DataFrame) -> DataFrame:
+    """Spread an input over all cores when its scan yields fewer partitions than cores.
 
     A large gzip file or a single parquet row group is read by one task,
     which would then split every line alone.  When the scan has fewer
-    partitions than the default parallelism and its files total at most
-    ``limit_bytes`` (stored size), the raw lines are spread round-robin
-    first.  Larger inputs are left as they are: shuffling terabytes of raw
-    lines would cost more than it saves, and with many input splits (the
-    usual case at scale) the scan is already parallel.
+    partitions than the default parallelism, the raw lines are spread
+    round-robin first, whatever their size; with many input splits, the
+    usual case at scale, the scan is parallel already.
     """
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    files = lines.inputFiles()
-    if not files or len(files) >= cores or total_file_bytes(spark, files) > limit_bytes:
-        return lines
     return lines.repartition(cores)
 
 
