@@ -22,7 +22,7 @@ from clickweave.session import store
 
 #: The usual parameters of BM25, documents in a block, and text bytes in a shard.
 K1, B = 1.2, 0.75
-BLOCK, SHARD_BYTES = 64, 32 << 20
+BLOCK, SHARD_BYTES = 64, 16 << 20
 
 _ROW = "id long, length long, terms binary, counts binary"
 
@@ -64,7 +64,7 @@ class Index:
         self.ids = np.array([r[0] for r in rows], np.int64)
         terms = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
         counts = np.frombuffer(b"".join(r[3] for r in rows), np.int32).astype(np.float64)
-        doc = np.repeat(np.arange(len(rows)), [len(r[2]) // 8 for r in rows])
+        doc = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) // 8 for r in rows])
         length = np.array([r[1] for r in rows], np.float64)[doc]
         impact = counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
         order = np.argsort(terms, kind="stable")
