@@ -206,12 +206,15 @@ def repeated_click_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines that occur more than once, compared exactly.
 
     ``copies`` counts occurrences, ``files`` the distinct files holding the
-    line and ``first_file`` the smallest such file name.  Counting is partial
-    per task before the shuffle, so even a line repeated a billion times
-    leaves each task as a single row.
+    line and ``first_file`` the smallest such file name.  A first pass counts
+    hashes only; full lines are compared, and shuffled, just where a hash
+    repeats.  Counting is partial per task before the shuffle, so even a line
+    repeated a billion times leaves each task as a single row.
     """
+    hashed = lines.where(F.col("line") != F.lit("")).withColumn("hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     return (
-        lines.where(F.col("line") != F.lit(""))
+        hashed.join(size_checked(repeated, _ID_ROW_BYTES), "hash", "left_semi")
         .groupBy("line")
         .agg(
             F.count("*").alias("copies"),
