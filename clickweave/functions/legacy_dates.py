@@ -13,12 +13,12 @@ built-in expressions:
 
 Results are zone-free and use the proleptic Gregorian calendar, so years
 before 1583 differ from a parser that switches to the Julian calendar.
-Numbers outside the 32-bit range give NULL.
+Numbers may have an exponent (``1E1`` is 10).  Of numbers outside the 32-bit
+range the low 32 bits count; beyond 64 bits, the end of the 32-bit range.
 """
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 
 def _script_digits() -> tuple[str, str]:
-    """Every non-ASCII decimal digit and the ASCII digit of equal value, by rule."""
+    """Every non-ASCII decimal digit of one UTF-16 unit and the ASCII digit of equal value, by rule."""
     src, dst = [], []
-    for cp in range(0x80, sys.maxunicode + 1):
+    for cp in range(0x80, 0x10000):
         ch = chr(cp)
         if unicodedata.category(ch) == "Nd":
             src.append(ch)
@@ -39,7 +39,7 @@ def _script_digits() -> tuple[str, str]:
 _DIGITS_FROM, _DIGITS_TO = _script_digits()
 
 _BLANKS = "[ \\t]*"
-_NUMBER = "(-?[0-9]+)"
+_NUMBER = "(-?[0-9]+(?:E-?[0-9]+)?)"
 LEGACY_TIME_PATTERN = (
     r"\A"
     + _BLANKS + _NUMBER + "-"
@@ -62,7 +62,11 @@ def legacy_lenient_timestamp(text: Column | str) -> Column:
     norm = ascii_digits(c)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(norm, LEGACY_TIME_PATTERN, i).try_cast("int")
+        number = F.regexp_extract(norm, LEGACY_TIME_PATTERN, i)
+        whole = number.try_cast("decimal(38,12)").try_cast("long")
+        low = F.shiftright(F.shiftleft(whole, 32), 32).cast("int")
+        end = F.when(number.startswith("-"), F.lit(-(1 << 31))).otherwise(F.lit((1 << 31) - 1))
+        return F.coalesce(low, end.cast("int"))
 
     readable = norm.rlike(LEGACY_TIME_PATTERN)
     start_of_year = F.try_make_timestamp_ntz(part(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))

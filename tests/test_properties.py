@@ -90,25 +90,17 @@ def test_unwrap_matches_python(spark, ids):
     assert evaluate(spark, ids, unwrap) == [x[1:-1] if len(x) >= 2 else None for x in ids]
 
 
-# Zero digits of a few scripts; a digit is zero + its value.
+# Zero digits of a few scripts; a digit is zero + its value.  The last one's digits take two UTF-16 units.
 SCRIPT_ZEROS = [0x30, 0x660, 0x966, 0xFF10, 0x1D7CE]
 
 
-def py_legacy(text: str):
-    import unicodedata
-
-    norm = "".join(str(unicodedata.decimal(c)) if unicodedata.category(c) == "Nd" else c for c in text)
-    m = re.match(
-        r"[ \t]*(-?[0-9]+)-[ \t]*(-?[0-9]+)-[ \t]*(-?[0-9]+) [ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+):[ \t]*(-?[0-9]+)",
-        norm,
-        flags=re.ASCII,
-    )
-    if not m:
-        return None
-    y, mo, d, h, mi, s = (int(x) for x in m.groups())
-    months = y * 12 + (mo - 1)
-    base = dt.datetime(months // 12, months % 12 + 1, 1)
-    return base + dt.timedelta(days=d - 1, hours=h, minutes=mi, seconds=s)
+def jdk_times(spark, texts):
+    """The texts as Java's own lenient date format reads them."""
+    java = spark._jvm.java
+    reader = java.text.SimpleDateFormat("yyyy-MM-dd HH:mm:ss")
+    reader.setTimeZone(java.util.TimeZone.getTimeZone("UTC"))
+    dates = [reader.parse(text, java.text.ParsePosition(0)) for text in texts]
+    return [d and dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=d.getTime()) for d in dates]
 
 
 def spelled(value: int, zero: int, blanks: str) -> str:
@@ -128,7 +120,15 @@ legacy_text = st.builds(
 
 @SETTINGS
 @given(times=st.lists(legacy_text, min_size=50, max_size=300))
-def test_legacy_reader_matches_calendar_arithmetic(spark, times):
+def test_legacy_reader_matches_the_jdk(spark, times):
+    from clickweave.functions.legacy_dates import legacy_lenient_timestamp
+
+    assert evaluate(spark, times, legacy_lenient_timestamp) == jdk_times(spark, times)
+
+
+def test_odd_numbers_read_as_the_jdk_reads_them(spark):
     from clickweave.functions.legacy_dates import legacy_lenient_timestamp
 
-    assert evaluate(spark, times, legacy_lenient_timestamp) == [py_legacy(t) for t in times]
+    days = ["1E1", "15E-1", "-1E1", "1E", "1e1", "4294967297", "-4294967297", "1.5", "\U0001d7d3", "\u0665", "+5", ""]
+    times = [f"2014-06-{day} 00:00:00" for day in days] + ["2014-06-05 00:00:1E1", "2014-06-05 00:00:7E", "2014-06-05 00:00"]
+    assert evaluate(spark, times, legacy_lenient_timestamp) == jdk_times(spark, times)
