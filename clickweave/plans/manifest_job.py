@@ -8,8 +8,9 @@ declared schemas, joined as in the relational job and written as row text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from clickweave.sources.dimensions import load_lookup
 from clickweave.plans.jobs import write_row_text
 from clickweave.plans.tables import CLICK_SCHEMA, LineTables
 from clickweave.session import path_exists
-from clickweave.sources.lines import scan_export_files, scan_line_table, scan_text_files
+from clickweave.sources.lines import glob_prefix, scan_export_files, scan_line_table, scan_text_files
 from clickweave.sources.manifest import (
     PATH_FILE,
     ROLE_CLICKS,
@@ -34,8 +35,9 @@ from clickweave.sources.manifest import (
 
 @dataclass(frozen=True)
 class JobPlan:
-    """A resolved job: sources by role and the declared schema of each entry."""
+    """A resolved job: sources by role, the declared schema of each entry and the path file's lines."""
 
+    lines: tuple[str, ...]
     lookups: tuple[str, ...]
     click_source: str
     click_glob: str
@@ -46,8 +48,9 @@ class JobPlan:
 def resolve_job(manifest: DataFrame) -> JobPlan:
     """Read the (few) resolved job-file entries and check that every one is present."""
     entries = {r["entry"]: r for r in scan_manifest(manifest).collect()}
+    lines = {r["line_no"]: r["line"] for r in manifest.where(F.col("file_name") == PATH_FILE).collect()}
     for entry in range(1, 9):
-        if entry not in entries or entries[entry]["source"] in (None, ""):
+        if not lines.get(entry):
             raise ValueError(f"job file {PATH_FILE} has no usable line {entry}")
     for entry in range(1, 8):
         if entries[entry]["schema_spec"] is None:
@@ -59,6 +62,7 @@ def resolve_job(manifest: DataFrame) -> JobPlan:
     for r in apply_schema(manifest).orderBy("entry", "position").collect():
         schemas.setdefault(r["entry"], []).append((r["column_name"], r["data_type"]))
     return JobPlan(
+        lines=tuple(lines[k] for k in range(1, 9)),
         lookups=tuple(entries[k]["source"] for k in range(1, 7)),
         click_source=clicks["source"],
         click_glob=clicks["file_glob"],
@@ -130,14 +134,16 @@ def run_job_files(
     options: EnrichOptions = RELATIONAL,
     *,
     sources_as_text: bool = False,
+    time_range: TimeRange = MONTH,
 ) -> DataFrame:
     """Run the job two plain-text job files describe; return the rows written.
 
     Sources named in the path file are parquet line tables under
     ``tables_root``, or with ``sources_as_text`` text files there: each
-    lookup a file, folder or glob of its export, the clicks a root folder
-    searched with the line's file glob.  The output folder (path-file line
-    8) is taken relative to ``output_root`` and must not exist yet.
+    line a file, folder or glob.  Lines that are absolute paths or URIs
+    (``s3a://logs/clicks/2014/06/*.gz``) always name text files, where they
+    are.  The output folder (path-file line 8) is taken relative to
+    ``output_root`` unless it is absolute, and must not exist yet.
     """
     for path in (path_file, schema_file):
         if not path_exists(spark, path):
@@ -145,16 +151,27 @@ def run_job_files(
     manifest = read_job_file(spark, path_file, PATH_FILE).unionByName(read_job_file(spark, schema_file, SCHEMA_FILE))
     plan = resolve_job(manifest)
     tables = LineTables(tables_root)
-    root = tables_root.rstrip("/")
 
-    def open_lines(source: str, glob: str | None) -> DataFrame:
-        if sources_as_text:
+    def open_lines(line: str, glob: str | None) -> DataFrame:
+        if sources_as_text or _is_absolute(line):
+            path = _located(tables_root, line)
             if glob is None:
-                return scan_export_files(spark, f"{root}/{source}")
-            return scan_text_files(spark, f"{root}/{source}", glob)
+                return scan_export_files(spark, path)
+            folder = glob_prefix(path).rpartition("/")[0]
+            return scan_text_files(spark, folder, path[len(folder) + 1 :])
+        source = line.partition("/")[0]
         if glob is None:
             return tables.export(spark, source)
         return scan_line_table(spark, tables.path(source), glob, schema=CLICK_SCHEMA)
 
-    df = enrich_declared(spark, plan, open_lines, options)
-    return write_row_text(df, f"{output_root.rstrip('/')}/{plan.output}")
+    plan = replace(plan, lookups=plan.lines[:6], click_source=plan.lines[6])
+    df = enrich_declared(spark, plan, open_lines, options, time_range)
+    return write_row_text(df, _located(output_root, plan.output))
+
+
+def _is_absolute(line: str) -> bool:
+    return re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", line) is not None
+
+
+def _located(root: str, line: str) -> str:
+    return line if _is_absolute(line) else f"{root.rstrip('/')}/{line}"

@@ -118,3 +118,14 @@ def test_job_files_over_text_sources(spark, sf0001, scratch):
     rows = run_job_files(spark, dir_file, schema_file, root, os.path.join(scratch, "out"), sources_as_text=True)
     rel = sorted(map(tuple, warehouse.enrich_relational(spark, sf0001).collect()), key=repr)
     assert sorted(map(tuple, rows.collect()), key=repr) == rel
+
+    # The same sources by absolute path and URI; declared key types leave keys as written.
+    located = [f"{root}/{export}/part-0.gz" for export in PATHS[:6]]
+    located += [f"file://{root}/click_log/2014/06/*.gz", os.path.join(scratch, "located")]
+    with open(dir_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(located) + "\n")
+    with open(schema_file, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(SCHEMAS[:6] + [" ".join(f"C{i}:INT" for i in range(13))]) + "\n")
+    rows = run_job_files(spark, dir_file, schema_file, "unused", "unused")
+    assert sorted(map(tuple, rows.collect()), key=repr) == rel
+    assert os.path.isdir(os.path.join(scratch, "located"))
