@@ -34,6 +34,7 @@ from clickweave.operators.enrich import (
     VALID_ONLY,
 )
 from clickweave.plans.jobs import enrich_month, write_row_text, write_tsv_and_reload
+from clickweave.session import delete_stored
 from clickweave.sources.lines import scan_export_files, scan_text_files
 
 
@@ -117,6 +118,7 @@ def main(argv: list[str] | None = None) -> int:
     print(f"rows: {df.count()}")
     if getattr(args, "show", 0):
         df.show(args.show, truncate=False)
+    delete_stored(spark)
     return 0
 
 

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders of intermediate rows that this process wrote.
+_stored: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -42,10 +45,25 @@ def store(df: DataFrame, label: str) -> DataFrame:
     plan.  (``DataFrame.checkpoint`` would compute an uncached plan twice.)
     """
     path = fresh_dir(df.sparkSession, label)
+    _stored.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def delete_stored(spark: SparkSession) -> None:
+    """Delete what :func:`store` wrote in this process, once no DataFrame reads it any more."""
+    while _stored:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The files and folders that match a glob, none if its folder is missing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [status.getPath().toString() for status in found or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through the cluster's file system."""
     jvm = spark.sparkContext._jvm
