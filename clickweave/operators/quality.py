@@ -8,6 +8,7 @@ one row per task and only distinct keys meet the lookup IDs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,39 +145,34 @@ def required_sample(share: float | None) -> float:
 
 
 def estimate_match_share(
-    clicks: DataFrame,
+    lines: DataFrame,
     dimension: DataFrame,
     layouts: tuple[LookupLayout, ...] = LOOKUPS,
     *,
+    parse: Callable[[DataFrame], DataFrame] = lambda clicks: clicks,
     min_fraction: float = 0.01,
     min_rows: int = 20_000,
     seed: int = 17,
 ) -> DataFrame:
     """Each lookup's matched share estimated from a uniform random sample of clicks.
 
-    The sample is a Bernoulli sample sized for at least ``min_fraction`` of
-    the clicks and ``min_rows`` clicks, with a margin of six standard
-    deviations so it falls short with negligible probability; all clicks are
-    used when there are fewer.  If a share turns out too small for the
-    sample to hold the error bound, a larger sample is drawn, up to all
-    clicks.  ``sampled`` is the number of clicks used.
+    ``parse`` turns lines into accepted clicks; only the lines drawn are
+    parsed, and only they can fail it.  A Bernoulli sample of the lines holds
+    at least ``min_fraction`` of the clicks, with a margin of a quarter.  If
+    it has fewer than ``min_rows`` clicks, or too few for the error bound of
+    a small share, a larger one is drawn, up to all lines.  ``sampled`` is
+    the number of clicks used.
     """
-    # The key columns are stored once, so counting and each sample read
-    # the compact stored columns instead of re-parsing the raw lines.
-    clicks = stage_facts(clicks.select(*[lk.key_column for lk in layouts]), "estimate-match-share")
-    total = clicks.count()
-    target = max(min_fraction * total, float(min_rows))
+    fraction = 1.25 * max(min_fraction, min_rows / max(1, lines.count()))
     while True:
-        want = target + 6.0 * math.sqrt(target) + 20.0
-        fraction = 1.0 if want >= total else want / total
-        sample = clicks if fraction >= 1.0 else clicks.sample(fraction=fraction, seed=seed)
-        rows = match_rate(sample, dimension, layouts).collect()
-        rate = sample.sparkSession.createDataFrame(rows, RATE_SCHEMA)
+        drawn = lines if fraction >= 1.0 else lines.sample(fraction=fraction, seed=seed)
+        rows = match_rate(parse(drawn), dimension, layouts).collect()
         sampled = rows[0]["clicks"] if rows else 0
-        needed = max((required_sample(r["match_share"]) for r in rows), default=0)
+        needed = max([min_rows, *(required_sample(r["match_share"]) for r in rows)])
         if fraction >= 1.0 or needed <= sampled:
             break
-        target = max(target, 1.2 * needed)
+        fraction *= 1.2 * needed / max(1, sampled)
+    rate = lines.sparkSession.createDataFrame(rows, RATE_SCHEMA)
     return rate.select("lookup", "match_share", F.col("clicks").alias("sampled"))
 
 
@@ -239,6 +235,7 @@ def hot_keys(
     counted = pairs.select("lookup", value.alias("key_value")).groupBy("lookup", "key_value").agg(
         F.count("*").alias("clicks")
     )
+    counted = stage_facts(counted, "key-counts")  # both uses below read the counts, not the clicks
     totals = counted.groupBy("lookup").agg(F.sum("clicks").alias("total"))
     return (
         counted.where(F.col("key_value").isNotNull())

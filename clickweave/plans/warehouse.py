@@ -224,9 +224,17 @@ def clean_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current ID-to-name tables built by applying every guarded export line as an upsert."""
-    batch = _dimension(spark, LineTables(tables_dir))
-    return apply_batch(spark, fresh_dir(spark, "upsert_dimension"), 1, batch)
+    """Current ID-to-name tables, kept by merging the guarded export lines range by range.
+
+    The second range arrives twice, as it does when a delivery is repeated.
+    """
+    lines = _dimension(spark, LineTables(tables_dir))
+    table = fresh_dir(spark, "upsert_dimension")
+    middle = (lines.agg(F.max("line_no")).first()[0] or 0) // 2
+    earlier, later = lines.where(F.col("line_no") <= middle), lines.where(F.col("line_no") > middle)
+    for version, batch in enumerate([earlier, later, later], start=1):
+        current = apply_batch(spark, table, version, batch)
+    return current
 
 
 # -- click lines -------------------------------------------------------------
@@ -345,7 +353,10 @@ def approx_distinct_unmatched_keys(spark: SparkSession, tables_dir: str) -> Data
 
 def estimate_match_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lookup, the matched share estimated from a random sample of accepted clicks."""
-    return quality.estimate_match_share(*_accepted_raw(spark, tables_dir))
+    t, lines = _month(spark, tables_dir)
+    return quality.estimate_match_share(
+        lines, _dimension(spark, t), parse=lambda drawn: accepted_click_fields(drawn).select(*CLICK_COLUMNS)
+    )
 
 
 # -- job files ---------------------------------------------------------------

@@ -1,12 +1,14 @@
 """Upserts converge whatever the batching; bucketed joins read without a shuffle."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators.bucketed import bucketed_left_join
 from clickweave.operators.lookups import dedup_dimension
-from clickweave.operators.upsert import apply_batch
+from clickweave.operators.upsert import apply_batch, read_version
 from clickweave.plans.tables import LineTables
 from clickweave.sources.dimensions import load_dimension
 
@@ -28,6 +30,26 @@ def test_upserts_in_ranges_or_twice_give_the_same_table(spark, sf0001, scratch):
     assert bag(twice) == want
 
 
+def test_a_version_is_applied_once_and_rewrites_only_touched_buckets(spark, scratch):
+    schema = "lookup string, line_no long, id int, name string"
+    first = spark.createDataFrame([("countries", i, i, f"n{i}") for i in range(40)], schema)
+    second = spark.createDataFrame([("countries", 100, 7, None), ("countries", 2, 7, "older")], schema)
+    table = f"{scratch}/t"
+    before = bag(apply_batch(spark, table, 1, first, buckets=8))
+    # An attempt that broke off before its bucket list was written.
+    second.write.parquet(f"{table}/version-000002-broken/rows/bucket=countries-0")
+    want = before - Counter([("countries", 7, "n7", 7)]) + Counter([("countries", 7, None, 100)])
+    assert bag(apply_batch(spark, table, 2, second)) == want
+    assert bag(apply_batch(spark, table, 2, first.where("false"))) == want
+    assert bag(read_version(spark, table, 1)) == before
+    written = [p for p in os.listdir(table) if p.startswith("version-000002") and not p.endswith("broken")]
+    assert len(written) == 1
+    assert len([p for p in os.listdir(f"{table}/{written[0]}/rows") if p.startswith("bucket=")]) == 1
+    with pytest.raises(FileNotFoundError, match="version 3"):
+        apply_batch(spark, table, 4, second)
+    assert apply_batch(spark, f"{scratch}/empty", 1, first.where("false")).count() == 0
+
+
 def test_bucketed_join_has_no_exchange(spark, scratch):
     # Made-up clicks and campaigns; "hot" repeats one key many times.
     facts = spark.createDataFrame(
