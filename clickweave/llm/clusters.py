@@ -4,7 +4,8 @@ Rows that may match share a key.  Within a key every row has to be compared
 with every other, but no pair ever becomes a row: a task compares two blocks
 of at most ``BLOCK`` rows as matrices and returns, for each row, one row that
 it is connected with.  Larger groups are dealt over as many tasks as they have
-pairs of blocks.
+pairs of blocks.  Where only the groups matter, a row that has been reached is
+not compared again, so a block of copies takes one pass.
 """
 
 from __future__ import annotations
@@ -15,12 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweave.session import store
 
 #: Rows of a group that a task compares with as many others.
 BLOCK = 1024
 
+#: Reached rows that are compared with the others at once.
+STEP = 32
+
+#: Which of the second rows are linked with one of the first.
+Linked = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def in_blocks(rows: DataFrame, key: str, id_col: str) -> DataFrame:
     """Add ``x`` and ``y``: the pairs of blocks in which a row takes part, and ``side``, its own block.
@@ -47,34 +55,59 @@ def compare(
     it is connected with here, and ``links``, the rows it is linked with directly.
     """
 
+    def find(group: pa.Table) -> tuple[np.ndarray, ...]:
+        linked = link(group)
+        np.fill_diagonal(linked, False)
+        if group["x"][0] != group["y"][0]:  # rows of one block meet in that block's own pair
+            side = group["side"].to_numpy()
+            linked &= side[:, None] != side[None, :]
+        return _connected(group[id_col].to_numpy(), linked)
+
+    return _in_each_pair(rows, key, find, schema)
+
+
+def connect(rows: DataFrame, key: str, id_col: str, prepare: Callable[[pa.Table], Linked]) -> DataFrame:
+    """Connect the rows of every pair of blocks made by :func:`in_blocks`, without counting their links.
+
+    ``prepare`` gets the rows of a pair and returns a function of row numbers
+    (``some``, ``others``): which of ``others`` are linked with one of ``some``.
+    Returns each row's id ``a`` and a smaller one ``b`` that it is connected with.
+    """
+
+    def find(group: pa.Table) -> tuple[np.ndarray, ...]:
+        return _reached(group[id_col].to_numpy(), prepare(group))
+
+    return _in_each_pair(rows, key, find, "a long, b long")
+
+
+def _in_each_pair(
+    rows: DataFrame, key: str, find: Callable[[pa.Table], tuple[np.ndarray, ...]], schema: str
+) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+
+    def gathered(out: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[np.ndarray, ...]] = []
         held = 0
         for group in _groups(batches, [key, "x", "y"]):
             if len(group) < 2:
                 continue
-            linked = link(group)
-            np.fill_diagonal(linked, False)
-            if group["x"][0] != group["y"][0]:  # rows of one block meet in that block's own pair
-                side = group["side"].to_numpy()
-                linked &= side[:, None] != side[None, :]
-            if linked.any():
-                out.append(_connected(group[id_col].to_numpy(), linked))
-                held += len(out[-1][0])
+            found = find(group)
+            if len(found[0]):
+                out.append(found)
+                held += len(found[0])
             if held > 50_000:
-                yield _edges(out)
+                yield gathered(out)
                 out, held = [], 0
-        yield _edges(out)
+        yield gathered(out)
 
     ready = rows.repartition(key, "x", "y").sortWithinPartitions(key, "x", "y")
     return ready.mapInArrow(run, schema)
 
 
-def _edges(out: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "links"])
-
-
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The tables of rows with equal keys, from sorted batches."""
     held: list[pa.RecordBatch] = []
@@ -119,6 +152,22 @@ def _connected(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids[own], root[own], links[own]
 
 
+def _reached(ids: np.ndarray, linked: Linked) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the rows that are connected with a smaller one, and the smallest such id."""
+    root = ids.copy()
+    rest = np.arange(len(ids))
+    while len(rest) > 1:
+        group, at, rest = rest[:1], 0, rest[1:]
+        while at < len(group) and len(rest):
+            some = group[at : at + STEP]
+            at += len(some)
+            hit = linked(some, rest)
+            group, rest = np.concatenate([group, rest[hit]]), rest[~hit]
+        root[group] = ids[group].min()
+    larger = root != ids
+    return ids[larger], root[larger]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges (``a``, ``b``): (``node``, ``component``), its smallest node.
 

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.clusters import compare, components, in_blocks
-from clickweave.llm.words import by_size, mix, words_of
+from clickweave.llm.clusters import Linked, components, connect, in_blocks
+from clickweave.llm.words import by_size, mix, ranges, runs, words_of
 from clickweave.session import store
 
 #: Registers in a band and bands: two sets of similarity 0.85 share no band once in four million pairs.
@@ -40,25 +40,23 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``size`` words has its whole sequence as one shingle.
     """
     words = words_of(texts, lower=True)
-    counts = np.diff(words.offsets)
-    n = len(words.hashes)
-    total = np.zeros(n, np.uint64)
-    position = np.arange(n)
-    ends = np.repeat(words.offsets[1:], counts)
+    first, counts = words.offsets[:-1], np.diff(words.offsets)
+    total, kept = runs(words.hashes, words.offsets, size)
+    short = (counts > 0) & (counts < size)
+    first, length = first[short], counts[short]
+    whole = np.zeros(len(first), np.uint64)
     for j in range(size):
-        inside = position + j < ends
-        step = np.zeros(n, np.uint64)
-        step[: n - j] = words.hashes[j:]
-        total = total * np.uint64(0xA24BAED4963EE407) + np.where(inside, step, np.uint64(j + 1))
-    first = np.repeat(words.offsets[:-1], counts)
-    total = mix(total)[(position + size <= ends) | (position == first)]
-    doc = np.repeat(np.arange(len(counts)), np.where(counts > 0, np.maximum(1, counts - size + 1), 0))
-    order = np.lexsort((total, doc))
-    total, doc = total[order], doc[order]
+        step = words.hashes[np.minimum(first + j, len(total) - 1)] if len(first) else whole
+        whole = whole * np.uint64(0x9FB21C651E98DF25) + np.where(j < length, step, np.uint64(j + 1))
+    total[first], kept[first] = mix(whole), True
+    total = total[kept]
+    ends = np.cumsum(np.where(short, 1, np.maximum(0, counts - size + 1)))
     new = np.ones(len(total), bool)
-    new[1:] = (total[1:] != total[:-1]) | (doc[1:] != doc[:-1])
-    total, doc = total[new], doc[new]
-    return total, np.searchsorted(doc, np.arange(len(counts) + 1))
+    for a, b in zip([0, *ends.tolist()], ends.tolist()):
+        total[a:b].sort()  # much faster than one sort by text and value
+    new[1:] = total[1:] != total[:-1]
+    new[ends[ends < len(total)]] = True
+    return total[new], np.concatenate([[0], np.cumsum(new)])[np.concatenate([[0], ends])]
 
 
 def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -84,55 +82,53 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
-def may_reach(sketches: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of sets have a maximum-likelihood similarity of at least ``similarity``.
+def may_reach(
+    some: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], similarity: float
+) -> np.ndarray:
+    """Which pairs of (sketches, sizes) have a maximum-likelihood similarity of at least ``similarity``.
 
     The likelihood of the registers has one peak, so it suffices to see whether it
     still rises at ``similarity``.  Sets whose sizes alone rule it out are left out.
     """
-    n = len(sizes)
-    out = np.zeros((n, n), bool)
+    own, size = some[0][:, None], some[1][:, None]
     shrink = (BASE - 1) / BASE
-    step = max(1, (8 << 20) // max(1, n * REGISTERS))
-    for a in range(0, n, step):
-        own = sketches[a : a + step, None, :]
-        more = (own > sketches[None]).sum(axis=2, dtype=np.int32)
-        less = (own < sketches[None]).sum(axis=2, dtype=np.int32)
-        u = sizes[a : a + step, None] / (sizes[a : a + step, None] + sizes[None])
-        v = 1 - u
-        fits = np.minimum(u, v) >= similarity * np.maximum(u, v)
-        left, right = np.maximum(u - v * similarity, 1e-9), np.maximum(v - u * similarity, 1e-9)
-        p, q = (-np.log1p(-x * shrink) / np.log(BASE) for x in (left, right))
-        dp, dq = (shrink / np.log(BASE) / (1 - x * shrink) for x in (left, right))
-        slope = (REGISTERS - more - less) * (v * dp + u * dq) / (1 - p - q) - more * v * dp / p - less * u * dq / q
-        out[a : a + step] = fits & (slope >= 0)
-    return out
-
-
-def _linked(table: pa.Table, per_union: int) -> np.ndarray:
-    """Pairs with 100 * intersection >= per_union * union, from full shingle sets."""
+    more = (own > others[0]).sum(axis=2, dtype=np.int32)
+    less = (own < others[0]).sum(axis=2, dtype=np.int32)
+    u = size / (size + others[1])
+    v = 1 - u
+    fits = np.minimum(u, v) >= similarity * np.maximum(u, v)
+    left, right = np.maximum(u - v * similarity, 1e-9), np.maximum(v - u * similarity, 1e-9)
+    p, q = (-np.log1p(-x * shrink) / np.log(BASE) for x in (left, right))
+    dp, dq = (shrink / np.log(BASE) / (1 - x * shrink) for x in (left, right))
+    slope = (REGISTERS - more - less) * (v * dp + u * dq) / (1 - p - q) - more * v * dp / p - less * u * dq / q
+    return fits & (slope >= 0)
+
+
+def _by_sets(table: pa.Table, per_union: int) -> Linked:
+    """Links by 100 * intersection >= per_union * union of full shingle sets."""
     raw = table["hashes"].to_pylist()
     sizes = np.array([len(x) // 8 for x in raw])
-    hashes = np.frombuffer(b"".join(raw), np.uint64)
-    row = np.repeat(np.arange(len(raw)), sizes)
-    order = np.argsort(hashes, kind="stable")
-    hashes, row = hashes[order], row[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = hashes[1:] != hashes[:-1]
-    column = np.cumsum(new) - 1
-    common = np.bincount(column)[column] > 1
-    row, column = row[common], column[common]
-    both = np.zeros((len(raw), len(raw)))
-    if len(column):
-        column = np.cumsum(np.diff(column, prepend=column[0]) != 0)
-        width = max(64, (4 << 20) // len(raw))
-        cuts = np.searchsorted(column, np.arange(0, column[-1] + width + 1, width))
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            held = np.zeros((len(raw), width), np.float32)
-            held[row[a:b], column[a:b] - k * width] = 1
-            both += held @ held.T
-    union = sizes[:, None] + sizes[None, :] - both
-    return 100 * both >= per_union * union
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    values, column = np.unique(np.frombuffer(b"".join(raw), np.uint64), return_inverse=True)
+    held = np.zeros(len(values), bool)
+
+    def linked(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        hit = np.zeros(len(others), bool)
+        for row in some:
+            sides = sizes[row], sizes[others]
+            near = np.flatnonzero(~hit & (100 * np.minimum(*sides) >= per_union * np.maximum(*sides)))
+            if not len(near):
+                continue
+            rest = others[near]
+            held[column[starts[row] : ends[row]]] = True
+            both = held[column[ranges(starts[rest], ends[rest])]]
+            both = np.add.reduceat(both, np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
+            held[column[starts[row] : ends[row]]] = False
+            hit[near] = 100 * both >= per_union * (sizes[row] + sizes[rest] - both)
+        return hit
+
+    return linked
 
 
 def near_duplicates(
@@ -183,7 +179,7 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("doc"), raw], names=["family", "doc", "hashes"])
 
     full = texts.join(members, "doc").mapInArrow(sets, "family long, doc long, hashes binary")
-    links = compare(in_blocks(full, "family", "doc"), "family", "doc", lambda t: _linked(t, per_union))
+    links = connect(in_blocks(full, "family", "doc"), "family", "doc", lambda t: _by_sets(t, per_union))
     found = components(links)
 
     prints = sketched.select("doc", "n_shingles", "print")
@@ -205,15 +201,19 @@ def _families(sketched: DataFrame, similarity: float) -> DataFrame:
         lambda k: F.xxhash64(k, F.substring("registers", k * ROWS + 1, F.lit(ROWS))),
     )
     banded = distinct.select("doc", F.explode(pieces).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    # Copies share many bands; bands with the same documents are compared once.
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "doc")).alias(f"docs{seed}") for seed in (1, 2)]
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), *same).where("n > 1")
+    shared = shared.groupBy("n", "docs1", "docs2").agg(F.min("band").alias("band")).select("band")
     rows = banded.join(shared, "band").join(distinct, "doc")
     spared = similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
-    def near(table: pa.Table) -> np.ndarray:
-        sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8)
-        return may_reach(sketches.reshape(-1, REGISTERS), table["n_shingles"].to_numpy().astype(float), spared)
+    def near(table: pa.Table) -> Linked:
+        sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sizes = table["n_shingles"].to_numpy().astype(float)
+        return lambda a, b: may_reach((sketches[a], sizes[a]), (sketches[b], sizes[b]), spared).any(axis=0)
 
-    pairs = compare(in_blocks(rows, "band", "doc"), "band", "doc", near)
+    pairs = connect(in_blocks(rows, "band", "doc"), "band", "doc", near)
     found = components(pairs)
     roots = found.select(F.col("component").alias("doc"), F.col("component").alias("family")).distinct()
     return found.select(F.col("node").alias("doc"), F.col("component").alias("family")).unionByName(roots)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.words import by_size, words_of
+from clickweave.llm.words import by_size, ranges, words_of
 from clickweave.session import store
 
 #: The usual parameters of BM25, documents in a block, and text bytes in a shard.
@@ -50,12 +50,6 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], names=["term", "n"])
 
 
-def _spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All positions of the ranges, one range after another."""
-    sizes = ends - starts
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 class Index:
     """Postings of one shard, sorted by term and document, with the highest impact per term and block."""
 
@@ -87,7 +81,7 @@ class Index:
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[at] == terms
         at, weights = at[known], weights[known]
-        entries = _spread(self.first[at], self.last[at])
+        entries = ranges(self.first[at], self.last[at])
         weight = np.repeat(weights, self.last[at] - self.first[at])
         blocks = self.block[entries]
         bound = np.bincount(blocks, weight * self.highest[entries], minlength=len(self.ids) // BLOCK + 1)
@@ -103,7 +97,7 @@ class Index:
             if len(scores) == k and bound[order[done]] * (1 + 1e-12) < scores[-1]:
                 break
             part = slice(cuts[done], cuts[min(done + step, len(order))])
-            posts = _spread(self.begin[entries[part]], self.end[entries[part]])
+            posts = ranges(self.begin[entries[part]], self.end[entries[part]])
             sizes = self.end[entries[part]] - self.begin[entries[part]]
             sums = np.bincount(self.doc[posts], np.repeat(weight[part], sizes) * self.impact[posts], minlength=len(self.ids))
             hit = np.flatnonzero(sums)
