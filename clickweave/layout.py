@@ -16,6 +16,9 @@ NULL_MARKER = "\\N"
 # Number of fields of a well-formed click line.
 CLICK_WIDTH = 155
 
+# The device ID that devices send when their own is switched off.
+SHARED_DEVICE_ID = "00000000-0000-0000-0000-000000000000"
+
 # Position of the quoted event time in a click line.
 EVENT_TIME_POS = 123
 

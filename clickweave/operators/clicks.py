@@ -72,16 +72,16 @@ def _named(raw: bool) -> list[Column]:
     return [null_marker(name).alias(name) for name, _, _ in CLICK_FIELDS]
 
 
-def parse_click_lines(lines: DataFrame) -> DataFrame:
+def parse_click_lines(lines: DataFrame, *, keep_line: bool = False) -> DataFrame:
     """Typed clicks of all lines with exactly 155 fields.
 
     Columns: ``file_name``, the thirteen named fields as written (quotes
     kept, the missing-value marker as NULL) and ``event_time``, NULL when the
-    time is unreadable.
+    time is unreadable; with ``keep_line`` also ``line``.
     """
-    df = _split_clicks(lines).where(F.col("n_fields") == CLICK_WIDTH)
+    df = _split_clicks(lines, keep_line=keep_line).where(F.col("n_fields") == CLICK_WIDTH)
     df = _with_event_time(df, fail_on_unreadable=False)
-    return df.select("file_name", *_named(raw=False), "event_time")
+    return df.select("file_name", *_named(raw=False), "event_time", *(["line"] if keep_line else []))
 
 
 def accepted_click_fields(

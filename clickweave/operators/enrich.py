@@ -306,8 +306,9 @@ def enrich(
             df = df.join(dim, df[spread] == dim[id_col], "left")
 
     out = []
+    texts = {name for name, kind in df.dtypes if kind == "string"}
     for c in output_columns:
-        if c in {lk.name_column for lk in layouts}:
+        if c in {lk.name_column for lk in layouts} or c not in texts:
             out.append(F.col(c))
         else:
             out.append(F.nullif(F.col(c), F.lit(NULL_MARKER)).alias(c))

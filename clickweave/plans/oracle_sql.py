@@ -429,6 +429,61 @@ _LATE_BASE = (_ALL_LINES, _LATE, _timed("late_lines", "late_timed"), _LATE_ACCEP
 LATE_FILED_SQL = _with(*_LATE_BASE) + "\nSELECT file_name, line, t AS event_time FROM accepted"
 ENRICHED_LATE_FILED_SQL = _with(*_LATE_BASE) + _enriched("latest", "TRUE")
 
+# -- other months, comparison, campaign and device reports ----------------------
+
+_JULY_LINES = _MONTH_LINES.replace("2014/06", "2014/07")
+_JULY_ACCEPTED = r"""
+accepted AS (
+  SELECT * FROM month_timed
+  WHERE t >= TIMESTAMP '2014-07-01 00:00:00' AND t < TIMESTAMP '2014-08-01 00:00:00'
+)"""
+ENRICHED_JULY_SQL = _with(
+    _ALL_LINES, _JULY_LINES, _timed("month_lines", "month_timed"), _JULY_ACCEPTED, _DIMS
+) + _enriched("latest", "TRUE")
+
+COMPARED_ENRICHMENTS_SQL = f"""
+SELECT * EXCLUDE (flagship), count(*) FILTER (flagship) AS keep_missing_copies,
+       count(*) FILTER (NOT flagship) AS relational_copies
+FROM (SELECT *, true AS flagship FROM ({ENRICHED_KEEP_MISSING_SQL})
+      UNION ALL SELECT *, false FROM ({ENRICHED_RELATIONAL_SQL}))
+GROUP BY {_ENRICHED_COLUMNS}
+HAVING count(*) FILTER (flagship) <> count(*) FILTER (NOT flagship)"""
+
+_DEVICE = "(CASE WHEN f[69] NOT IN ('\\N', '', '00000000-0000-0000-0000-000000000000') THEN f[69] END)"
+
+CAMPAIGN_DAILY_SQL = _with(_ALL_LINES, _timed("all_lines", "all_timed"), _DIMS) + f"""
+, clicks AS (
+  SELECT CAST(t AS DATE) AS click_date, {_key('f[21]')} AS campaign_id, {_key('f[16]')} AS publisher_id,
+         f[105] = '1' AS is_unique, {_DEVICE} AS device
+  FROM all_timed
+), totals AS (
+  SELECT 'publisher' AS level, click_date, campaign_id, publisher_id, count(*) AS clicks,
+         count(*) FILTER (is_unique) AS unique_clicks, count(DISTINCT device) AS devices
+  FROM clicks GROUP BY click_date, campaign_id, publisher_id
+  UNION ALL
+  SELECT 'campaign', click_date, campaign_id, NULL, count(*), count(*) FILTER (is_unique), count(DISTINCT device)
+  FROM clicks GROUP BY click_date, campaign_id
+  UNION ALL
+  SELECT 'day', click_date, NULL, NULL, count(*), count(*) FILTER (is_unique), count(DISTINCT device)
+  FROM clicks GROUP BY click_date
+)
+SELECT level, click_date, campaign_id, c.name AS campaign_name, publisher_id, p.name AS publisher_name,
+       clicks, unique_clicks, devices
+FROM totals LEFT JOIN latest AS c ON c.lookup = 'campaigns' AND c.id = campaign_id
+LEFT JOIN latest AS p ON p.lookup = 'publishers' AND p.id = publisher_id"""
+
+DEVICE_LAST_CLICK_SQL = _with(_ALL_LINES, _timed("all_lines", "all_timed"), _DIMS) + f"""
+, clicks AS (
+  SELECT {_DEVICE} AS device_id, t, f, count(*) OVER w AS clicks, min(t) OVER w AS first_time,
+         row_number() OVER (PARTITION BY {_DEVICE} ORDER BY t DESC, line DESC) AS place
+  FROM all_timed WHERE t IS NOT NULL AND {_DEVICE} IS NOT NULL WINDOW w AS (PARTITION BY {_DEVICE})
+)
+SELECT device_id, clicks, first_time, t AS last_time, nullif(f[21], '\\N') AS campaign_id, c.name AS campaign_name,
+       nullif(f[16], '\\N') AS publisher_id, p.name AS publisher_name
+FROM clicks LEFT JOIN latest AS c ON c.lookup = 'campaigns' AND c.id = {_key('f[21]')}
+LEFT JOIN latest AS p ON p.lookup = 'publishers' AND p.id = {_key('f[16]')}
+WHERE place = 1"""
+
 ORACLE_SQL: dict[str, str] = {
     "enrich_keep_missing": ENRICHED_KEEP_MISSING_SQL,
     "enrich_valid_only": ENRICHED_VALID_ONLY_SQL,
@@ -467,6 +522,10 @@ ORACLE_SQL: dict[str, str] = {
     "clean_null_marker": NULL_MARKER_SQL,
     "late_filed_clicks": LATE_FILED_SQL,
     "enrich_late_filed": ENRICHED_LATE_FILED_SQL,
+    "enrich_month_range": ENRICHED_JULY_SQL,
+    "compare_enrichments": COMPARED_ENRICHMENTS_SQL,
+    "campaign_daily_report": CAMPAIGN_DAILY_SQL,
+    "device_last_click": DEVICE_LAST_CLICK_SQL,
     "month_folder_profile": MONTH_FOLDER_PROFILE_SQL,
     "repeated_click_lines": REPEATED_LINES_SQL,
     "scan_text": SCAN_TEXT_SQL,

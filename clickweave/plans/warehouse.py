@@ -8,11 +8,12 @@ folder and return the rows as stored.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataclasses import replace
-
 from clickweave.functions.cleaning import int_status, int_value, lenient_timestamp, null_marker, unwrap
 from clickweave.functions.legacy_dates import legacy_lenient_timestamp
 from clickweave.layout import (
@@ -23,8 +24,9 @@ from clickweave.layout import (
     LOOKUP_BY_NAME,
     LOOKUPS,
     MONTH_GLOB,
+    TimeRange,
 )
-from clickweave.operators import quality
+from clickweave.operators import quality, reports
 from clickweave.operators.bucketed import bucketed_left_join
 from clickweave.operators.clicks import (
     accepted_click_fields,
@@ -58,7 +60,7 @@ from clickweave.plans.jobs import (
 )
 from clickweave.plans.manifest_job import enrich_declared, resolve_job
 from clickweave.plans.tables import CLICK_SCHEMA, LineTables
-from clickweave.session import fresh_dir
+from clickweave.session import fresh_dir, store
 from clickweave.sinks.text import pair_text_lines, read_lines, row_text_lines, tsv_lines, write_lines
 from clickweave.sources import dimensions
 from clickweave.sources.fields import field, scan_delimited as _scan_delimited, with_fields
@@ -131,6 +133,36 @@ def enrich_keep_missing_lenient(spark: SparkSession, tables_dir: str) -> DataFra
     return rows
 
 
+def enrich_month_range(
+    spark: SparkSession,
+    tables_dir: str,
+    file_glob: str = "2014/07/*.gz",
+    time_range: TimeRange = TimeRange(dt.datetime(2014, 7, 1), dt.datetime(2014, 8, 1)),
+    drop_malformed: bool = False,
+) -> DataFrame:
+    """The flagship enrichment for any month folder and time range, July 2014 by default.
+
+    A click whose key is neither the marker nor an integer fails the job, or
+    is left out with ``drop_malformed``.  Written as TSV, then returned as stored.
+    """
+    t = LineTables(tables_dir)
+    options = KEEP_MISSING_LENIENT if drop_malformed else KEEP_MISSING
+    df = enrich_month(t.clicks(spark, file_glob), t.exports(spark), options, time_range)
+    return write_tsv_and_reload(df, fresh_dir(spark, "enrich_month_range"))
+
+
+def compare_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the flagship and the relational enrichment hold a different number of times.
+
+    The month's clicks are parsed and stored once for both.
+    """
+    t, lines = _month(spark, tables_dir)
+    clicks = store(accepted_click_fields(lines).select(*CLICK_COLUMNS), "accepted-clicks")
+    lookups = dimensions.load_lookups(t.exports(spark))
+    flagship, relational = (enrich(clicks, lookups, options) for options in (KEEP_MISSING, RELATIONAL))
+    return reports.compare_rows(flagship, relational, "keep_missing_copies", "relational_copies")
+
+
 def enrich_from_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the relational enrichment as declared by the job files in ``job_manifest``.
 
@@ -322,6 +354,23 @@ def repeated_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_click_lines(LineTables(tables_dir).clicks(spark))
 
 
+# -- campaign and device reports ----------------------------------------------
+
+
+def campaign_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks, unique clicks and devices per campaign and publisher, with campaign and day totals."""
+    t = LineTables(tables_dir)
+    lookups = dimensions.load_lookups(t.exports(spark))
+    return reports.campaign_daily_report(t.clicks(spark), lookups["campaigns"], lookups["publishers"])
+
+
+def device_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's last click with its campaign and publisher, to credit an install to an ad."""
+    t = LineTables(tables_dir)
+    layouts = LOOKUP_BY_NAME["campaigns"], LOOKUP_BY_NAME["publishers"]
+    return reports.device_last_click(t.clicks(spark), dimensions.load_lookups(t.exports(spark)), layouts)
+
+
 # -- match reports -----------------------------------------------------------
 
 

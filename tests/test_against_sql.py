@@ -37,6 +37,9 @@ ODD = [
     "repeated_click_lines",
     "match_rate",
     "reject_click_lines",
+    "compare_enrichments",
+    "campaign_daily_report",
+    "device_last_click",
 ]
 
 
