@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +24,8 @@ from clickweave.llm.clusters import Linked, components, connect, in_blocks
 from clickweave.llm.words import by_size, mix, ranges, runs, words_of
 from clickweave.session import store
 
-#: Registers in a band and bands: two sets of similarity 0.85 share no band once in four million pairs.
-ROWS, BANDS = 6, 32
-REGISTERS = ROWS * BANDS
+#: Registers of a sketch, and how often two sets just similar enough may share no band of them.
+REGISTERS, MISSED = 192, 3e-7
 
 #: Base of the registers' exponents.
 BASE = 1.1
@@ -82,6 +82,20 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def banding(similarity: float) -> tuple[int, int]:
+    """Registers in a band, as many as ``MISSED`` allows at this similarity, and the number of bands."""
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 1 - 1e-9) ** rows))
+
+    if similarity <= 0 or bands(1) > REGISTERS:
+        raise ValueError(f"sketches of {REGISTERS} registers can't find sets of similarity {similarity}")
+    rows = 1
+    while (rows + 1) * bands(rows + 1) <= REGISTERS:
+        rows += 1
+    return rows, bands(rows)
+
+
 def may_reach(
     some: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray], similarity: float
 ) -> np.ndarray:
@@ -196,9 +210,10 @@ def _families(sketched: DataFrame, similarity: float) -> DataFrame:
     """(``doc``, ``family``) for documents whose sketches may be similar enough to another's."""
     first = sketched.where("print is not null").groupBy("print").agg(F.min("doc").alias("doc"))
     distinct = sketched.join(first.select("doc"), "doc", "left_semi").select("doc", "n_shingles", "registers")
+    size, bands = banding(similarity)
     pieces = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, F.substring("registers", k * ROWS + 1, F.lit(ROWS))),
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))),
     )
     banded = distinct.select("doc", F.explode(pieces).alias("band"))
     # Copies share many bands; bands with the same documents are compared once.

@@ -24,8 +24,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates(docs)
+    """Keep the document with the smallest id of each group linked by a similarity of 0.8 or more."""
+    found = near_duplicates(docs, per_union=80)
     return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from clickweave.llm import clusters
-from clickweave.llm.near_duplicates import near_duplicates
+from clickweave.llm.near_duplicates import REGISTERS, banding, near_duplicates
 
 
 def plain(rows):
@@ -47,3 +47,15 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in clusters.components(edges).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.5, 0.8, 0.85, 0.95, 1.0])
+def test_bands_miss_hardly_any_pair(similarity):
+    rows, bands = banding(similarity)
+    assert rows * bands <= REGISTERS
+    assert (1 - similarity**rows) ** bands < 1 / 3_000_000
+
+
+def test_similarity_too_low_for_the_sketches():
+    with pytest.raises(ValueError, match="0.01"):
+        banding(0.01)
