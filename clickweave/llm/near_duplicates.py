@@ -2,7 +2,7 @@
 
 1. Every document becomes a sketch: for each of ``REGISTERS`` hash functions the
    smallest value over its shingles, rounded to an exponent.  Documents with
-   equal shingle sets are represented by the smallest id from here on.
+   equal shingle sets are one node from here on.
 2. Sketches are banded.  Documents that share a band are compared by the
    likelihood of their registers; those that may reach the threshold, with five
    standard errors to spare, form families.
@@ -156,9 +156,11 @@ def near_duplicates(
     (the smallest id that links lead to) and ``kept``, true for that one document.
 
     Null texts and texts without words have no shingles and are linked with
-    nothing.  Ids must be integers and unique.  An empty table gives an empty one.
+    nothing.  Ids must be integers.  A repeated row gets the same values each
+    time; of different texts with one id, each is judged by itself.  An empty
+    table gives an empty one.
     """
-    kind = "doc long, n_shingles long, print binary, registers binary"
+    kind = "doc long, version long, n_shingles long, print binary, registers binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
@@ -172,6 +174,7 @@ def near_duplicates(
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc": batch.column("doc"),
+                    "version": batch.column("version"),
                     "n_shingles": pa.array(counts, pa.int64()),
                     "print": pa.array([s.tobytes() if f else None for s, f in zip(sums, filled)], pa.binary()),
                     "registers": pa.array([next(sketches).tobytes() if f else None for f in filled], pa.binary()),
@@ -179,48 +182,64 @@ def near_duplicates(
             )
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    texts = texts.where("doc is not null")
+    texts = texts.where("doc is not null").withColumn("version", F.xxhash64("text"))
     sketched = store(texts.mapInArrow(sketch, kind), "sketches")
-    families = _families(sketched, per_union / 100)
+    nodes = store(_nodes(sketched), "nodes")
+    families = _families(nodes, per_union / 100)
 
-    # Full sets of the families' members only.
-    members = store(families, "families")
+    # Full sets of the families' members only, each from one text.
+    members = store(families.join(nodes.select("node", "doc", "version"), "node"), "families")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text"):
             hashes, offsets = shingles(batch.column("text"), size)
             raw = pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("doc"), raw], names=["family", "doc", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("node"), raw], names=["family", "node", "hashes"])
+
+    # The ids alone are the smaller list to look texts up in, so that fewer texts move.
+    full = texts.join(members.select("doc"), "doc", "left_semi")
+    full = full.join(members, ["doc", "version"]).dropDuplicates(["doc", "version"])
+    full = full.mapInArrow(sets, "family long, node long, hashes binary")
+    links = connect(in_blocks(full, "family", "node"), "family", "node", lambda t: _by_sets(t, per_union))
+
+    grouped = nodes.select("node", "print", "doc", "version").join(components(links), "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    heads = grouped.groupBy("component").agg(F.min(F.struct("doc", "version")).alias("head"))
+    heads = grouped.join(heads, "component").select("print", "head")
+    own = F.struct("doc", "version")
+    out = sketched.drop("registers").join(heads, "print", "left").withColumn("head", F.coalesce("head", own))
+    return out.select(
+        F.col("doc").alias(id_col), "n_shingles", F.col("head.doc").alias("component_id"), (own == F.col("head")).alias("kept")
+    )
 
-    full = texts.join(members, "doc").mapInArrow(sets, "family long, doc long, hashes binary")
-    links = connect(in_blocks(full, "family", "doc"), "family", "doc", lambda t: _by_sets(t, per_union))
-    found = components(links)
 
-    prints = sketched.select("doc", "n_shingles", "print")
-    same = prints.where("print is not null").groupBy("print").agg(F.min("doc").alias("first"))
-    same = same.join(found, F.col("first") == F.col("node"), "left")
-    same = same.select("print", F.coalesce("component", "first").alias("component_id"))
-    out = prints.join(same, "print", "left").withColumn("component_id", F.coalesce("component_id", "doc"))
-    return out.select(
-        F.col("doc").alias(id_col), "n_shingles", "component_id", (F.col("doc") == F.col("component_id")).alias("kept")
+def _nodes(sketched: DataFrame) -> DataFrame:
+    """One row for each distinct shingle set, numbered, with the first text that has it.
+
+    The numbers hold only once the rows are stored.
+    """
+    found = sketched.where("print is not null").groupBy("print").agg(
+        F.min(F.struct("doc", "version")).alias("head"),
+        F.first("n_shingles").alias("n_shingles"),
+        F.first("registers").alias("registers"),
     )
+    return found.select("print", "head.*", "n_shingles", "registers", F.monotonically_increasing_id().alias("node"))
 
 
-def _families(sketched: DataFrame, similarity: float) -> DataFrame:
-    """(``doc``, ``family``) for documents whose sketches may be similar enough to another's."""
-    first = sketched.where("print is not null").groupBy("print").agg(F.min("doc").alias("doc"))
-    distinct = sketched.join(first.select("doc"), "doc", "left_semi").select("doc", "n_shingles", "registers")
+def _families(nodes: DataFrame, similarity: float) -> DataFrame:
+    """(``node``, ``family``) for nodes whose sketches may be similar enough to another's."""
+    distinct = nodes.select("node", "n_shingles", "registers")
     size, bands = banding(similarity)
     pieces = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda k: F.xxhash64(k, F.substring("registers", k * size + 1, F.lit(size))),
     )
-    banded = distinct.select("doc", F.explode(pieces).alias("band"))
-    # Copies share many bands; bands with the same documents are compared once.
-    same = [F.bit_xor(F.xxhash64(F.lit(seed), "doc")).alias(f"docs{seed}") for seed in (1, 2)]
+    banded = distinct.select("node", F.explode(pieces).alias("band"))
+    # Near copies share many bands; bands with the same nodes are compared once.
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"nodes{seed}") for seed in (1, 2)]
     shared = banded.groupBy("band").agg(F.count("*").alias("n"), *same).where("n > 1")
-    shared = shared.groupBy("n", "docs1", "docs2").agg(F.min("band").alias("band")).select("band")
-    rows = banded.join(shared, "band").join(distinct, "doc")
+    shared = shared.groupBy("n", "nodes1", "nodes2").agg(F.min("band").alias("band")).select("band")
+    rows = banded.join(shared, "band").join(distinct, "node")
     spared = similarity - 5 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
     def near(table: pa.Table) -> Linked:
@@ -228,7 +247,7 @@ def _families(sketched: DataFrame, similarity: float) -> DataFrame:
         sizes = table["n_shingles"].to_numpy().astype(float)
         return lambda a, b: may_reach((sketches[a], sizes[a]), (sketches[b], sizes[b]), spared).any(axis=0)
 
-    pairs = connect(in_blocks(rows, "band", "doc"), "band", "doc", near)
+    pairs = connect(in_blocks(rows, "band", "node"), "band", "node", near)
     found = components(pairs)
-    roots = found.select(F.col("component").alias("doc"), F.col("component").alias("family")).distinct()
-    return found.select(F.col("node").alias("doc"), F.col("component").alias("family")).unionByName(roots)
+    roots = found.select(F.col("component").alias("node"), F.col("component").alias("family")).distinct()
+    return found.select("node", F.col("component").alias("family")).unionByName(roots)

@@ -39,6 +39,22 @@ def test_matches_plain_version(spark, texts, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == plain(texts)
 
 
+def test_table_with_every_row_twice(spark):
+    texts = [" ".join(f"{pair}w{k}" for k in range(60)) for pair in range(20)]
+    rows = [(2 * pair + copy, text + " end" * copy) for pair, text in enumerate(texts) for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs.union(docs)).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, got)) == sorted([(i, i - i % 2, i % 2 == 0) for i, _ in rows] * 2)
+
+
+def test_different_texts_with_one_id(spark):
+    first, second = (" ".join(f"{name}{k}" for k in range(50)) for name in "ab")
+    rows = [(1, first), (2, first + " end"), (2, second), (3, second + " end"), (3, second.upper())]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id, r.component_id, r.kept) for r in got)
+    assert found == [(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False), (3, 2, False)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
