@@ -160,6 +160,31 @@ def near_duplicates(
     time; of different texts with one id, each is judged by itself.  An empty
     table gives an empty one.
     """
+    return _judged(docs, id_col, text_col, size, per_union).select(
+        F.col("doc").alias(id_col), "n_shingles", F.col("head.doc").alias("component_id"), "kept"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, per_union: int = 85
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, one for each id and text.
+
+    Different texts with one id are kept or dropped each by itself.
+    """
+    texts = _judged(docs, id_col, text_col, size, per_union).groupBy("doc", "version")
+    texts = texts.agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    changed = store(texts.where("n > 1 or not kept"), "changed")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"))
+    # Most ids have one text that stays; only the others' texts are sorted out one by one.
+    same = rows.join(changed.select("doc"), "doc", "left_anti")
+    rest = rows.join(changed.select("doc"), "doc", "left_semi")
+    rest = rest.join(changed.where("not kept"), ["doc", "version"], "left_anti").dropDuplicates(["doc", "version"])
+    return same.select("row.*").unionByName(rest.select("row.*"))
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, size: int, per_union: int) -> DataFrame:
+    """``doc``, ``version`` (a hash of the text), ``n_shingles``, ``head`` (the text kept of its group) and ``kept`` of each row."""
     kind = "doc long, version long, n_shingles long, print binary, registers binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,9 +233,7 @@ def near_duplicates(
     heads = grouped.join(heads, "component").select("print", "head")
     own = F.struct("doc", "version")
     out = sketched.drop("registers").join(heads, "print", "left").withColumn("head", F.coalesce("head", own))
-    return out.select(
-        F.col("doc").alias(id_col), "n_shingles", F.col("head.doc").alias("component_id"), (own == F.col("head")).alias("kept")
-    )
+    return out.select("doc", "version", "n_shingles", "head", (own == F.col("head")).alias("kept"))
 
 
 def _nodes(sketched: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import language, packing, substrings
+from clickweave.llm import language, near_duplicates, packing, substrings
 from clickweave.llm.encoding import tokenizer_path
-from clickweave.llm.near_duplicates import near_duplicates
 from clickweave.session import store
 
 
@@ -24,9 +23,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by a similarity of 0.8 or more."""
-    found = near_duplicates(docs, per_union=80)
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group linked by a similarity of 0.8 or more, once."""
+    return near_duplicates.drop_near_duplicates(docs, per_union=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

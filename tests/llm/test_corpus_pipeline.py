@@ -23,3 +23,10 @@ def test_similarity_of_four_fifths_is_a_near_duplicate(spark):
     docs = table(spark, [(1, " ".join(base), "en"), (2, near, "en"), (3, other, "en")])
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_repeated_rows_and_ids(spark):
+    first, second, third = (" ".join(words(name, 50)) for name in "abc")
+    rows = [(1, first, "en"), (2, first + " end", "en"), (2, second, "en"), (3, third, "en"), (3, third, "en"), (4, None, "en")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, first), (2, second), (3, third), (4, "")]
