@@ -16,8 +16,14 @@ from clickweave.session import store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; texts without any letters go."""
-    predicted = language.identify(docs, language.fit(docs))
+    """Set ``lang`` to the language of the text; texts without any letters go.
+
+    Without a labelled text to learn from, ``lang`` stays as it is.
+    """
+    model = language.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.identify(docs, model)
     kept = predicted.where("lang_pred != 'und'").withColumn("lang", F.col("lang_pred"))
     return kept.select(docs.columns)
 

@@ -30,3 +30,9 @@ def test_repeated_rows_and_ids(spark):
     rows = [(1, first, "en"), (2, first + " end", "en"), (2, second, "en"), (3, third, "en"), (3, third, "en"), (4, None, "en")]
     kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), "").collect()
     assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, first), (2, second), (3, third), (4, "")]
+
+
+def test_texts_stay_without_any_language_label(spark):
+    docs = table(spark, [(1, "some text", None), (2, "été", None), (3, "12 .. !", None), (4, None, None)])
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
