@@ -15,8 +15,8 @@ from clickweave.llm.words import by_size, extended, plain_strings
 #: Lengths of the n-grams, and the number of hash buckets for each length.
 ORDERS, BUCKETS = (1, 2, 3), 1 << 15
 
-#: Labelled rows that a model is fitted on at most, and characters read of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 20_000, 2_000
+#: Labelled rows that a model is fitted on at most, about.
+SAMPLE_ROWS = 20_000
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
@@ -62,7 +62,7 @@ class Model:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", rows: int = SAMPLE_ROWS) -> Model | None:
-    """Fit on a random sample of at most about ``rows`` labelled rows; None without any.
+    """Fit on the whole texts of at most about ``rows`` random labelled rows; None without any.
 
     Rows whose text or label is null are left out.  The sample is drawn by a
     hash of the text, so it does not depend on how the table is partitioned;
@@ -71,7 +71,6 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", ro
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
     share = min(1.0, rows / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    picked = picked.withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

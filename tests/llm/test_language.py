@@ -20,3 +20,10 @@ def test_no_labels(spark):
     assert fit(rows) is None
     assert identify(rows, None).first().lang_pred == "und"
     assert identify(rows.limit(0), None).count() == 0
+
+
+def test_fit_reads_whole_texts(spark):
+    rows = [("12 " * 1000 + letters * 200, label) for letters, label in (("abc ", "x"), ("def ", "y"))]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify(spark.createDataFrame([("abc abc",), ("def def",)], "text string"), model).collect()
+    assert [r.lang_pred for r in found] == ["x", "y"]
