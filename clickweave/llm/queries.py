@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import ans, byte_bpe, language, packing, search, substrings, token_counts, warc
+from clickweave.llm import ans, byte_bpe, centroids, language, packing, search, substrings, token_counts, vector_codes, warc
 from clickweave.llm.encoding import ranked, tokenizer_path
+from clickweave.llm.integer_vectors import add_group_sum
+from clickweave.llm.line_rules import apply_rules
 from clickweave.llm.near_duplicates import near_duplicates
 from clickweave.llm.vectors import similar_vectors
 from clickweave.llm.words import by_size
-from clickweave.session import fresh_dir
+from clickweave.session import fresh_dir, store
 
 #: Input text that one task of an ordered write handles, about.
 TASK_BYTES = 32 << 20
@@ -113,3 +115,39 @@ def write_token_files(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace all embeddings by codes of four bytes, with their errors and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    books = vector_codes.fit(vectors)
+    coded = store(vector_codes.encode(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    return add_group_sum(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality measures of all documents, and whether they pass the line and document rules."""
+    judged = apply_rules(_documents(spark, tables).select("doc_id", "text"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def cluster_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all embeddings into 40 clusters, with distances, their sums and a digest of each centroid."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    middles = centroids.fit(vectors, dimensions=64, clusters=40, rounds=5, seed="2:")
+    found = store(centroids.assign(vectors, middles).select("vec_id", "cluster", "distance"), "clusters")
+    sums = {r[0]: r[1] for r in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    rows = [(i, s, sum(sums.values()), _digest(middles[i])) for i, s in sums.items()]
+    totals = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def _digest(integers: np.ndarray) -> str:
+    """SHA-256 of the integers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, integers.ravel().tolist())).encode()).hexdigest()
