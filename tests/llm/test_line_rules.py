@@ -33,7 +33,7 @@ def test_measures_match_plain_version(spark, texts, scratch):
 
 
 NAVIGATION = "Home | About us | Products | News | Contact | Imprint"
-STORY = " ".join(f"In year {k} the ferry carried {k * 7} people." for k in range(20))
+STORY = " ".join(f"Boat{k} carried {k * 7} people{k} home{k}." for k in range(20))
 
 
 @pytest.mark.parametrize(
