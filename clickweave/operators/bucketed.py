@@ -2,11 +2,11 @@
 
 Both sides are written once as bucketed tables with equal bucket counts;
 the join then reads matching buckets side by side with no exchange.  A hot
-key would put all its facts in one bucket, so the bucket key carries a
-salt: keys holding at least ``hot_share`` of the facts get about as many
-salt values as they fill buckets (one counting pass finds them), other keys
-salt 0.  Only the hot keys' lookup rows are stored once per salt value; the
-fact side is not copied.
+key would put all its facts in one bucket, so rows are bucketed by the key
+and a piece number: a key that fills more than one average bucket is dealt
+over as many pieces as it fills (one counting pass finds such keys), and
+facts without a key, which never match, over all buckets.  Only the hot
+keys' lookup rows are stored once per piece; the fact side is not copied.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.enrich import salt_map, find_hot_keys
+from clickweave.operators.skew import copy_lookup, deal_facts, default_partitions, find_hot_keys
 from clickweave.session import store
 
 
@@ -39,29 +39,6 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
     return df.sparkSession.table(table)
 
 
-def store_facts(
-    facts: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int
-) -> DataFrame:
-    """Store facts bucketed on ``(key, salt)``; hot keys spread over their salt values.
-
-    ``__row`` is a number of each row's own, stored with it.
-    """
-    n = F.try_element_at(salt_map(salts), F.col(key)) if salts else F.lit(None).cast("int")
-    salt = F.coalesce(F.pmod(F.col("__row"), n.cast("long")), F.lit(0)).cast("int")
-    return write_bucketed(facts.withColumn("__salt", salt).drop("__row"), table, path, [key, "__salt"], buckets)
-
-
-def store_lookup(lookup: DataFrame, key: str, salts: dict[int, int], table: str, path: str, buckets: int) -> DataFrame:
-    """Store a lookup bucketed on ``(key, salt)``, hot keys' rows once per salt value."""
-    if salts:
-        n = F.try_element_at(salt_map(salts), F.col(key))
-        pieces = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
-    else:
-        pieces = F.array(F.lit(0))
-    salted = lookup.select("*", F.explode(pieces).alias("__salt"))
-    return write_bucketed(salted, table, path, [key, "__salt"], buckets)
-
-
 def join_stored(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join two stored bucketed tables on ``(key, salt)`` by merging buckets."""
     lk = lookup.hint("merge")
@@ -70,27 +47,26 @@ def join_stored(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def bucketed_left_join(
-    spark: SparkSession,
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    folder: str,
-    *,
-    buckets: int | None = None,
-    hot_share: float = 0.01,
-    max_salts: int = 1024,
+    spark: SparkSession, facts: DataFrame, lookup: DataFrame, key: str, folder: str, *, buckets: int | None = None
 ) -> DataFrame:
     """Store both sides bucketed on ``key`` under ``folder`` and left-join them there.
 
-    ``facts`` and ``lookup`` must both carry ``key``; NULL keys never match
-    and stay in the result with NULL lookup columns.  ``buckets`` defaults to
-    the session's shuffle partitions, which are sized to the data.
+    ``facts`` and ``lookup`` must both carry ``key``, an integer; facts with a
+    NULL key stay in the result with NULL lookup columns.  ``buckets`` defaults
+    to the session's shuffle partitions, which are sized to the data.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or default_partitions(facts)
     tag = uuid.uuid4().hex[:12]
+    # Stored, a number of each row's own stays the same when a task runs again.
     staged = store(facts.withColumn("__row", F.xxhash64(F.monotonically_increasing_id())), "bucketed-facts")
-    # Salts fill buckets, so a hot key gets about as many as it fills.
-    salts = find_hot_keys(staged, {"k": key}, hot_share, max_salts, partitions=buckets)["k"]
-    f = store_facts(staged, key, salts, f"bucketed_facts_{tag}", f"{folder}/facts", buckets)
-    d = store_lookup(lookup, key, salts, f"bucketed_lookup_{tag}", f"{folder}/lookup", buckets)
-    return join_stored(f, d, key)
+    hot = find_hot_keys(staged, {"facts": key}, buckets).get("facts")
+    piece = F.when(F.col(key).isNull(), F.pmod("__row", F.lit(buckets))).otherwise(0).cast("int")
+    dealt, copied = staged.withColumn("__salt", piece), lookup.withColumn("__salt", F.lit(0))
+    if hot is not None:
+        dealt = deal_facts(dealt, key, hot, F.col("__row"), "__piece")
+        dealt = dealt.withColumn("__salt", F.greatest("__salt", "__piece")).drop("__piece")
+        copied = copy_lookup(lookup, key, hot, "__salt")
+    keys = [key, "__salt"]
+    stored_facts = write_bucketed(dealt.drop("__row"), f"bucketed_facts_{tag}", f"{folder}/facts", keys, buckets)
+    stored_lookup = write_bucketed(copied, f"bucketed_lookup_{tag}", f"{folder}/lookup", keys, buckets)
+    return join_stored(stored_facts, stored_lookup, key)

@@ -21,7 +21,6 @@ The strategy never changes the rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import ENRICHED_COLUMNS, LOOKUPS, LookupLayout
 from clickweave.operators.lookups import latest_per_id
+from clickweave.operators.skew import copy_lookup, deal_facts, find_hot_keys
 from clickweave.session import store
 
 STRATEGIES = ("auto", "broadcast", "merge", "shuffle_hash")
@@ -49,11 +49,10 @@ _ROW_OVERHEAD = 48
 class EnrichOptions:
     """How ``enrich`` joins and which facts it keeps (see the module docstring).
 
-    ``hot_share``: in shuffled joins, keys carried by at least this share of
-    the facts are salted: each is split into about as many pieces as it
-    holds average shuffle partitions' worth of facts (at most ``salts``),
-    and its lookup rows are copied once per piece; ``None`` leaves skew to
-    adaptive execution alone.
+    ``split_hot_keys``: in shuffled joins, a key that fills more than one
+    average shuffle partition is split into about as many pieces as it fills,
+    and its lookup rows are copied once per piece; without it, skew is left
+    to adaptive execution alone.
     """
 
     strategy: str = "auto"
@@ -61,8 +60,7 @@ class EnrichOptions:
     malformed: str = "error"
     duplicates: str = "last"
     broadcast_limit_bytes: int | None = None
-    hot_share: float | None = 0.001
-    salts: int = 4096
+    split_hot_keys: bool = True
 
     def __post_init__(self) -> None:
         if self.strategy not in STRATEGIES:
@@ -73,10 +71,6 @@ class EnrichOptions:
             raise ValueError(f"malformed must be 'error', 'drop' or 'unmatched', got {self.malformed!r}")
         if self.duplicates not in ("last", "all"):
             raise ValueError(f"duplicates must be 'last' or 'all', got {self.duplicates!r}")
-        if self.hot_share is not None and not 0.0 < self.hot_share <= 1.0:
-            raise ValueError(f"hot_share must be in (0, 1], got {self.hot_share!r}")
-        if self.salts < 1:
-            raise ValueError(f"salts must be at least 1, got {self.salts!r}")
 
 
 # The four policies of the month jobs.
@@ -151,55 +145,6 @@ def stage_facts(df: DataFrame, label: str = "enrich-facts") -> DataFrame:
     return store(df, label)
 
 
-def find_hot_keys(
-    facts: DataFrame,
-    key_columns: Mapping[str, str],
-    share: float,
-    max_salts: int,
-    partitions: int | None = None,
-) -> dict[str, dict[int, int]]:
-    """Key values carried by at least ``share`` of the facts, with a salt count each.
-
-    One aggregation over the key columns, partial in every task; at most
-    ``1 / share`` values per lookup can qualify, so the result is bounded.
-    A key gets enough salts for each piece to hold about one average
-    partition of facts (``partitions`` defaults to the shuffle partitions),
-    between 2 and ``max_salts``.
-    """
-    if not key_columns:
-        return {}
-    total = facts.count()
-    floor = max(2, math.ceil(total * share))
-    if partitions is None:
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    per_partition = max(1, math.ceil(total / max(1, partitions)))
-    pairs = F.array(*[F.struct(F.lit(name).alias("lookup"), F.col(col).alias("k")) for name, col in key_columns.items()])
-    hot = (
-        facts.select(F.inline(pairs))
-        .where(F.col("k").isNotNull())
-        .groupBy("lookup", "k")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= floor)
-        .collect()
-    )
-    out: dict[str, dict[int, int]] = {name: {} for name in key_columns}
-    for r in hot:
-        out[r["lookup"]][int(r["k"])] = min(max_salts, max(2, math.ceil(r["n"] / per_partition)))
-    return out
-
-
-def salt_map(salts: dict[int, int]) -> Column:
-    """A literal map from each hot key to its number of salts."""
-    return F.create_map(*[F.lit(x) for k, n in sorted(salts.items()) for x in (k, n)])
-
-
-def _salted(dim: DataFrame, id_col: str, salts: dict[int, int]) -> DataFrame:
-    """Lookup rows of hot IDs copied once per salt value; other rows get salt 0."""
-    n = F.try_element_at(salt_map(salts), F.col(id_col).cast("int"))
-    pieces = F.when(n.isNotNull(), F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))
-    return dim.select("*", F.explode(pieces).alias("__dim_salt"))
-
-
 def enrich(
     facts: DataFrame,
     lookups: Mapping[str, DataFrame],
@@ -213,12 +158,13 @@ def enrich(
     missing marker as text or NULL) plus any payload columns.  ``lookups``
     maps each layout's ``lookup`` to a DataFrame ``line_no, id, name``.
     Keys match IDs by integer value and are output as written; the marker
-    becomes NULL in the output.
+    becomes NULL in the output.  All lookups call their columns ``id`` and
+    ``name``; each is joined under its own alias, which tells them apart.
 
     Two small jobs may run before the result is returned: the size check of
     the lookups (``auto``), and, when some lookup is shuffled and
-    ``hot_share`` is set, the staging of the facts in the shared folder with
-    one count of their hot keys.
+    ``split_hot_keys`` is set, the staging of the facts in the shared folder
+    with one count of their hot keys.
     """
     spark = facts.sparkSession
     df = facts
@@ -265,51 +211,43 @@ def enrich(
         dims[lk.lookup] = dim.select("id", "name")
 
     shuffled = [lk for lk in layouts if strategies[lk.lookup] != "broadcast"]
-    hot: dict[str, list[int]] = {}
+    hot: dict[str, DataFrame] = {}
     if shuffled:
-        staged = options.hot_share is not None and options.salts > 1 and not df.isStreaming
+        staged = options.split_hot_keys and not df.isStreaming
         # Stored with the rows, a number of their own parts equal rows too and
         # stays the same when a task runs again.
         own = [F.monotonically_increasing_id()] if staged else [F.col(c) for c in facts.columns]
         df = df.select("*", F.xxhash64(*own).alias("__row_hash"))
         if staged:
             df = stage_facts(df)
-            hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled}, options.hot_share, options.salts)
+            hot = find_hot_keys(df, {lk.lookup: keys[lk.lookup] for lk in shuffled})
 
     # Shuffled joins first, while rows are narrow; broadcast joins add
-    # their names afterwards without moving rows.  Helper columns carry
-    # per-lookup names and are left out by the final projection.
-    ordered = sorted(layouts, key=lambda lk: strategies[lk.lookup] == "broadcast")
-    for lk in ordered:
-        key = keys[lk.lookup]
-        id_col = f"__id_{lk.lookup}"
-        dim = dims[lk.lookup].select(F.col("id").alias(id_col), F.col("name").alias(lk.name_column))
-        strategy = strategies[lk.lookup]
+    # their names afterwards without moving rows.
+    df = df.alias("facts")
+    for lk in sorted(layouts, key=lambda lk: strategies[lk.lookup] == "broadcast"):
+        key, strategy, dim = keys[lk.lookup], strategies[lk.lookup], dims[lk.lookup]
+        same = F.col(f"{lk.lookup}.id") == F.col(f"facts.{key}")
         if strategy == "broadcast":
-            df = df.join(F.broadcast(dim), df[key] == dim[id_col], "left")
+            df = df.join(F.broadcast(dim).alias(lk.lookup), same, "left")
             continue
-        spread = f"__spread_{lk.lookup}"
-        dim = dim.select(F.col(id_col).cast("long").alias(id_col), lk.name_column)
-        hot_salts = hot.get(lk.lookup, {})
-        if hot_salts:
-            # A hot key's facts spread over its salts; only its lookup rows
-            # are copied, once per salt.
-            n = F.try_element_at(salt_map(hot_salts), F.col(key))
-            salt = F.coalesce(F.pmod(F.col("__row_hash"), n.cast("long")), F.lit(0))
-            df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread), salt.cast("int").alias("__salt"))
-            dim = _salted(dim, id_col, hot_salts).hint(strategy)
-            cond = (df[spread] == dim[id_col]) & (df["__salt"] == dim["__dim_salt"])
-            df = df.join(dim, cond, "left").drop("__salt", "__dim_salt")
-        else:
-            df = df.select("*", _spread_key(F.col(key), F.col("__row_hash")).alias(spread))
-            dim = dim.hint(strategy)
-            df = df.join(dim, df[spread] == dim[id_col], "left")
-
+        spread, salt = f"__spread_{lk.lookup}", f"__salt_{lk.lookup}"
+        df = df.select("*", _spread_key(F.col(f"facts.{key}"), F.col("__row_hash")).alias(spread))
+        same = F.col(f"{lk.lookup}.id").cast("long") == F.col(spread)
+        if lk.lookup in hot:
+            df = deal_facts(df, f"facts.{key}", hot[lk.lookup], F.col("__row_hash"), salt)
+            dim = copy_lookup(dim, "id", hot[lk.lookup], "__dim_salt")
+            same = same & (F.col(salt) == F.col(f"{lk.lookup}.__dim_salt"))
+        df = df.join(dim.hint(strategy).alias(lk.lookup), same, "left")
+
+    names = {lk.name_column: F.col(f"{lk.lookup}.name") for lk in layouts}
+    texts = {name for name, kind in facts.dtypes if kind == "string"}
     out = []
-    texts = {name for name, kind in df.dtypes if kind == "string"}
     for c in output_columns:
-        if c in {lk.name_column for lk in layouts} or c not in texts:
-            out.append(F.col(c))
+        if c in names:
+            out.append(names[c].alias(c))
+        elif c in texts:
+            out.append(F.nullif(F.col(f"facts.{c}"), F.lit(NULL_MARKER)).alias(c))
         else:
-            out.append(F.nullif(F.col(c), F.lit(NULL_MARKER)).alias(c))
+            out.append(F.col(f"facts.{c}"))
     return df.select(*out)

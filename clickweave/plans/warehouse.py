@@ -44,9 +44,7 @@ from clickweave.operators.enrich import (
     RELATIONAL,
     VALID_ONLY,
     EnrichOptions,
-    broadcast_limit,
     enrich,
-    measure_lookups,
 )
 from clickweave.operators.lookups import dedup_dimension as _dedup_dimension
 from clickweave.operators.lookups import duplicate_lookup_ids as _duplicate_lookup_ids
@@ -486,36 +484,17 @@ def project_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_qualified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-key June 2014 clicks with campaign and publisher names picked by qualified column.
 
-    Both lookups name their columns ``ID`` and ``NAME``; aliases tell them
-    apart after the joins.  Every matching line joins, so repeated IDs
-    multiply rows.  Lookups are broadcast when their measured size allows.
+    Both lookups name their columns ``id`` and ``name``; their aliases tell them
+    apart after the joins.  Every matching line joins, so repeated IDs multiply
+    rows.  The joins are those of the enrichment: broadcast when the measured
+    size allows, else shuffled with hot keys split.
     """
     t, lines = _month(spark, tables_dir)
-    clicks = accepted_click_fields(lines).where(valid_keys([lk.key_column for lk in LOOKUPS]))
-    clicks = clicks.select(
-        "site_id", "campaign_id", "publisher_id",
-        int_value("campaign_id").alias("campaign_key"), int_value("publisher_id").alias("publisher_key"),
-    ).alias("c")
-    ex = t.exports(spark)
-    sides = {}
-    for lookup in ("campaigns", "publishers"):
-        layout = LOOKUP_BY_NAME[lookup]
-        sides[lookup] = dimensions.load_lookup(ex[layout.export], layout).select(
-            F.col("id").alias("ID"), F.col("name").alias("NAME")
-        )
-    sizes = measure_lookups({k: v.select(F.col("NAME").alias("name")) for k, v in sides.items()})
-    limit = broadcast_limit(spark, KEEP_MISSING)
-    camp, pub = (F.broadcast(sides[k]) if sizes[k] <= limit else sides[k] for k in ("campaigns", "publishers"))
-    joined = clicks.join(camp.alias("camp"), F.col("c.campaign_key") == F.col("camp.ID"), "left").join(
-        pub.alias("pub"), F.col("c.publisher_key") == F.col("pub.ID"), "left"
-    )
-    return joined.select(
-        F.nullif(F.col("c.site_id"), F.lit("\\N")).alias("site_id"),
-        F.col("c.campaign_id").alias("campaign_id"),
-        F.col("camp.NAME").alias("campaign_name"),
-        F.col("c.publisher_id").alias("publisher_id"),
-        F.col("pub.NAME").alias("publisher_name"),
-    )
+    clicks = accepted_click_fields(lines).where(valid_keys([lk.key_column for lk in LOOKUPS])).select(*CLICK_COLUMNS)
+    layouts = LOOKUP_BY_NAME["campaigns"], LOOKUP_BY_NAME["publishers"]
+    lookups = {lk.lookup: dimensions.load_lookup(t.export(spark, lk.export), lk) for lk in layouts}
+    columns = ("site_id", "campaign_id", "campaign_name", "publisher_id", "publisher_name")
+    return enrich(clicks, lookups, RELATIONAL, layouts, columns)
 
 
 def _campaign_join(spark: SparkSession, tables_dir: str, options: EnrichOptions) -> DataFrame:

@@ -1,5 +1,6 @@
 """Laws between the jobs: strategies agree, policies nest, partitioning does not matter."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 
@@ -10,6 +11,7 @@ from clickweave.layout import LOOKUPS, MONTH_GLOB
 from clickweave.operators.clicks import accepted_click_fields, valid_keys
 from clickweave.operators.enrich import KEEP_MISSING, KEEP_MISSING_ALL_MATCHES, RELATIONAL, VALID_ONLY
 from clickweave.operators.lookups import dedup_dimension
+from clickweave.operators.skew import find_hot_keys
 from clickweave.plans.jobs import enrich_month
 from clickweave.plans.tables import LineTables
 from clickweave.sources.dimensions import load_dimension
@@ -81,26 +83,25 @@ def test_dedup_does_not_depend_on_partitioning(spark, month):
 def test_hot_keys_are_salted_without_changing_rows(spark, month):
     lines, ex = month
     base = bag(enrich_month(lines, ex, replace(KEEP_MISSING, strategy="broadcast")))
-    salted = enrich_month(lines, ex, replace(KEEP_MISSING, broadcast_limit_bytes=0, hot_share=0.05, salts=4))
+    salted = enrich_month(lines, ex, replace(KEEP_MISSING, broadcast_limit_bytes=0))
     assert "__salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert bag(salted) == base
     rel = bag(enrich_month(lines, ex, replace(RELATIONAL, strategy="broadcast")))
-    assert bag(enrich_month(lines, ex, replace(RELATIONAL, broadcast_limit_bytes=0, hot_share=0.05, salts=4))) == rel
+    assert bag(enrich_month(lines, ex, replace(RELATIONAL, broadcast_limit_bytes=0))) == rel
 
 
-def test_salt_counts_follow_key_weight(spark):
-    from clickweave.operators.enrich import find_hot_keys
-
-    # Made-up keys: key 1 carries most rows, key 2 a few, key 3 one.
-    rows = [(1,)] * 800 + [(2,)] * 150 + [(3,)] + [(None,)] * 49
-    facts = spark.createDataFrame(rows, "k int")
-    hot = find_hot_keys(facts, {"x": "k"}, share=0.1, max_salts=1000)["x"]
-    assert set(hot) == {1, 2}
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_partition = -(-1000 // partitions)
-    assert hot[1] == max(2, -(-800 // per_partition))
-    assert hot[2] == max(2, -(-150 // per_partition))
-    assert find_hot_keys(facts, {"x": "k"}, share=0.1, max_salts=3)["x"][1] == 3
+@pytest.mark.parametrize("partitions", [4, 100, 1000, 5000])
+def test_keys_are_split_once_they_fill_more_than_a_partition(spark, partitions):
+    # Made-up keys with different weights; missing keys are the heaviest.
+    weights = {1: 8000, 2: 90, 3: 10, 4: 9, 5: 1, None: 11890}
+    facts = spark.createDataFrame([(k,) for k, n in weights.items() for _ in range(n)], "k int")
+    found = find_hot_keys(facts, {"x": "k", "same": "k"}, partitions)
+    average = sum(weights.values()) / partitions
+    want = {k: math.ceil(n / average) for k, n in weights.items() if k and n > average}
+    assert set(found) == ({"x", "same"} if want else set())
+    for hot in found.values():
+        assert {r.hot_key: r.pieces for r in hot.collect()} == want
+        assert hot.count() < partitions
 
 
 def test_many_salts_keep_every_match(spark):
@@ -116,7 +117,7 @@ def test_many_salts_keep_every_match(spark):
     lookup = spark.createDataFrame(
         [(1, 7, '"seven"'), (2, 7, '"seven again"'), (3, 8, '"eight"')], "line_no long, id int, name string"
     )
-    opts = replace(RELATIONAL, missing="keep", broadcast_limit_bytes=0, hot_share=0.1)
+    opts = replace(RELATIONAL, missing="keep", broadcast_limit_bytes=0)
     out = enrich(facts, {"campaigns": lookup}, opts, (campaigns,), ("site_id", "campaign_id", "campaign_name"))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "__dim_salt" in plan

@@ -53,7 +53,11 @@ def test_auto_strategy_shuffles_when_limit_is_exceeded(spark, sf0001):
     opts = replace(KEEP_MISSING, broadcast_limit_bytes=0)
     df = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), opts)
     assert "Join LeftOuter" in optimized_text(df)
-    assert "broadcast" not in optimized_text(df).lower().replace("broadcastjoinhint", "")
+    # Only the short tables of hot keys are broadcast, no lookup.
+    text = optimized_text(df).lower()
+    assert text.count("strategy=broadcast") == text.count(" = hot_key#") > 0
+    plain = enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), replace(opts, split_hot_keys=False))
+    assert "broadcast" not in optimized_text(plain).lower().replace("broadcastjoinhint", "")
 
 
 def test_relational_plan_uses_merge_joins(spark, sf0001):

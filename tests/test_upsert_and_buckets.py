@@ -57,7 +57,7 @@ def test_bucketed_join_has_no_exchange(spark, scratch):
         "site_id string, campaign_id string, campaign_key int",
     )
     lookup = spark.createDataFrame([(7, "a"), (8, "b"), (8, "b2")], "campaign_key int, campaign_name string")
-    joined = bucketed_left_join(spark, facts, lookup, "campaign_key", f"{scratch}/b", buckets=4, hot_share=0.2)
+    joined = bucketed_left_join(spark, facts, lookup, "campaign_key", f"{scratch}/b", buckets=4)
     got = Counter((r["site_id"], r["campaign_name"]) for r in joined.collect())
     assert got == Counter({("s1", "a"): 1, ("s2", "a"): 1, ("s3", "b"): 1, ("s3", "b2"): 1, ("s4", None): 1, ("hot", "a"): 50})
     plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -67,3 +67,18 @@ def test_bucketed_join_has_no_exchange(spark, scratch):
     # The hot campaign 7 is stored once per salt value, the others once.
     copies = {r["campaign_key"]: r["n"] for r in stored_lookup.groupBy("campaign_key").count().withColumnRenamed("count", "n").collect()}
     assert copies[7] >= 2 and copies[8] == 2
+
+
+def test_keys_of_many_sizes_fill_buckets_evenly(spark, scratch):
+    """In 100 buckets a key with 9% of the clicks is split, and so are clicks without a key."""
+    # Made-up clicks: five heavy campaigns, a third without a campaign, the rest spread thin.
+    n = F.col("id")
+    key = F.when(n % 100 < 45, n % 5).when(n % 3 == 0, None).otherwise(10 + n % 5000).cast("int")
+    facts = spark.range(100_000).select(key.alias("k"), n.alias("v"))
+    lookup = spark.range(5010).select(F.col("id").cast("int").alias("k"), F.col("id").cast("string").alias("name"))
+    joined = bucketed_left_join(spark, facts, lookup, "k", f"{scratch}/b", buckets=100)
+    assert joined.where("name = k or k is null and name is null").count() == joined.count() == 100_000
+    stored = spark.read.parquet(f"{scratch}/b/facts")
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 6 * 1000
+    assert spark.read.parquet(f"{scratch}/b/lookup").count() < 5010 + 100
