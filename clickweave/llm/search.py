@@ -1,16 +1,19 @@
 """Exact top-k search by BM25: an inverted index per shard with block-max pruning.
 
-Documents are dealt into shards.  A task indexes its shard and then answers the
-queries as they stream by, so neither all documents nor all queries are ever in
-one place.  For each block of documents the index knows the most that a term can
-add to a score; blocks are scored from the highest bound down, until no bound
-reaches the k-th best score found.  Scores use the statistics of the whole
-collection, so the shards' results merge exactly.
+Documents are dealt into shards.  Queries are taken in portions of a fixed size,
+each sent to every machine once; a task indexes one shard after another and answers
+the portion from it.  So neither all documents nor all queries are ever in one place.
+For each block of documents the index knows the most that a term can add to a score;
+blocks are scored from the highest bound down, until no bound reaches the k-th best
+score found, in this shard or an earlier one of the task.  Scores use the statistics
+of the whole collection, so the tasks' results merge exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,12 @@ from pyspark.sql import functions as F
 from clickweave.llm.words import by_size, ranges, words_of
 from clickweave.session import store
 
-#: The usual parameters of BM25, documents in a block, and text bytes in a shard.
+#: The usual parameters of BM25, and documents in a block.
 K1, B = 1.2, 0.75
-BLOCK, SHARD_BYTES = 64, 16 << 20
+BLOCK = 64
+
+#: Bytes of term hashes in a shard and in a portion of the queries, about.
+SHARD_BYTES, PORTION_BYTES = 8 << 20, 8 << 20
 
 _ROW = "id long, length long, terms binary, counts binary"
 
@@ -74,8 +80,8 @@ class Index:
         self.terms, self.first = np.unique(heads, return_index=True)
         self.last = np.append(self.first[1:], len(heads))
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents with a positive score; ties go to smaller ids."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the best ``k`` documents with a positive score of ``least`` or more; ties go to smaller ids."""
         if not len(self.terms):
             return self.ids[:0], np.zeros(0)
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
@@ -84,9 +90,10 @@ class Index:
         entries = ranges(self.first[at], self.last[at])
         weight = np.repeat(weights, self.last[at] - self.first[at])
         blocks = self.block[entries]
-        bound = np.bincount(blocks, weight * self.highest[entries], minlength=len(self.ids) // BLOCK + 1)
+        bound = np.bincount(blocks, weight * self.highest[entries], minlength=len(self.ids) // BLOCK + 1) * (1 + 1e-12)
         order = np.argsort(-bound, kind="stable")
-        rank = np.empty(len(order), np.int64)
+        order = order[: np.searchsorted(-bound[order], -least, "right")]  # the other blocks can't reach ``least``
+        rank = np.full(len(bound), len(order))
         rank[order] = np.arange(len(order))
         sequence = np.argsort(rank[blocks], kind="stable")
         entries, weight = entries[sequence], weight[sequence]
@@ -94,7 +101,7 @@ class Index:
         best, scores = np.zeros(0, np.int64), np.zeros(0)
         done, step = 0, 4
         while done < len(order) and bound[order[done]] > 0:
-            if len(scores) == k and bound[order[done]] * (1 + 1e-12) < scores[-1]:
+            if len(scores) == k and bound[order[done]] < scores[-1]:
                 break
             part = slice(cuts[done], cuts[min(done + step, len(order))])
             posts = ranges(self.begin[entries[part]], self.end[entries[part]])
@@ -109,6 +116,37 @@ class Index:
         return self.ids[best], scores
 
 
+@dataclass
+class Portion:
+    """Some of the queries: query ``i`` has the terms ``offsets[i]`` to ``offsets[i + 1]`` and their weights."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Portion:
+        q = rows["q"].combine_chunks()
+        if isinstance(q, pa.ChunkedArray):
+            q = pa.concat_arrays(q.chunks) if q.num_chunks else pa.array([], q.type)
+        values = q.flatten()
+        return cls(
+            rows["id"].to_numpy(), q.offsets.to_numpy() - q.offsets[0].as_py() if len(q) else np.zeros(1, np.int64),
+            values.field("term").to_numpy(), values.field("w").to_numpy(),
+        )
+
+    def ask(self, index: Index, k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Merge the index's best documents for each query into ``best``."""
+        for i, (ids, scores) in enumerate(best):
+            own = slice(self.offsets[i], self.offsets[i + 1])
+            more = index.top(self.terms[own], self.weights[own], k, scores[-1] if len(scores) == k else 0.0)
+            if len(more[0]):
+                ids, scores = np.concatenate([ids, more[0]]), np.concatenate([scores, more[1]])
+                keep = np.lexsort((ids, -scores))[:k]
+                best[i] = ids[keep], scores[keep]
+
+
 def top_k(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents for each query, both given as (``id``, ``text``).
 
@@ -132,38 +170,51 @@ def top_k(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     asked = queries.select("id", "text").where("id is not null").mapInArrow(_terms, _ROW)
     weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = asked.mapInArrow(split, "id long, term long").join(frequency, "term").select("id", "term", weight.alias("w"))
+    asked_bytes = F.size("q") * 8
     packed = weighed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "w"))).alias("q"))
-    packed = store(packed.select("id", F.col("q.term").alias("t"), F.col("q.w").alias("w")), "queries")
-
-    left = indexed.selectExpr(
-        f"cast(pmod(xxhash64(id), {shards}) as int) as shard", "0 as step", "*",
-        "cast(null as array<long>) as t", "cast(null as array<double>) as w",
-    )
-    right = packed.selectExpr(
-        f"explode(sequence(0, {shards - 1})) as shard", "1 as step", "id", "cast(null as long) as length",
-        "cast(null as binary) as terms", "cast(null as binary) as counts", "t", "w",
-    )
-    ready = left.unionByName(right).repartition(shards, "shard").sortWithinPartitions("shard", "step")
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        index, shard = None, None
-        for batch in batches:
-            out: list[tuple] = []
-            for row in (r for i in range(0, len(batch), 500) for r in batch.slice(i, 500).to_pylist()):
-                if row["shard"] != shard:
-                    rows, index, shard = [], None, row["shard"]
-                if not row["step"]:
-                    rows.append((row["id"], row["length"], row["terms"], row["counts"]))
-                    continue
-                if index is None:
-                    index, rows = Index(rows, mean_length), []
-                ids, scores = index.top(np.array(row["t"], np.int64), np.array(row["w"]), k)
-                out += [(row["id"], i, s) for i, s in zip(ids.tolist(), scores.tolist())]
-            columns = list(zip(*out)) or [(), (), ()]
-            kinds = (pa.int64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["query_id", "id", "score"])
-
-    found = ready.mapInArrow(answer, "query_id long, id long, score double")
+    packed = store(packed, "queries")
+    portions = int((packed.agg(F.sum(asked_bytes)).first()[0] or 0) // PORTION_BYTES) + 1
+
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    dealt = indexed.withColumn("shard", shard).repartition(shards, "shard").sortWithinPartitions("shard")
+    dealt = store(dealt, "shards")
+
+    def answers(portion: Portion) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(portion)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = shared.value
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked.ids)
+            for rows in _shards(batches):
+                asked.ask(Index(rows, mean_length), k, best)
+            ids, scores = (np.concatenate([np.zeros(0, t), *(b[j] for b in best)]) for j, t in ((0, np.int64), (1, np.float64)))
+            query = np.repeat(asked.ids, [len(b[0]) for b in best])
+            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids), pa.array(scores)], names=["query_id", "id", "score"])
+
+        found = store(dealt.mapInArrow(answer, "query_id long, id long, score double"), "answers")
+        shared.unpersist()
+        return found
+
+    parts = []
+    for n in range(portions):
+        own = packed.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(portions)) == n)
+        parts.append(answers(Portion.of(own.toArrow())))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    found = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order))
+    return found.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of one shard after another."""
+    rows: list[tuple] = []
+    shard = None
+    for batch in by_size((b for b in batches if len(b)), "terms"):
+        columns = [batch.column(c).to_pylist() for c in ("shard", "id", "length", "terms", "counts")]
+        for own, *row in zip(*columns):
+            if own != shard and rows:
+                yield rows
+                rows = []
+            shard = own
+            rows.append(tuple(row))
+    if rows:
+        yield rows

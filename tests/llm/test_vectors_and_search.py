@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from clickweave.llm.search import top_k
+from clickweave.llm import search
 from clickweave.llm.vectors import similar_vectors
 
 
@@ -36,11 +37,15 @@ def test_links_match_brute_force(spark):
     assert got == want
 
 
-def test_search_matches_brute_force(spark, texts):
+@pytest.mark.parametrize("size", [8 << 20, 3000])
+def test_search_matches_brute_force(spark, texts, monkeypatch, size):
+    """Ids and ranks too: copies of a text have equal scores, which rank by id."""
+    monkeypatch.setattr(search, "SHARD_BYTES", size)
+    monkeypatch.setattr(search, "PORTION_BYTES", size)
     docs = spark.createDataFrame(texts, "id long, text string")
     got = {}
-    for r in top_k(docs.where("id % 2 = 0"), docs, k=5).collect():
-        got.setdefault(r.query_id, {})[r.rank] = (r.id, r.score)
+    for r in search.top_k(docs.where("id % 2 = 0"), docs, k=5).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.id, round(r.score, 9))
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t in texts}
     mean = sum(map(len, words.values())) / len(words)
     found_in = Counter(w for ws in words.values() for w in set(ws))
@@ -51,14 +56,15 @@ def test_search_matches_brute_force(spark, texts):
         norm = 1.2 * (0.25 + 0.75 * len(words[doc]) / mean)
         return sum(weight[w] * counted[doc][w] * 2.2 / (counted[doc][w] + norm) for w in set(words[query]) if w in counted[doc])
 
+    ties = 0
     for query in (i for i in words if i % 2 == 0):
-        best = sorted(((-round(score(query, d), 9), d) for d in words if score(query, d) > 0))[:5]
-        own = got.get(query, {})
-        assert [round(own[r + 1][1], 6) for r in range(len(best))] == [round(-s, 6) for s, _ in best]
-        assert len(own) == len(best)
+        best = sorted((-round(score(query, d), 9), d) for d in words if score(query, d) > 0)[:5]
+        assert got.get(query, {}) == {n + 1: (d, -s) for n, (s, d) in enumerate(best)}
+        ties += len(best) - len({s for s, _ in best})
+    assert ties > 10
 
 
 def test_empty_tables(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([], "id long, text string")
-    assert top_k(none, none).count() == 0
+    assert search.top_k(none, none).count() == 0
