@@ -84,7 +84,8 @@ class ColumnEncoder:
 
     ``cut`` turns a string array into lists of segments, ``encode`` turns
     distinct segments into the bytes of their little-endian 32-bit ids, and
-    ``whole`` encodes a text that can't be cut by mark.
+    ``whole`` encodes a text that can't be cut by mark, as those that match
+    ``as_it_is``.
     """
 
     def __init__(
@@ -92,8 +93,9 @@ class ColumnEncoder:
         cut: Callable[[pa.Array], pa.Array],
         encode: Callable[[list[str]], list[bytes]],
         whole: Callable[[str], bytes],
+        as_it_is: str = AS_IT_IS,
     ) -> None:
-        self.cut, self.encode, self.whole = cut, encode, whole
+        self.cut, self.encode, self.whole, self.as_it_is = cut, encode, whole, as_it_is
         self.known: dict[str, bytes] = {}
 
     def _lookup(self, keys: list[str]) -> list[bytes]:
@@ -113,7 +115,7 @@ class ColumnEncoder:
         """(ids, offsets): text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``; null counts as empty."""
         texts = plain_strings(texts)
         sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
-        odd = pc.match_substring_regex(texts, AS_IT_IS).to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts, self.as_it_is).to_numpy(zero_copy_only=False)
         if odd.any() or (len(sizes) and sizes.max() > CHUNK):
             return self._piecewise(texts, sizes, odd)
         return self._column(texts)
@@ -198,6 +200,7 @@ class _PreTokens:
             steps = json.load(file)["pre_tokenizer"]
         own = next((s for s in steps.get("pretokenizers", []) if s["type"] == "Split"), None)
         self.find = regex.compile(own["pattern"]["Regex"] if own else SPLIT_PATTERN).findall
+        self.blanks_count = not own
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
@@ -209,9 +212,9 @@ class _PreTokens:
         normal = self.tokenizer.normalizer
         if normal:  # the words are in lower case already, which is all that ASCII needs
             words = [w if w.isascii() else normal.normalize_str(w) for w in words]
-        # Letters after at most one blank are a single pre-token, in either kind of file.
-        known, find = self.known, self.find
-        cut = [(w,) if w.isalpha() or (w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
+        # Letters are a single pre-token; so are letters after a blank where blanks belong to tokens.
+        known, find, blanks = self.known, self.find, self.blanks_count
+        cut = [(w,) if w.isalpha() or (blanks and w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
         new = list({p for parts in cut for p in parts}.difference(known))
         if len(known) + len(new) > REMEMBERED:
             known.clear()

@@ -15,27 +15,59 @@ from clickweave.llm.words import by_size, extended, plain_strings
 #: Lengths of the n-grams, and the number of hash buckets for each length.
 ORDERS, BUCKETS = (1, 2, 3), 1 << 15
 
+#: The bucket of no n-gram, which has no weight.
+NONE = len(ORDERS) * BUCKETS
+
+#: Bytes or characters whose n-grams are handled at once, about.
+PORTION = 1 << 20
+
 #: Labelled rows that a model is fitted on at most, about.
 SAMPLE_ROWS = 20_000
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
-def _grams(batch: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed n-grams that start at each character, per order, and where each text starts."""
-    texts = pc.utf8_lower(plain_strings(batch))
+def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashed n-grams that start at each character, per order, and where each text starts.
+
+    Two blanks follow each text; ``NONE`` stands for the n-grams that start there,
+    since they would reach into the next text.
+    """
     sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    # Two blanks after each text keep n-grams from reaching into the next one.
-    raw = "  ".join([*texts.to_pylist(), ""]).encode("utf-32-le", "surrogatepass")
-    codes = np.frombuffer(raw, np.uint32)
+    starts = np.concatenate([[0], np.cumsum(sizes + 2)])
+    codes = np.frombuffer("  ".join([*texts.to_pylist(), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     hashed, total = [], np.zeros(len(codes), np.uint32)
     for k in range(max(ORDERS)):
         total[: len(codes) - k] += codes[k:] * _FACTORS[k]
         if k + 1 in ORDERS:
             x = total ^ (total >> np.uint32(15))
             x = (x * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
-            hashed.append(x.astype(np.int64) + len(hashed) * BUCKETS)
-    return hashed, np.concatenate([[0], np.cumsum(sizes + 2)])
+            x = x.astype(np.int64) + len(hashed) * BUCKETS
+            x[starts[1:] - 1] = x[starts[1:] - 2] = NONE
+            hashed.append(x)
+    return hashed, starts
+
+
+def _by_portion(texts: pa.Array) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray]]:
+    """The rows that a portion of the n-grams belongs to, these n-grams, and where each row's start.
+
+    Long texts come in several portions, so they need no more memory than short ones.
+    """
+    texts = pc.utf8_lower(plain_strings(texts))
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PORTION, prepend=-1, append=-1)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        if sizes[a:b].sum() <= 2 * PORTION:
+            hashed, starts = _grams(texts.slice(a, b - a))
+            yield slice(a, b), hashed, starts[:-1]
+            continue
+        for i in range(a, b):
+            text = texts[i].as_py()
+            for at in range(0, max(1, len(text)), PORTION):
+                hashed, _ = _grams(pa.array([text[at : at + PORTION + max(ORDERS) - 1]]))
+                if at + PORTION < len(text):  # what starts later belongs to the next portion
+                    hashed = [grams[:PORTION] for grams in hashed]
+                yield slice(i, i + 1), hashed, np.zeros(1, np.int64)
 
 
 class Model:
@@ -45,18 +77,16 @@ class Model:
         self.languages = languages
         shares = counts.reshape(len(languages), len(ORDERS), BUCKETS) + 0.05
         shares = np.log(shares / shares.sum(axis=2, keepdims=True))
-        self.weights = np.ascontiguousarray(
-            shares.reshape(len(languages), -1).T.astype(np.float32)
-        )
+        weights = shares.reshape(len(languages), -1).T.astype(np.float32)
+        self.weights = np.vstack([weights, np.zeros((1, len(languages)), np.float32)])
         self.prior = np.log((texts + 1) / (texts + 1).sum())
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of each language for each text."""
-        hashed, starts = _grams(texts)
         total = np.tile(self.prior, (len(texts), 1))
-        for grams in hashed:
-            sums = np.add.reduceat(self.weights[grams], starts[:-1], axis=0, dtype=np.float64)
-            total += sums / len(hashed)
+        for rows, hashed, starts in _by_portion(texts):
+            for grams in hashed:
+                total[rows] += np.add.reduceat(self.weights[grams], starts, axis=0, dtype=np.float64) / len(hashed)
         total = np.exp(total - total.max(axis=1, keepdims=True))
         return total / total.sum(axis=1, keepdims=True)
 
@@ -65,12 +95,17 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", ro
     """Fit on the whole texts of at most about ``rows`` random labelled rows; None without any.
 
     Rows whose text or label is null are left out.  The sample is drawn by a
-    hash of the text, so it does not depend on how the table is partitioned;
-    only n-gram counts, one array per task and language, leave the tasks.
+    hash of the text, so it does not depend on how the table is partitioned, and
+    it holds copies of a row once, and at least one row.  Only n-gram counts, one
+    array per task and language, leave the tasks.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
-    share = min(1.0, rows / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    total, least = labelled.agg(F.count("*"), F.min("hash")).first()
+    if not total:
+        return None
+    highest = max(least, min((1 << 63) - 1, (rows << 64) // total - (1 << 63)))
+    picked = labelled.where(F.col("hash") <= highest).drop("hash").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -79,9 +114,9 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", ro
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for label in set(labels):
                 own = batch.column("text").filter(pa.array(labels == label))
-                hashed, _ = _grams(own)
-                found = np.bincount(np.concatenate(hashed), minlength=len(ORDERS) * BUCKETS)
-                sums[label] = sums.get(label, 0) + found
+                for _, hashed, _ in _by_portion(own):
+                    found = np.bincount(np.concatenate(hashed), minlength=NONE + 1)[:NONE]
+                    sums[label] = sums.get(label, 0) + found
                 seen[label] = seen.get(label, 0) + len(own)
         yield pa.RecordBatch.from_pydict(
             {
@@ -97,8 +132,6 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", ro
 
     kind = "label string, texts long, counts binary"
     found = picked.mapInArrow(count, kind).groupBy("label").applyInArrow(add, kind).orderBy("label").collect()
-    if not found:
-        return None
     counts = np.array([np.frombuffer(r.counts, np.int64) for r in found], np.float64)
     return Model([r.label for r in found], counts, np.array([r.texts for r in found], np.float64))
 

@@ -32,7 +32,7 @@ from clickweave.llm.words import extended, runs, words_of
 SEED = 7
 
 #: Text bytes in a block: what one Python worker holds at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _SENT = "part int, block int, hashes binary, more binary, ids binary"
 _BITS = "block int, part int, bits binary"

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from clickweave.llm.encoding import MARK, ColumnEncoder, packed
+from clickweave.llm.encoding import AS_IT_IS, MARK, ColumnEncoder, packed
 from clickweave.llm.words import by_size, extended, plain_strings
 
 #: Characters from which a text counts as long, and how far chunks overlap at first.
@@ -35,7 +35,8 @@ class Counter:
         pieces = (self.model.id_to_piece(i) for i in range(size))
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("a piece of this model spans a blank after other text")
-        self.column = ColumnEncoder(self._cut, self._encode, self._whole)
+        # The model writes blanks as this character, so it joins them to one in the text.
+        self.column = ColumnEncoder(self._cut, self._encode, self._whole, AS_IT_IS + "|▁")
         self.column.chunked = lambda text: [text]  # long texts are spliced by offsets instead
 
     def _whole(self, text: str) -> bytes:
@@ -74,7 +75,7 @@ class Counter:
             stop = max(split + size + overlap, end)
             right = starts(split, stop)
             common = np.intersect1d(left[left > split], right)
-            places = (p for p in common.tolist() if text[p] == " " != text[p - 1])
+            places = (p for p in common.tolist() if text[p] == " " and text[p - 1] not in " ▁")
             splice = next(places, None)
             if splice is None:  # widen the overlap
                 end += 2 * (end - split)

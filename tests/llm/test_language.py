@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import resource
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from clickweave.llm import language
 from clickweave.llm.language import fit, identify
 
 
@@ -27,3 +35,32 @@ def test_fit_reads_whole_texts(spark):
     model = fit(spark.createDataFrame(rows, "text string, lang string"))
     found = identify(spark.createDataFrame([("abc abc",), ("def def",)], "text string"), model).collect()
     assert [r.lang_pred for r in found] == ["x", "y"]
+
+
+def test_small_samples_of_many_rows(spark):
+    """A bound far below the number of rows still gives a model, and copies of one text don't exceed it."""
+    n = F.col("id")
+    text = F.when(n % 3 == 0, "the same text").otherwise(F.concat(F.lit("text "), n.cast("string")))
+    rows = spark.range(3_000_000).select(text.alias("text"), F.lit("x").alias("lang"))
+    assert fit(rows, rows=1).languages == ["x"]
+    assert fit(rows.where("text = 'the same text'")).languages == ["x"]
+
+
+@pytest.mark.parametrize("portion", [7, 100, 1 << 20])
+def test_long_texts_score_alike_in_portions(texts, monkeypatch, portion):
+    rng = np.random.default_rng(4)
+    model = language.Model(["x", "y"], rng.integers(0, 9, (2, 3 * language.BUCKETS)).astype(float), np.ones(2))
+    model.weights[:-1] = rng.integers(-9, 9, (3 * language.BUCKETS, 2)) / 1024
+    column = pa.array([t for _, t in texts])
+    want = model.scores(column)
+    monkeypatch.setattr(language, "PORTION", portion)
+    np.testing.assert_allclose(model.scores(column), want, rtol=1e-9)
+    alone = np.concatenate([model.scores(column.slice(i, 1)) for i in range(len(column))])
+    np.testing.assert_allclose(alone, want, rtol=1e-9)
+
+
+def test_memory_of_a_very_long_text():
+    model = language.Model(["a", "b", "c", "d"], np.ones((4, 3 * language.BUCKETS)), np.ones(4))
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert model.scores(pa.array(["some words " * 2_000_000])).shape == (1, 4)
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000  # KB; the text alone takes 100 MB in some steps

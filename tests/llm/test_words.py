@@ -13,6 +13,7 @@ from clickweave.llm.token_counts import Counter
 from clickweave.llm.words import by_size, words_of
 
 ODD = ["", None, "  a  b\n\n c ", "x   y \x1c z!\x1c q", "\x01 a b", "it's <|endoftext|> o'clock", "<|ENDOFTEXT|> x", "\n", "a ", "İΣΑΣ ́b"]
+ODD += ["see \xa0hello", "\xa0hello", "see \u2003hello", "\u3000hello \u3000 x", "\xa0 \xa0a\xa0b", "▁ 文", "a ▁ b▁ c▁▁ d", "▁", " ▁"]
 
 
 def test_words_of_slices(texts):
