@@ -27,7 +27,7 @@ from clickweave.session import store
 K1, B = 1.2, 0.75
 BLOCK = 64
 
-#: Bytes of term hashes in a shard and in a portion of the queries, about.
+#: Bytes of text in a shard, and of term hashes in a portion of the queries, about.
 SHARD_BYTES, PORTION_BYTES = 8 << 20, 8 << 20
 
 _ROW = "id long, length long, terms binary, counts binary"
@@ -155,9 +155,12 @@ def top_k(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     ``id`` and ``score``; equal scores rank by id.  Documents without a word of the
     query are no results, so null and empty queries have none.
     """
-    indexed = store(docs.select("id", "text").where("id is not null").mapInArrow(_terms, _ROW), "terms")
-    total, mean_length, size = indexed.agg(F.count("*"), F.avg("length"), F.sum(F.octet_length("terms"))).first()
-    shards = int((size or 0) // SHARD_BYTES) + 1
+    docs = docs.select("id", "text").where("id is not null")
+    shards = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES) + 1
+    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    dealt = docs.mapInArrow(_terms, _ROW).withColumn("shard", shard).repartition(shards, "shard")
+    indexed = store(dealt.sortWithinPartitions("shard"), "shards")
+    total, mean_length = indexed.agg(F.count("*"), F.avg("length")).first()
     mean_length = mean_length or 1.0
     frequency = indexed.mapInArrow(_document_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
@@ -170,14 +173,9 @@ def top_k(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
     asked = queries.select("id", "text").where("id is not null").mapInArrow(_terms, _ROW)
     weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = asked.mapInArrow(split, "id long, term long").join(frequency, "term").select("id", "term", weight.alias("w"))
-    asked_bytes = F.size("q") * 8
     packed = weighed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "w"))).alias("q"))
     packed = store(packed, "queries")
-    portions = int((packed.agg(F.sum(asked_bytes)).first()[0] or 0) // PORTION_BYTES) + 1
-
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    dealt = indexed.withColumn("shard", shard).repartition(shards, "shard").sortWithinPartitions("shard")
-    dealt = store(dealt, "shards")
+    portions = int((packed.agg(F.sum(F.size("q") * 8)).first()[0] or 0) // PORTION_BYTES) + 1
 
     def answers(portion: Portion) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(portion)
@@ -191,7 +189,7 @@ def top_k(queries: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:
             query = np.repeat(asked.ids, [len(b[0]) for b in best])
             yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(ids), pa.array(scores)], names=["query_id", "id", "score"])
 
-        found = store(dealt.mapInArrow(answer, "query_id long, id long, score double"), "answers")
+        found = store(indexed.mapInArrow(answer, "query_id long, id long, score double"), "answers")
         shared.unpersist()
         return found
 

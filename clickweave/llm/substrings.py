@@ -59,6 +59,7 @@ class _Block:
     """One block of documents with its windows, built anew in each pass from the same rows."""
 
     def __init__(self, table: pa.Table, id_col: str, text_col: str, size: int) -> None:
+        pa.default_memory_pool().release_unused()  # what the block before has left
         # Rows come out of the shuffle in any order.
         ids = table[id_col].to_numpy()
         order = np.argsort(ids, kind="stable")

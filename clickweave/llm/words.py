@@ -25,13 +25,18 @@ _VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 def by_size(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose ``column`` holds about ``limit`` bytes, one row at least."""
+    """Slices of the batches whose ``column`` holds about ``limit`` bytes, one row at least.
+
+    What Arrow holds in reserve goes back to the system after each batch, since
+    workers stay alive between tasks and share an executor's memory with the JVM.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // limit
         starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)] if len(sizes) else [0]
         for a, b in zip(starts, starts[1:]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
 
 
 def plain_strings(texts: pa.Array) -> pa.Array:
