@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import int_status
@@ -24,9 +24,11 @@ from clickweave.operators.enrich import (
     enrich,
     measure_lookups,
 )
+from clickweave.operators.lookups import dedup_dimension
 from clickweave.session import path_exists, store
 from clickweave.sinks.text import read_lines_if_any, read_tsv, row_text_lines, tsv_line, tsv_lines, write_lines
-from clickweave.sources.dimensions import load_lookup, load_lookups
+from clickweave.sources.dimensions import load_dimension, load_lookup, load_lookups
+from clickweave.sources.lines import scan_export_files
 
 
 def enrich_month(
@@ -44,6 +46,16 @@ def enrich_month(
     return enrich(clicks, load_lookups(exports), options)
 
 
+def load_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """``lookup, id, name``: the current name of every lookup ID, from export text files.
+
+    ``paths`` maps each export's name to its file, folder or glob.  Of several
+    lines with one ID the last in the file counts.
+    """
+    exports = {lk.export: scan_export_files(spark, paths[lk.export]) for lk in LOOKUPS}
+    return dedup_dimension(load_dimension(exports)).select("lookup", "id", "name")
+
+
 def write_tsv_and_reload(df: DataFrame, output: str, columns: tuple[str, ...] = ENRICHED_COLUMNS) -> DataFrame:
     """Write ``df`` as TSV to ``output`` and return the rows read back from it.
 
@@ -61,6 +73,8 @@ def write_row_text(df: DataFrame, output: str) -> DataFrame:
     stored as parquet in the shared folder first and both the text and the
     result come from that one computation.
     """
+    if path_exists(df.sparkSession, output):
+        raise FileExistsError(f"{output} exists already")
     stored = store(df, "row-text-rows")
     write_lines(row_text_lines(stored), output)
     return stored

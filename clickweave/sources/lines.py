@@ -143,6 +143,9 @@ def scan_glob(lines: DataFrame, file_glob: str) -> DataFrame:
 def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup export stored as text (a file, folder or glob) as ``line_no, line``.
 
+    A line ends at a line feed, a carriage return or both together, whatever
+    system wrote the file; the line end belongs to no field.
+
     Text files carry no line numbers, so ``line_no`` is an order key: the
     file's path, the start of the split within it and a per-task row id,
     taken at the scan before anything can reorder rows.  Comparing two keys
@@ -150,7 +153,7 @@ def scan_export_files(spark: SparkSession, path: str) -> DataFrame:
     several files is ordered by file path), which is all the "last line
     wins" rule needs; no global sort or single task is involved.
     """
-    df = spark.read.option("lineSep", "\n").text(path)
+    df = spark.read.text(path)
     order = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

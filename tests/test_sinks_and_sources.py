@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from clickweave.layout import ENRICHED_COLUMNS
-from clickweave.plans.jobs import pair_join, write_row_text, write_tsv_and_reload
+from clickweave.layout import ENRICHED_COLUMNS, LOOKUPS
+from clickweave.plans.jobs import load_export_files, pair_join, write_row_text, write_tsv_and_reload
 from clickweave.sinks.text import pair_text_lines, read_lines, row_text_lines, tsv_lines, write_lines
 from clickweave.sources.lines import scan_glob, scan_text, scan_text_files
 from tests.edge_rows import export_frame, wide
 
-FAILURES = (PySparkException, Py4JJavaError)
+FAILURES = (PySparkException, Py4JJavaError, FileExistsError)
 
 # Made-up values for the test: quotes, commas, backslashes, non-ASCII, blanks.
 ROWS = [
@@ -166,3 +166,23 @@ def test_command_line_enrich_from_text_files(spark, sf0001, scratch):
     t = LineTables(sf0001)
     want = Counter(map(tuple, enrich_month(t.clicks(spark, MONTH_GLOB), t.exports(spark), KEEP_MISSING).collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\r"], ["\r\n", "\n"]])
+def test_exports_load_alike_whatever_ends_their_lines(spark, scratch, ends):
+    """The last field of a line keeps no part of the line end, and an empty one is dropped."""
+    # Made-up exports: the second campaign lacks its last field, the last publisher renames the first.
+    full = ['"7"'] + ["x"] * 4 + ['"seven"'] + ["x"] * 41
+    rows = {lk.export: [['"1"', *['"a"'] * ((lk.width or 8) - 1)]] for lk in LOOKUPS}
+    rows["campaign_export"] = [full, ['"8"', *full[1:46], ""]]
+    rows["publisher_export"] = [['"5"', *["x"] * 5, '"five"'], ['"6"', *["x"] * 5, "\\N"], ['"5"', *["x"] * 5, '"new five"']]
+    for name, lines in rows.items():
+        os.makedirs(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/lines.txt", "w", newline="", encoding="utf-8") as file:
+            file.writelines("\t".join(x) + ends[k % len(ends)] for k, x in enumerate(lines))
+    got = load_export_files(spark, {name: f"{scratch}/{name}" for name in rows})
+    found = {(r.lookup, r.id): r.name for r in got.collect()}
+    assert found == {
+        ("campaigns", 7): '"seven"', ("publishers", 5): '"new five"', ("publishers", 6): None,
+        **{(lk.lookup, 1): '"a"' for lk in LOOKUPS[2:]},
+    }
