@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.cleaning import int_value
-from clickweave.layout import SHARED_DEVICE_ID, LookupLayout
+from clickweave.layout import LookupLayout
 from clickweave.operators.clicks import parse_click_lines
+from clickweave.operators.devices import decide_ties, device_clicks, keys_by_time, own_device
 from clickweave.operators.enrich import EnrichOptions, enrich
 from clickweave.operators.lookups import latest_per_id
 from clickweave.session import store
 
 
-def _own_device() -> Column:
-    """The device ID, or NULL where it is missing, empty or the one that many devices share."""
-    return F.when(~F.col("device_id").isin("", SHARED_DEVICE_ID), F.col("device_id"))
-
-
 def campaign_daily_report(lines: DataFrame, campaigns: DataFrame, publishers: DataFrame) -> DataFrame:
     """Clicks, unique clicks and distinct devices per day, campaign and publisher, with totals.
 
@@ -31,7 +27,7 @@ def campaign_daily_report(lines: DataFrame, campaigns: DataFrame, publishers: Da
         int_value("campaign_id").alias("campaign_id"),
         int_value("publisher_id").alias("publisher_id"),
         (F.col("is_unique") == "1").alias("unique"),
-        _own_device().alias("device"),
+        own_device().alias("device"),
     )
     levels = [["click_date", "campaign_id", "publisher_id"], ["click_date", "campaign_id"], ["click_date"]]
     totals = clicks.groupingSets(levels, "click_date", "campaign_id", "publisher_id").agg(
@@ -56,16 +52,9 @@ def device_last_click(
     Among clicks at a device's last time the one whose line is greatest counts.
     Whole lines are compared, and shuffled, only where such clicks have different keys.
     """
-    keys = F.struct("campaign_id", "publisher_id")
-    clicks = parse_click_lines(lines, keep_line=True).withColumn("device_id", _own_device())
-    clicks = clicks.where("device_id is not null and event_time is not null").select(
-        "device_id", "event_time", keys.alias("keys"), "line"
-    )
-    by_time = clicks.groupBy("device_id", "event_time").agg(
-        F.count("*").alias("n"), F.min("keys").alias("low"), F.max("keys").alias("high")
-    )
+    clicks = device_clicks(lines)
     devices = store(
-        by_time.groupBy("device_id").agg(
+        keys_by_time(clicks).groupBy("device_id").agg(
             F.sum("n").alias("clicks"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -75,9 +64,7 @@ def device_last_click(
     )
     tied = ~F.col("last.low").eqNullSafe(F.col("last.high"))
     open_times = devices.where(tied).select("device_id", F.col("last_time").alias("event_time"))
-    decided = clicks.join(open_times, ["device_id", "event_time"]).groupBy("device_id").agg(
-        F.max_by("keys", "line").alias("decided")
-    )
+    decided = decide_ties(clicks, open_times).drop("event_time")
     facts = devices.join(decided, "device_id", "left").withColumn("keys", F.coalesce("decided", "last.low"))
     facts = facts.select("device_id", "clicks", "first_time", "last_time", "keys.campaign_id", "keys.publisher_id")
     columns = (

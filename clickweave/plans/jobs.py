@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import int_status
 from clickweave.layout import CLICK_COLUMNS, ENRICHED_COLUMNS, LOOKUP_BY_NAME, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields
+from clickweave.operators.devices import erase_devices
 from clickweave.operators.enrich import (
     KEEP_MISSING,
     KEEP_MISSING_LENIENT,
@@ -25,10 +26,18 @@ from clickweave.operators.enrich import (
     measure_lookups,
 )
 from clickweave.operators.lookups import dedup_dimension
-from clickweave.session import path_exists, store
-from clickweave.sinks.text import read_lines_if_any, read_tsv, row_text_lines, tsv_line, tsv_lines, write_lines
+from clickweave.session import matching_paths, path_exists, store
+from clickweave.sinks.text import (
+    read_lines_if_any,
+    read_tsv,
+    row_text_lines,
+    tsv_line,
+    tsv_lines,
+    write_click_files,
+    write_lines,
+)
 from clickweave.sources.dimensions import load_dimension, load_lookup, load_lookups
-from clickweave.sources.lines import scan_export_files
+from clickweave.sources.lines import scan_export_files, scan_text_files
 
 
 def enrich_month(
@@ -56,6 +65,20 @@ def load_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     return dedup_dimension(load_dimension(exports)).select("lookup", "id", "name")
 
 
+def erase_from_log(lines: DataFrame, requests: DataFrame, output: str) -> DataFrame:
+    """Write the log without the requested devices to ``output``, as gzip files of the same names, and read it.
+
+    ``output`` must not exist yet.  See :func:`clickweave.operators.devices.erase_devices`.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    write_click_files(erase_devices(lines, requests), output)
+    if not matching_paths(spark, f"{output}/*/*/*"):
+        return spark.createDataFrame([], "file_name string, line string")
+    return scan_text_files(spark, output, "*/*/*", line_end="\n")
+
+
 def write_tsv_and_reload(df: DataFrame, output: str, columns: tuple[str, ...] = ENRICHED_COLUMNS) -> DataFrame:
     """Write ``df`` as TSV to ``output`` and return the rows read back from it.
 

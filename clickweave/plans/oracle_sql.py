@@ -484,6 +484,21 @@ FROM clicks LEFT JOIN latest AS c ON c.lookup = 'campaigns' AND c.id = {_key('f[
 LEFT JOIN latest AS p ON p.lookup = 'publishers' AND p.id = {_key('f[16]')}
 WHERE place = 1"""
 
+AUDIENCE_OVERLAP_SQL = _with(_ALL_LINES, _DIMS) + f"""
+, seen AS (
+  SELECT DISTINCT {_key('f[16]')} AS publisher, {_DEVICE} AS device FROM all_lines
+  WHERE len(f) = 155 AND {_is_int('f[16]')} AND {_DEVICE} IS NOT NULL
+),
+about AS (
+  SELECT publisher, count(*) AS devices, any_value(name) AS name
+  FROM seen LEFT JOIN latest ON lookup = 'publishers' AND id = publisher GROUP BY publisher
+)
+SELECT a.publisher AS publisher_a, b.publisher AS publisher_b, pa.name AS name_a, pb.name AS name_b,
+       pa.devices AS devices_a, pb.devices AS devices_b, count(*) AS shared_devices
+FROM seen AS a JOIN seen AS b ON a.device = b.device AND a.publisher < b.publisher
+JOIN about AS pa ON pa.publisher = a.publisher JOIN about AS pb ON pb.publisher = b.publisher
+GROUP BY ALL"""
+
 ORACLE_SQL: dict[str, str] = {
     "enrich_keep_missing": ENRICHED_KEEP_MISSING_SQL,
     "enrich_valid_only": ENRICHED_VALID_ONLY_SQL,
@@ -526,6 +541,7 @@ ORACLE_SQL: dict[str, str] = {
     "compare_enrichments": COMPARED_ENRICHMENTS_SQL,
     "campaign_daily_report": CAMPAIGN_DAILY_SQL,
     "device_last_click": DEVICE_LAST_CLICK_SQL,
+    "publisher_audience_overlap": AUDIENCE_OVERLAP_SQL,
     "month_folder_profile": MONTH_FOLDER_PROFILE_SQL,
     "repeated_click_lines": REPEATED_LINES_SQL,
     "scan_text": SCAN_TEXT_SQL,

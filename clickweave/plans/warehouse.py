@@ -26,7 +26,7 @@ from clickweave.layout import (
     MONTH_GLOB,
     TimeRange,
 )
-from clickweave.operators import quality, reports
+from clickweave.operators import devices, quality, reports
 from clickweave.operators.bucketed import bucketed_left_join
 from clickweave.operators.clicks import (
     accepted_click_fields,
@@ -369,6 +369,14 @@ def device_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.device_last_click(t.clicks(spark), dimensions.load_lookups(t.exports(spark)), layouts)
 
 
+def publisher_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many devices each two publishers share, over the clicks of all folders."""
+    t = LineTables(tables_dir)
+    layout = LOOKUP_BY_NAME["publishers"]
+    publishers = dimensions.load_lookup(t.export(spark, layout.export), layout)
+    return devices.publisher_audience_overlap(t.clicks(spark), publishers)
+
+
 # -- match reports -----------------------------------------------------------
 
 

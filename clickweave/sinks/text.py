@@ -6,11 +6,13 @@ trimming.  Lines end with a single line feed.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.layout import NULL_MARKER
-from clickweave.session import path_exists
+from clickweave.session import matching_paths, path_exists
 
 
 def _join(columns: list[Column], sep: str, null_as: str) -> Column:
@@ -58,6 +60,22 @@ def write_lines(lines: DataFrame, path: str, *, compression: str | None = None)
     writer.text(path)
 
 
+def write_click_files(lines: DataFrame, root: str) -> None:
+    """Write ``file_name, line`` as gzip text under ``root``, each file's lines to one file of its name."""
+    spark = lines.sparkSession
+    by_name = f"{root}-by-name"
+    parts = lines.select("file_name", "line").repartition("file_name").write.partitionBy("file_name")
+    parts.options(lineSep="\n", compression="gzip").text(by_name)
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = make(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(make(root))
+    for part in matching_paths(spark, f"{by_name}/file_name=*/part-*"):
+        target = make(f"{root}/{unquote(part.rpartition('/file_name=')[2].partition('/')[0])}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(make(part), target):
+            raise OSError(f"could not move {part} to {target}")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text folder; only line feeds end a line."""
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

@@ -89,17 +89,19 @@ def scan_line_table(
 
 
 def scan_text_files(
-    spark: SparkSession, root: str, file_glob: str, *, repartition_to: int | None = None
+    spark: SparkSession, root: str, file_glob: str, *, repartition_to: int | None = None, line_end: str | None = None
 ) -> DataFrame:
     """Read compressed or plain text files under ``root`` matching ``file_glob``.
 
     Lines are split as Hadoop's line reader does.  ``file_name`` is the file's
     path relative to ``root``.  Gzip files cannot be split, so one task reads
     each file; ``repartition_to`` spreads the lines over more tasks before the
-    costly field split when the files are few and large.
+    costly field split when the files are few and large.  ``line_end`` is for
+    files whose lines all end alike and may hold other line ends.
     """
     base = root.rstrip("/")
-    df = spark.read.text(f"{base}/{file_glob}").select(
+    options = {"lineSep": line_end} if line_end else {}
+    df = spark.read.options(**options).text(f"{base}/{file_glob}").select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
     )
     rel = F.regexp_extract(F.col("file_path"), "(?:.*/)?(" + _glob_depth_regex(file_glob) + r")\z", 1)
