@@ -90,6 +90,8 @@ def broadcast_limit(spark: SparkSession, options: EnrichOptions) -> int:
     if options.broadcast_limit_bytes is not None:
         return options.broadcast_limit_bytes
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    if setting.startswith("-"):
+        return int(setting)
     return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting))
 
 
