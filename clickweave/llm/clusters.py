@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweave.llm.words import return_memory
 from clickweave.session import store
 
 #: Rows of a group that a task compares with as many others.
@@ -103,6 +104,7 @@ def _in_each_pair(
                 yield gathered(out)
                 out, held = [], 0
         yield gathered(out)
+        return_memory()
 
     ready = rows.repartition(key, "x", "y").sortWithinPartitions(key, "x", "y")
     return ready.mapInArrow(run, schema)

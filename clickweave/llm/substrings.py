@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.words import extended, runs, words_of
+from clickweave.llm.words import extended, return_memory, runs, words_of
 
 #: Words in a seed.  Shorter seeds are fewer but meet by chance more often.
 SEED = 7
@@ -59,7 +59,7 @@ class _Block:
     """One block of documents with its windows, built anew in each pass from the same rows."""
 
     def __init__(self, table: pa.Table, id_col: str, text_col: str, size: int) -> None:
-        pa.default_memory_pool().release_unused()  # what the block before has left
+        return_memory()  # what the block before has needed
         # Rows come out of the shuffle in any order.
         ids = table[id_col].to_numpy()
         order = np.argsort(ids, kind="stable")

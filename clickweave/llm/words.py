@@ -6,6 +6,7 @@ feed and carriage return.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,24 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = np.random.default_rng(20).integers(0, 1 << 64, 256, np.uint64)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Workers stay alive between tasks and share an executor's memory with the JVM;
+    by themselves Arrow and the C library keep what a large batch has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def by_size(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE
 ) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``column`` holds about ``limit`` bytes, one row at least.
 
-    What Arrow holds in reserve goes back to the system after each batch, since
-    workers stay alive between tasks and share an executor's memory with the JVM.
+    Memory that is free again goes back to the system after each batch.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -36,7 +48,7 @@ def by_size(
         starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)] if len(sizes) else [0]
         for a, b in zip(starts, starts[1:]):
             yield batch.slice(a, b - a)
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
 
 def plain_strings(texts: pa.Array) -> pa.Array:
