@@ -1,8 +1,8 @@
 """Byte-level BPE: whole texts to token ids and back.
 
-Long texts are pre-tokenised in overlapping chunks that are stitched where
-their pre-token boundaries meet again (see :func:`clickweave.llm.encoding.chunks`);
-then the pieces are encoded.  Decoding concatenates the bytes of the tokens.
+Long texts are cut where a pre-token is certain to begin (see
+:func:`clickweave.llm.encoding.chunks`) and encoded piece by piece.  Decoding
+concatenates the bytes of the tokens.
 """
 
 from __future__ import annotations

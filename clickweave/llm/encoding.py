@@ -12,7 +12,7 @@ token can span:
 * sentence pieces: before a run of blanks, checked against the model's pieces
   when it is loaded.
 
-Texts longer than ``CHUNK`` characters are first cut into overlapping chunks
+Texts longer than ``CHUNK`` characters are first cut into chunks
 (:func:`chunks`), so the memory a text needs does not grow with its tokens.
 """
 
@@ -45,7 +45,7 @@ AS_IT_IS = r"\x01|<\|"
 #: Segments kept per Python worker, about 200 bytes each.
 REMEMBERED = 400_000
 
-#: Characters in one chunk of a long text, and how far chunks overlap at first.
+#: Characters in one chunk of a long text, and in the first search for its end.
 CHUNK, OVERLAP = 1 << 20, 256
 
 _BARRIER = re.compile(r"(?<=[^\s\x1c-\x1f]) ")
@@ -59,10 +59,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:
     """Cut a long text into chunks that are encoded separately.
 
-    Neighbouring chunks share an overlap.  Both sides see the same characters
-    there, so a blank after other text is a pre-token boundary in both, and
-    from a common boundary on both sides read the text alike.  The cut is the
-    first such boundary; while the overlap holds none, it is doubled.
+    A cut is the first blank after other text from ``size`` characters on: a
+    pre-token begins there, whatever surrounds it.  The search looks at
+    ``overlap`` characters first and at twice as many each time it finds none.
     """
     start = 0
     while len(text) - start > size:
@@ -98,6 +97,11 @@ class ColumnEncoder:
         self.cut, self.encode, self.whole, self.as_it_is = cut, encode, whole, as_it_is
         self.known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Drop remembered segments at the end of a task, which leaves their memory to the worker's next one."""
+        self.known.clear()
+        getattr(self.encode, "known", {}).clear()
+
     def _lookup(self, keys: list[str]) -> list[bytes]:
         known = self.known
         found = list(map(known.get, keys))

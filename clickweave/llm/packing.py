@@ -132,6 +132,7 @@ def pack(
             for doc, a, b in zip(batch.column(id_col).to_pylist(), ends, ends[1:]):
                 packer.add(doc, np.concatenate([ids[a:b], stop]))
             yield packer.take(kind, keep_ids, names)
+        encode.forget()
         open_windows = sorted(packer.windows, key=lambda w: w[0])
         held = packer.merge([piece for w in open_windows for piece in w[1]])
         packer.close(held, leftover=part // MERGED)

@@ -1,4 +1,4 @@
-"""Removal of passages that repeat an earlier document, by seed and extend.
+"""Removal of passages that repeat an earlier document, found by winnowed seeds.
 
 A passage counts as repeated when ``size`` consecutive words of a document
 also stand in a document with a smaller id.  Any such window contains a seed:
@@ -7,8 +7,8 @@ documents select alike.  So
 
 1. every block of documents names its distinct seeds; a seed that no second
    block names can't begin a match between blocks,
-2. windows around shared seeds are extended to their full length and compared
-   by a 128-bit hash, which keeps the smallest document id per window,
+2. the windows around shared seeds are compared by a 128-bit hash, which keeps
+   the smallest document id per window,
 3. each block removes the words its repeated windows cover; overlapping windows
    join to maximal repeats on the way.
 

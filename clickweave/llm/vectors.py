@@ -5,9 +5,9 @@
    from the number of vectors, so that a pair at the threshold is missed once in
    a million and a band still tells unrelated vectors apart.
 2. Candidates whose codes are close enough form families.
-3. Within a family a code and its stored correction factor give an unbiased
-   estimate of the inner product with any vector, and an error bound.  Where the
-   bound allows a link, the cosine is computed in double precision.
+3. Within a family a code and its correction factor give an unbiased estimate of
+   the inner product with any vector, and an error bound.  Where the bound allows
+   a link, the cosine is computed in double precision.
 """
 
 from __future__ import annotations
