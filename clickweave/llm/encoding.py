@@ -25,6 +25,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,9 @@ AS_IT_IS = r"\x01|<\|"
 #: Segments kept per Python worker, about 200 bytes each.
 REMEMBERED = 400_000
 
+#: Segments kept between tasks where others need the memory.
+KEPT = 60_000
+
 #: Characters in one chunk of a long text, and in the first search for its end.
 CHUNK, OVERLAP = 1 << 20, 256
 
@@ -98,9 +102,11 @@ class ColumnEncoder:
         self.known: dict[str, bytes] = {}
 
     def forget(self) -> None:
-        """Drop remembered segments at the end of a task, which leaves their memory to the worker's next one."""
-        self.known.clear()
-        getattr(self.encode, "known", {}).clear()
+        """Keep only the first, most common segments after a task; the worker's next one may need the memory."""
+        for known in (self.known, getattr(self.encode, "known", {})):
+            common = dict(islice(known.items(), KEPT))
+            known.clear()
+            known.update(common)
 
     def _lookup(self, keys: list[str]) -> list[bytes]:
         known = self.known

@@ -32,7 +32,10 @@ from clickweave.llm.words import extended, return_memory, runs, words_of
 SEED = 7
 
 #: Text bytes in a block: what one Python worker holds at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+
+#: Blocks for each part of the hash range.  Their hashes take less memory than their texts.
+BLOCKS_PER_PART = 4
 
 _SENT = "part int, block int, hashes binary, more binary, ids binary"
 _BITS = "block int, part int, bits binary"
@@ -188,16 +191,17 @@ def remove_repeats(
     docs = docs.where(F.col(id_col).isNotNull()).drop("n_words", "n_removed", "kept_text", "block")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
+    parts = -(-blocks // BLOCKS_PER_PART)
     dealt = docs.withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int"))
 
     def seeds(key, table):
-        return _send(key[0].as_py(), blocks, _Block(table, id_col, text_col, size).seeds)
+        return _send(key[0].as_py(), parts, _Block(table, id_col, text_col, size).seeds)
 
     def windows(key, table, bits):
         block = _Block(table, id_col, text_col, size)
-        *_, first, second, least, shared = block.groups(_unpack(bits, block.seeds, blocks))
+        *_, first, second, least, shared = block.groups(_unpack(bits, block.seeds, parts))
         return _send(
-            key[0].as_py(), blocks, first[shared], second[shared],
+            key[0].as_py(), parts, first[shared], second[shared],
             block.ids[least[shared]].astype(np.int64),
         )
 
@@ -205,9 +209,9 @@ def remove_repeats(
         block = _Block(table, id_col, text_col, size)
         first_pass = both.filter(pc.equal(both["step"], 1))
         second_pass = both.filter(pc.equal(both["step"], 2))
-        starts, doc, group, first, _, least, shared = block.groups(_unpack(first_pass, block.seeds, blocks))
+        starts, doc, group, first, _, least, shared = block.groups(_unpack(first_pass, block.seeds, parts))
         earlier = np.zeros(len(first), bool)
-        earlier[shared] = _unpack(second_pass, first[shared], blocks)
+        earlier[shared] = _unpack(second_pass, first[shared], parts)
         gone = earlier[group] | (block.ids[doc] > block.ids[least[group]]) if len(group) else group
         change = np.zeros(len(block.hashes) + 1, np.int32)
         hit = starts[gone] if len(group) else starts
