@@ -194,7 +194,9 @@ def _cut_before_spaces(texts: pa.Array) -> pa.Array:
 
 
 def _cut_at_spaces(texts: pa.Array) -> pa.Array:
-    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    """Segments between white space; a word and the marks after it, which no token spans, are two."""
+    apart = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=r"([a-z])([.,;:!?])", replacement=r"\1 \2")
+    return pc.ascii_split_whitespace(apart)
 
 
 class _PreTokens:
@@ -221,7 +223,10 @@ class _PreTokens:
     def __call__(self, words: list[str]) -> list[bytes]:
         normal = self.tokenizer.normalizer
         if normal:  # the words are in lower case already, which is all that ASCII needs
-            words = [w if w.isascii() else normal.normalize_str(w) for w in words]
+            other = [i for i, w in enumerate(words) if not w.isascii()]
+            words = list(words)
+            for i, w in zip(other, normal.normalize_str(MARK.join(words[i] for i in other)).split(MARK)):
+                words[i] = w
         # Letters are a single pre-token; so are letters after a blank where blanks belong to tokens.
         known, find, blanks = self.known, self.find, self.blanks_count
         cut = [(w,) if w.isalpha() or (blanks and w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
