@@ -116,17 +116,19 @@ def measure_lookups(named: Mapping[str, DataFrame]) -> dict[str, int]:
     return out
 
 
-def size_checked(df: DataFrame, row_bytes: int, options: EnrichOptions | None = None) -> DataFrame:
-    """``df`` marked for broadcast if its counted size fits the limit, else for a merge join.
+def fits_broadcast(df: DataFrame, row_bytes: int, options: EnrichOptions | None = None) -> bool:
+    """Whether the counted size of ``df`` is within the broadcast limit.
 
     The size is ``row_bytes`` per counted row, so it is a bound only for
     rows of fixed width (IDs, keys); name-carrying lookups are measured with
     :func:`measure_lookups` instead.
     """
-    limit = broadcast_limit(df.sparkSession, options or EnrichOptions())
-    if df.count() * row_bytes <= limit:
-        return F.broadcast(df)
-    return df.hint("merge")
+    return df.count() * row_bytes <= broadcast_limit(df.sparkSession, options or EnrichOptions())
+
+
+def size_checked(df: DataFrame, row_bytes: int, options: EnrichOptions | None = None) -> DataFrame:
+    """``df`` marked for broadcast if :func:`fits_broadcast` allows it, else for a merge join."""
+    return F.broadcast(df) if fits_broadcast(df, row_bytes, options) else df.hint("merge")
 
 
 def _key_value(raw: Column) -> Column:

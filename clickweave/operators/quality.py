@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.cleaning import INT_PATTERN, NULL_MARKER
 from clickweave.layout import CLICK_WIDTH, LOOKUPS, MONTH, LookupLayout, TimeRange
 from clickweave.operators.clicks import ntz_literal
-from clickweave.operators.enrich import size_checked, stage_facts
+from clickweave.operators.enrich import fits_broadcast, size_checked, stage_facts
 
 
 # Bytes per (lookup, id) row assumed when sizing a broadcast of lookup IDs.
@@ -108,17 +108,21 @@ def approx_distinct_unmatched_keys(
 
     A HyperLogLog++ sketch with relative standard deviation ``relative_sd``
     (1% keeps the error under 5% with probability above 0.99); it is exact
-    for small counts and reports 0 when there are none.  Key values are made
-    distinct per task before the anti-join with the lookup IDs, and the
-    sketches of the remaining values merge across tasks.
+    for small counts and reports 0 when there are none.  Where the lookup IDs
+    fit a broadcast, each task drops the matched values and sketches the rest,
+    so only sketches are shuffled.  Otherwise the distinct values are joined
+    with the IDs first.
     """
     pairs = unpivot_keys(clicks, layouts)
     _, value = _classify(F.col("raw"))
-    # Distinct values first: partial in every task, so a hot key is one row
-    # per task before the anti-join's shuffle.
-    values = pairs.select("lookup", value.alias("value")).where(F.col("value").isNotNull()).distinct()
+    values = pairs.select("lookup", value.alias("value")).where(F.col("value").isNotNull())
     ids = dimension.select("lookup", F.col("id").alias("value")).distinct()
-    unmatched = values.join(size_checked(ids, _ID_ROW_BYTES), ["lookup", "value"], "left_anti")
+    if fits_broadcast(ids, _ID_ROW_BYTES):
+        ids = F.broadcast(ids)
+    else:
+        # Partial in every task, so a hot key is one row per task before the join's shuffle.
+        values, ids = values.distinct(), ids.hint("merge")
+    unmatched = values.join(ids, ["lookup", "value"], "left_anti")
     agg = unmatched.groupBy("lookup").agg(F.approx_count_distinct("value", relative_sd).alias("distinct_keys"))
     return lookup_names(clicks.sparkSession, layouts).join(agg, "lookup", "left").select(
         "lookup", F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys")

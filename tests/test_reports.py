@@ -46,6 +46,17 @@ def test_sketch_matches_exact_distinct_count(spark, sf001):
             assert r["distinct_keys"] == 0
 
 
+def test_sketch_is_the_same_without_a_broadcast(spark, sf001, monkeypatch):
+    clicks, dim = inputs(spark, sf001)
+    sketched = quality.approx_distinct_unmatched_keys(clicks, dim)
+    monkeypatch.setattr(quality, "fits_broadcast", lambda *_: False)
+    joined = quality.approx_distinct_unmatched_keys(clicks, dim)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (sketched, joined)]
+    # The clicks' values are made distinct only where they have to be shuffled.
+    assert plans[0].count("Aggregate [") < plans[1].count("Aggregate [")
+    assert sorted(sketched.collect()) == sorted(joined.collect())
+
+
 def test_hot_keys_shares(spark, sf001):
     clicks, _ = inputs(spark, sf001)
     rows = quality.hot_keys(clicks, min_share=0.05).collect()
