@@ -64,6 +64,14 @@ def test_search_matches_brute_force(spark, texts, monkeypatch, size):
     assert ties > 10
 
 
+def test_an_index_holds_no_more_copies_of_a_text_than_it_can_return():
+    words, counts = np.arange(3).tobytes(), np.ones(3, np.int32).tobytes()
+    copied = search.Index([(i, 3, words, counts) for i in range(500)], 3.0, k=5)
+    assert copied.ids.tolist() == [0, 1, 2, 3, 4]
+    ids, scores = copied.top(np.array([0, 3]), np.arange(3), np.ones(3), np.zeros(1))
+    assert ids.tolist() == [[0, 1, 2, 3, 4]] and len(set(scores[0])) == 1
+
+
 def test_empty_tables(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([], "id long, text string")
