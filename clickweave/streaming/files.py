@@ -7,7 +7,9 @@ aggregations, the running state - lives in the checkpoint folder, so a
 stopped job resumes without losing or repeating a file.  The lookups are
 static: they are loaded once and stored as parquet in the shared folder, so
 each micro-batch reads the stored copy instead of re-reading and
-re-splitting the exports.
+re-splitting the exports.  Unless a number of files is given, a micro-batch
+takes files of ``BATCH_BYTES`` and of several times the lookups' size, so its
+files are read side by side and reading the lookups stays a small part.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickweave.layout import CLICK_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators import quality
 from clickweave.operators.clicks import accepted_click_fields
-from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, size_checked
+from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, measure_lookups, size_checked
 from clickweave.session import path_exists, store
 from clickweave.sinks.text import tsv_lines
 from clickweave.sources.dimensions import load_dimension, load_lookups
@@ -30,14 +32,22 @@ from clickweave.sources.dimensions import load_dimension, load_lookups
 # Bytes per stored (lookup, id) row assumed when sizing a broadcast.
 _ID_ROW_BYTES = 64
 
+# Bytes of files in a micro-batch, and how many times the lookups' bytes it holds at least.
+BATCH_BYTES, BATCH_LOOKUPS = 1 << 30, 4
+
 
 def stream_click_lines(
-    spark: SparkSession, watched: str, *, max_files_per_trigger: int | None = None
+    spark: SparkSession, watched: str, *, max_files_per_trigger: int | None = None, lookup_bytes: int = 0
 ) -> DataFrame:
-    """A streaming ``file_name, line`` table of the text files landing under ``watched``."""
+    """A streaming ``file_name, line`` table of the text files landing under ``watched``.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else files by size (see the module docstring).
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max(BATCH_BYTES, BATCH_LOOKUPS * lookup_bytes)))
     return reader.load(watched).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -70,9 +80,11 @@ def start_enrich_stream(
     ``available_now`` the query processes what has landed and stops;
     otherwise it keeps watching.
     """
-    lines = stream_click_lines(spark, watched, max_files_per_trigger=max_files_per_trigger)
+    lookups = static_lookups(exports)
+    size = sum(measure_lookups(lookups).values())
+    lines = stream_click_lines(spark, watched, max_files_per_trigger=max_files_per_trigger, lookup_bytes=size)
     clicks = accepted_click_fields(lines, time_range).select(*CLICK_COLUMNS)
-    enriched = enrich(clicks, static_lookups(exports), options)
+    enriched = enrich(clicks, lookups, options)
     writer = (
         tsv_lines(enriched)
         .writeStream.format("text")
@@ -124,7 +136,8 @@ def start_match_rate_stream(
     ids = _stored(load_dimension(exports).select("lookup", F.col("id").alias("value")).distinct())
     # The IDs are broadcast only when their counted size fits the limit.
     hits = size_checked(ids.select("lookup", "value", F.lit(True).alias("hit")), _ID_ROW_BYTES)
-    lines = stream_click_lines(spark, watched, max_files_per_trigger=max_files_per_trigger)
+    size = ids.count() * _ID_ROW_BYTES
+    lines = stream_click_lines(spark, watched, max_files_per_trigger=max_files_per_trigger, lookup_bytes=size)
     clicks = accepted_click_fields(lines, time_range).select(*[lk.key_column for lk in LOOKUPS])
     running = f"{checkpoint.rstrip('/')}/running"
 

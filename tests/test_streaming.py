@@ -46,6 +46,17 @@ def test_enrich_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert sum(got.values()) == 14
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    """A batch per file would read the lookups anew for each and its clicks in a single task."""
+    for i, line in enumerate(ROUND_1):
+        land(f"{scratch}/landing", f"clk-{i}.gz", [line])
+    ex = exports(spark)
+    for start in (start_enrich_stream, start_match_rate_stream):
+        out, ckpt = f"{scratch}/{start.__name__}", f"{scratch}/{start.__name__}-ckpt"
+        start(spark, f"{scratch}/landing", ex, out, ckpt).awaitTermination()
+        assert [n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()] == ["0"]
+
+
 def test_enrich_stream_fails_on_malformed_key(spark, scratch):
     land(f"{scratch}/landing/a", "clk.gz", [case("bad", f20="abc")])
     q = start_enrich_stream(spark, f"{scratch}/landing/*/", exports(spark), f"{scratch}/out", f"{scratch}/ckpt")
