@@ -2,7 +2,8 @@
 
 Rows are stored by day.  A refresh adds the clicks of files that the table does not
 hold yet, gives every stored click its current names, and rewrites only the days on
-which either changed something.  A version lists the folder of each day, so days left
+which either changed something.  Names are compared once per ID that the stored clicks
+use, so only renamed IDs are joined with whole clicks again.  A version lists the folder of each day, so days left
 alone are shared with earlier versions, which stay readable::
 
     version-000002-<attempt>/rows/day=2014-06-05/part-*.parquet
@@ -21,11 +22,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.functions.cleaning import NULL_MARKER, int_value, null_marker
 from clickweave.layout import CLICK_COLUMNS, ENRICHED_COLUMNS, LOOKUPS, MONTH, TimeRange
 from clickweave.operators.clicks import accepted_click_fields
 from clickweave.operators.enrich import KEEP_MISSING, EnrichOptions, enrich, size_checked
+from clickweave.operators.lookups import dedup_dimension
 from clickweave.session import matching_paths, store
-from clickweave.sources.dimensions import load_lookups
+from clickweave.sources.dimensions import load_dimension, load_lookups
 
 # An enriched click, with the key that its own columns lack, its file and its day.
 ROW_COLUMNS = (*ENRICHED_COLUMNS, "country_id", "file_name", "click_date")
@@ -55,6 +58,21 @@ def read_month(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
     return spark.read.schema(_ROW_SCHEMA).parquet(*folders)
 
 
+def renamed_ids(stored: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """``lookup, id, name`` of the IDs in stored clicks whose current name is another than the stored one.
+
+    ``name`` is the missing-value marker where an ID has no name any more.
+    """
+    used = F.array(*[
+        F.struct(F.lit(lk.lookup).alias("lookup"), int_value(lk.key_column).alias("id"), F.col(lk.name_column).alias("before"))
+        for lk in LOOKUPS
+    ])
+    used = stored.select(F.inline(used)).where("id is not null").distinct()
+    found = used.join(dedup_dimension(load_dimension(exports)), ["lookup", "id"], "left")
+    found = found.where(~F.col("name").eqNullSafe(F.col("before")))
+    return found.select("lookup", "id", F.coalesce("name", F.lit(NULL_MARKER)).alias("name")).distinct()
+
+
 def refresh_month(
     spark: SparkSession,
     table_dir: str,
@@ -70,8 +88,11 @@ def refresh_month(
     all its lines; ``exports`` are the lookups' current exports.  Returns for each day
     in the table ``click_date``, ``clicks``, ``added`` (clicks of new files) and
     ``renamed`` (clicks already stored of which a name changed).  A version that is
-    finished stays as it is, so a job can be run again.
+    finished stays as it is, so a job can be run again.  A stored click has one name per
+    ID, so ``options`` can't ask for all matches.
     """
+    if options.duplicates != "last":
+        raise ValueError("a stored month keeps one name per ID")
     report = ("click_date", "clicks", "added", "renamed")
     done = _days(spark, table_dir, version)
     if done is not None:
@@ -85,12 +106,17 @@ def refresh_month(
     clicks = clicks.select(*CLICK_COLUMNS, "file_name", F.col("event_time").cast("date").alias("click_date"))
     added = store(enrich(clicks, lookups, options, output_columns=ROW_COLUMNS), "added-clicks")
 
+    renamed = store(renamed_ids(stored, exports), "renamed-ids")
+    renames = {lk.lookup: renamed.where(F.col("lookup") == lk.lookup).withColumn("line_no", F.lit(0)) for lk in LOOKUPS}
     before = {lk.name_column: f"before_{lk.name_column}" for lk in LOOKUPS}
     current = enrich(
-        stored.withColumnsRenamed(before), lookups, options, output_columns=(*ROW_COLUMNS, *before.values())
+        stored.withColumnsRenamed(before), renames, options, output_columns=(*ROW_COLUMNS, *before.values())
+    )
+    changed = reduce(lambda a, b: a | b, (F.col(new).isNotNull() for new in before))
+    current = current.withColumn("renamed", changed).withColumns(
+        {new: F.when(F.col(new).isNull(), F.col(old)).otherwise(null_marker(new)) for new, old in before.items()}
     )
-    changed = reduce(lambda a, b: a | b, (~F.col(new).eqNullSafe(F.col(old)) for new, old in before.items()))
-    counts = current.groupBy("click_date").agg(F.count("*").alias("stored"), F.count_if(changed).alias("renamed"))
+    counts = current.groupBy("click_date").agg(F.count("*").alias("stored"), F.count_if("renamed").alias("renamed"))
     counts = counts.join(added.groupBy("click_date").agg(F.count("*").alias("added")), "click_date", "full").na.fill(0)
     days = counts.collect()  # one row per day of the month
 

@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from clickweave.operators.enrich import RELATIONAL, enrich
+from clickweave.plans import month_table
 from clickweave.plans.month_table import read_month, refresh_month
 from tests.edge_rows import click_line
 from tests.test_edge_cases import exports
@@ -38,3 +40,23 @@ def test_refresh_rewrites_changed_days_only(spark, scratch):
     assert Counter(map(tuple, read_month(spark, table, 3).collect())) == fresh
     with pytest.raises(FileNotFoundError, match="version 4"):
         refresh_month(spark, table, 5, lines(spark, *june), ex)
+
+
+def test_stored_clicks_are_joined_with_renamed_ids_only(spark, scratch, monkeypatch):
+    ex = exports(spark)
+    june = lines(spark, ("2014/06/a.gz", 1, {}), ("2014/06/a.gz", 2, {"f20": "999999"}))
+    table = f"{scratch}/month"
+    refresh_month(spark, table, 1, june, ex)
+    joined = []
+
+    def recorded(facts, lookups, *args, **kwargs):
+        joined.append(sum(df.count() for df in lookups.values()))
+        return enrich(facts, lookups, *args, **kwargs)
+
+    monkeypatch.setattr(month_table, "enrich", recorded)
+    without = {**ex, "campaign_export": ex["campaign_export"].limit(0)}
+    assert [(r.click_date.day, r.renamed) for r in refresh_month(spark, table, 2, june, without).orderBy("click_date").collect()] == [(1, 1), (2, 0)]
+    assert joined[1] == 1 < joined[0]
+    assert {r.campaign_name for r in read_month(spark, table, 2).collect()} == {None}
+    with pytest.raises(ValueError, match="one name"):
+        refresh_month(spark, table, 3, june, ex, RELATIONAL)
