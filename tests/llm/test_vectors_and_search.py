@@ -11,6 +11,7 @@ import pytest
 
 from clickweave.llm import search
 from clickweave.llm.vectors import similar_vectors
+from clickweave.session import store
 
 
 def test_links_match_brute_force(spark):
@@ -72,6 +73,28 @@ def test_an_index_holds_no_more_copies_of_a_text_than_it_can_return():
     assert ids.tolist() == [[0, 1, 2, 3, 4]] and len(set(scores[0])) == 1
 
 
+def test_a_query_gets_few_rows_from_many_shards(spark, monkeypatch):
+    """Documents of invented words; each holds the query's word once, and the shortest score best."""
+    docs = spark.range(1000).selectExpr("id", "concat('w ', repeat('x ', int(id * 7919 % 1009))) as text")
+    answers = []
+
+    def counted(df, label):
+        kept = store(df, label)
+        answers.append(kept.count() if label == "answers" else 0)
+        return kept
+
+    monkeypatch.setattr(search, "store", counted)
+    monkeypatch.setattr(search, "SHARD_BYTES", 16_000)
+    packed = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # a task for each file of shards
+    try:
+        found = search.top_k(spark.createDataFrame([(-1, "w")], "id long, text string"), docs, k=5).orderBy("rank").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", packed)
+    assert [r.id for r in found] == sorted(range(1000), key=lambda i: i * 7919 % 1009)[:5]
+    assert sum(answers) < 5 * 25
+
+
 def test_empty_tables(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([], "id long, text string")
