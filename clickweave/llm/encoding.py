@@ -7,7 +7,8 @@ token can span:
 
 * byte-level BPE: before a run of white space that follows other text.  The
   split pattern has no look-behind, and none of its alternatives continues
-  from a non-space into a space, so matching restarts there on its own.
+  from a non-space into a space, so matching restarts there on its own.  The
+  same holds between a letter and a mark or digit.
 * lower-casing word BPE: at ASCII white space, which the tokenizer drops.
 * sentence pieces: before a run of blanks, checked against the model's pieces
   when it is loaded.
@@ -25,7 +26,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -193,6 +194,12 @@ def _cut_before_spaces(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(marked, MARK)
 
 
+def _cut_after_words(texts: pa.Array) -> pa.Array:
+    """Segments that start at a run of white space, or at an ASCII mark or digit that follows a letter."""
+    apart = pc.replace_substring_regex(texts, pattern=r"(\pL)([!-@\[-`{-~])", replacement=rf"\1{MARK}\2")
+    return _cut_before_spaces(apart)
+
+
 def _cut_at_spaces(texts: pa.Array) -> pa.Array:
     """Segments between white space; a word and the marks after it, which no token spans, are two."""
     apart = pc.replace_substring_regex(pc.ascii_lower(texts), pattern=r"([a-z])([.,;:!?])", replacement=r"\1 \2")
@@ -212,7 +219,6 @@ class _PreTokens:
             steps = json.load(file)["pre_tokenizer"]
         own = next((s for s in steps.get("pretokenizers", []) if s["type"] == "Split"), None)
         self.find = regex.compile(own["pattern"]["Regex"] if own else SPLIT_PATTERN).findall
-        self.blanks_count = not own
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
@@ -227,9 +233,9 @@ class _PreTokens:
             words = list(words)
             for i, w in zip(other, normal.normalize_str(MARK.join(words[i] for i in other)).split(MARK)):
                 words[i] = w
-        # Letters are a single pre-token; so are letters after a blank where blanks belong to tokens.
-        known, find, blanks = self.known, self.find, self.blanks_count
-        cut = [(w,) if w.isalpha() or (blanks and w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
+        # Letters are a single pre-token.
+        known, find = self.known, self.find
+        cut = [(w,) if w.isalpha() else find(w) for w in words]
         new = list({p for parts in cut for p in parts}.difference(known))
         if len(known) + len(new) > REMEMBERED:
             known.clear()
@@ -240,11 +246,38 @@ class _PreTokens:
         return [known[p[0]] if len(p) == 1 else b"".join(map(known.__getitem__, p)) for p in cut]
 
 
+def _byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def byte_level(path: str) -> ColumnEncoder:
-    """Byte-level BPE from a ``tokenizers`` file."""
-    encode = _PreTokens(path)
-    return ColumnEncoder(_cut_before_spaces, encode, encode.whole)
+    """Byte-level BPE from a ``tokenizers`` file.
+
+    Segments go to the file's model itself, which takes half the time of a
+    tokenizer call for each; their bytes are replaced by characters before.
+    """
+    import regex
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenize, find = tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
+    characters = _byte_characters()
+
+    def encode(words: list[str]) -> list[bytes]:
+        # Letters are a single pre-token, also after a blank.
+        cut = [(w,) if w.isalpha() or (w[1:].isalpha() and w[0] == " ") else find(w) for w in words]
+        joined = MARK.join(chain.from_iterable(cut)).encode().decode("latin-1")
+        parts = iter(joined.translate(characters).split(characters[ord(MARK)]))
+        return [packed([t.id for part in islice(parts, len(own)) for t in tokenize(part)]) for own in cut]
+
+    def whole(text: str) -> bytes:
+        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    return ColumnEncoder(_cut_after_words, encode, whole)
 
 
 @lru_cache(maxsize=2)

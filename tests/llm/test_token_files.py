@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickweave.llm import ans, byte_bpe
+from clickweave.llm.encoding import byte_level
 
 
 def test_frames_round_trip():
@@ -39,6 +42,26 @@ def test_files_hold_documents_in_order(spark, texts, scratch, monkeypatch, frame
         at += len(want)
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), byte_level.__wrapped__(path)
+
+    def matches(texts):
+        ids, ends = encoder(pa.array(texts))
+        want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        return [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == want
+
+    marks = [a + b for a in ".,;:!?#$%&" for b in ".,;:!?#$%&"]
+    assert matches([f"some words{m}" for m in marks])
+    assert len(encoder.known) == len(marks) + 2
+    # Made-up texts of characters that decide where a token may end.
+    rng = random.Random(3)
+    odd = [*"aZß中ñ'’\"-_[`{~@09²٣ \t\n\r\0\x1c\x85\xa0\u3000\u0301ʰ🙂", "'s", "'ll", "don't", "  ", "\U0001e4d0"]
+    assert matches(["".join(rng.choices(odd, k=rng.randint(0, 30))) for _ in range(5000)])
+
+
 def test_decoding_gives_the_text_back(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.createDataFrame(texts, "doc_id long, text string")
